@@ -1,7 +1,8 @@
 """Helpers for building small inputs and for comparing results."""
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from math import isclose
 
@@ -39,6 +40,19 @@ def local_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def data_dir(name: str) -> str:
     """The folder of one of the given data sets."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.tags import lower_case
 from trendloom.operators.hashtags import explode_hashtags
-from trendloom.operators.joins import salted_join
+from trendloom.operators.joins import HotKeys, salted_join
 from trendloom.session import checkpoint
 
 # Once contraction has left at most so many edges, one task finishes them.
@@ -68,7 +68,7 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
     renamed = edges
     for end in "ab":
-        joined = salted_join(renamed, names.toDF(end, "component"), [end], keys_from=edges)
+        joined = HotKeys(edges, [end]).join(renamed, names.toDF(end, "component"))
         renamed = joined.drop(end).withColumnRenamed("component", end)
     between = renamed.where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -1,40 +1,64 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.functions.numbers import constant
 from trendloom.session import checkpoint, shuffle_partitions
 
-HOT_KEY_SHARE = 0.01
+MAX_HOT_KEYS = 1_000
+SALTS_PER_TASK = 8
 BROADCAST_BYTES = 16 * 2**20
 
 
-def salted_join(
-    facts: DataFrame,
-    other: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
-    """An inner or left equi-join that spreads the hot keys of ``facts`` over all tasks.
+class HotKeys:
+    """The keys of ``rows`` that would overload a task, and how many salts each is to be split by.
 
-    One pass without a shuffle finds the keys, a hundred at most, that may hold over 1% of
-    ``facts``. Their rows are salted by content and their partners are repeated for every salt;
-    other rows are shuffled once as usual. Adaptive execution still splits what skew is left, and
-    broadcasts ``other`` if it measures it as small. ``keys_from`` is a table with the same keys as
-    ``facts`` that is cheaper to read.
+    They are found in one pass with a frequent-items sketch, and there are ``MAX_HOT_KEYS`` at most.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is inner or left, not {how}")
-    key = F.xxhash64(*on)
-    keys = (facts if keys_from is None else keys_from).select(key.alias("key"))
-    hot_keys = keys.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(key.isin(hot_keys), shuffle_partitions(facts.sparkSession)).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+        self.on = list(on)
+        tasks = shuffle_partitions(rows.sparkSession)
+        tracked = min(MAX_HOT_KEYS, 4 * tasks)
+        commonest = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(tracked))
+        counts, total = rows.agg(commonest, F.count("*")).first()
+        self.salts = {
+            key: math.ceil(SALTS_PER_TASK * tasks * count / total)
+            for key, count in counts
+            if count * tracked > total
+        }
+
+    def join(self, facts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left equi-join in which the hot keys of ``facts`` are spread over tasks.
+
+        Their rows are salted by content and their partners are repeated for every salt; all other
+        rows are shuffled once as usual. Adaptive execution still splits what skew is left, and
+        broadcasts ``other`` if it measures it as small.
+        """
+        if how not in ("inner", "left"):
+            raise ValueError(f"a salted join is inner or left, not {how}")
+        if not self.salts:
+            return facts.join(other, self.on, how)
+        key = F.xxhash64(*self.on)
+        by_key = F.map_from_arrays(
+            constant(list(self.salts), "ARRAY<BIGINT>"),
+            constant(list(self.salts.values()), "ARRAY<INT>"),
+        )
+        salts = F.when(key.isin(list(self.salts)), by_key[key]).otherwise(1)
+        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+        repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(repeated, [*self.on, "_salt"], how).drop("_salt")
+
+
+def salted_join(
+    facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Find the :class:`HotKeys` of ``facts`` and join with them; ``facts`` is read twice."""
+    return HotKeys(facts, on).join(facts, other, how)
 
 
 class Dimension:

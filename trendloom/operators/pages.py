@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.operators.ranking import top_k, with_place
-from trendloom.operators.reports import CATEGORY_LOG, METRICS_LOG, known_logs
+from trendloom.operators.reports import (
+    ARCHIVE_KEY,
+    CATEGORY_LOG,
+    METRICS_LOG,
+    Reports,
+    known_logs,
+    stack_logs,
+)
 from trendloom.schemas import REPORT_FIELDS
 
 PAGE_ROWS = 10
@@ -26,6 +33,14 @@ def page(name: str, log: DataFrame, saving_order: Sequence[str] = ARCHIVE_ORDER)
     return shown.select("line_no", *log.columns)
 
 
+def as_archived(shown: Reports, archive: DataFrame) -> DataFrame:
+    """The lines of all pages in one table, each with every value that the archive has for it."""
+    # At most a page of rows for each of the five logs.
+    lines = F.broadcast(stack_logs(shown).select("line_no", *ARCHIVE_KEY))
+    rows = archive.join(lines, list(ARCHIVE_KEY))
+    return rows.select("log_name", "line_no", *ARCHIVE_ORDER, *REPORT_FIELDS).distinct()
+
+
 def recent_rows(archive: DataFrame) -> DataFrame:
     """The rows of a mixed table that some page needs, with their ``recency`` in their log."""
     values = [*ARCHIVE_ORDER, *REPORT_FIELDS]

@@ -6,8 +6,7 @@ from trendloom.jobs.dashboard import Dashboard
 from trendloom.jobs.reporting import import_archive
 from trendloom.operators import pages
 from trendloom.operators.hashtags import cloud_weights
-from trendloom.operators.reports import CATEGORY_LOG, HASHTAG_LOG, mix_logs, split_logs
-from trendloom.schemas import REPORT_FIELDS
+from trendloom.operators.reports import CATEGORY_LOG, HASHTAG_LOG, split_logs
 from trendloom.session import checkpoint, fresh_folder
 from trendloom.sources.inputs import read_table, stream_table
 from trendloom.sources.result_logs import ResultLogs
@@ -16,12 +15,11 @@ from trendloom.streaming.stages import run_stages
 
 
 def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all pages, read from the typed logs that the archive is moved into."""
-    output = fresh_folder(spark, "dashboard")
+    """Move the archive into typed logs, store their pages, and return the archived rows shown."""
+    archive, output = read_table(spark, data_dir, "report_archive"), fresh_folder(spark, "dashboard")
     logs = ResultLogs(spark, f"{output}/logs")
-    import_archive(read_table(spark, data_dir, "report_archive"), logs)
-    shown = mix_logs(Dashboard(spark, f"{output}/pages").refresh(logs))
-    return shown.select("log_name", "line_no", "batch_id", "row_no", *REPORT_FIELDS)
+    import_archive(archive, logs)
+    return pages.as_archived(Dashboard(spark, f"{output}/pages").refresh(logs), archive)
 
 
 def dashboard_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,17 @@
 """Folders on any Hadoop file system with an atomic rename."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SAFE_NAME = re.compile(r"\w[\w.=@+-]*")
+
+
+def escape_glob(path: str) -> str:
+    """A path as a pattern that matches only itself. Spark's readers take every path for a glob."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
+
 
 class Folder:
     """A folder whose subfolders each appear whole or not at all, and are never overwritten."""
@@ -17,12 +25,18 @@ class Folder:
 
     def path_of(self, name: str) -> str:
         """The full path of a subfolder."""
+        if not SAFE_NAME.fullmatch(name):
+            raise ValueError(f"a name may hold only letters, digits and _.=@+-, unlike {name!r}")
         return f"{self.path}/{name}"
 
     def exists(self) -> bool:
         """Whether the folder has been made."""
         return self._files.exists(self._root)
 
+    def create(self) -> None:
+        """Make the folder if it is missing."""
+        self._make(self._root)
+
     def has(self, name: str) -> bool:
         """Whether a subfolder of this name exists."""
         return self._files.exists(self._child(name))
@@ -36,8 +50,7 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Make an empty subfolder, as a record that something has been done."""
-        if not self._files.mkdirs(self._child(name)):
-            raise OSError(f"could not create {self.path_of(name)}")
+        self._make(self._child(name))
 
     def write_once(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Write ``rows`` as a subfolder, unless that subfolder exists.
@@ -59,5 +72,9 @@ class Folder:
             self._files.delete(self._child(name), True)
             self._written.remove(name)
 
+    def _make(self, hadoop_path) -> None:
+        if not self._files.mkdirs(hadoop_path):
+            raise OSError(f"could not create {hadoop_path}")
+
     def _child(self, name: str):
         return self._hadoop_path(self.path_of(name))

@@ -1,10 +1,9 @@
 """The input tables of a data folder, which holds each as ``<name>.parquet``."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom import schemas
+from trendloom.sources.files import escape_glob
 
 TABLE_SCHEMAS = {
     "category_responses": schemas.RESPONSE,
@@ -43,5 +42,4 @@ def read_records(spark: SparkSession, path: str, file_format: str = "parquet") -
 
 def _pattern(data_dir: str, name: str) -> str:
     # A table is a file or a folder of files, and only a glob lets a stream read either.
-    literal_dir = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
-    return f"{literal_dir}/{{{name}.parquet}}"
+    return f"{escape_glob(data_dir)}/{{{name}.parquet}}"

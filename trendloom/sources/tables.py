@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.sources.files import Folder
+from trendloom.sources.files import Folder, escape_glob
 
 KEPT_SNAPSHOTS = 3
 MAX_DELTAS = 8
@@ -33,10 +33,13 @@ class StoredTable:
         self.folder.write_once(name, rows.to(empty_table(self.spark, self.schema).schema))
 
     def _read(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+        return self._scan([self.folder.path_of(name) for name in names])
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self.folder.path_of, names))
+        return reader.parquet(*map(escape_glob, paths))
 
 
 class AppendTable(StoredTable):
@@ -58,7 +61,7 @@ class AppendTable(StoredTable):
         """All rows, or those of one load."""
         if load is not None:
             return self._read([f"load={load}"])
-        return self._read([""] if self.folder.exists() else [])
+        return self._scan([self.folder.path] if self.folder.exists() else [])
 
 
 class SnapshotTable(StoredTable):

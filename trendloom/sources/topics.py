@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.sources.files import Folder
+from trendloom.sources.files import Folder, escape_glob
 from trendloom.sources.tables import empty_table
 
 
@@ -35,7 +35,7 @@ class FolderTopic:
         """All messages so far, as ``value``."""
         if not Folder(spark, self.path).exists():
             return empty_table(spark, "value STRING")
-        return spark.read.text(self.path, recursiveFileLookup=True)
+        return spark.read.text(escape_glob(self.path), recursiveFileLookup=True)
 
     def read_as(self, spark: SparkSession, schema: str) -> DataFrame:
         """All messages so far, parsed back into the rows that were published."""
@@ -47,8 +47,8 @@ class FolderTopic:
 
         A line without them gets partition -1 and no time, for which consumers reject it.
         """
-        Folder(spark, self.path).mark("")
-        lines = spark.readStream.text(self.path, recursiveFileLookup=True)
+        Folder(spark, self.path).create()
+        lines = spark.readStream.text(escape_glob(self.path), recursiveFileLookup=True)
         place = F.from_json("value", "seq BIGINT, ingest_ts TIMESTAMP")
         is_placed = F.col("seq").isNotNull()
         return lines.select("value", F.inline(F.array(place))).select(

@@ -11,7 +11,7 @@ from trendloom.functions.tags import lower_case
 from trendloom.functions.times import DAY_SECONDS, period_number
 from trendloom.operators.bloom import FILTER_SCHEMA, BloomFilters, filter_rows, passed_tags
 from trendloom.operators.hashtags import explode_hashtags
-from trendloom.operators.joins import salted_join
+from trendloom.operators.joins import HotKeys
 from trendloom.operators.novelty import first_occurrences, keep_hashtags
 from trendloom.operators.ranking import top_k
 from trendloom.session import cached, checkpoint, run_together
@@ -77,6 +77,7 @@ class ExpiringSeenHashtags(StreamJob):
         # A tag is announced at most once in a period as long as the ttl, which makes each period
         # a grouped minimum. A live micro-batch touches one or two periods.
         periods = stamped.withColumn("period", period_number("announced_ts", self.ttl_seconds))
+        hot_tags = HotKeys(explode_hashtags(rows), ["hashtag"])
         found: list[DataFrame] = []
         with cached(periods):
             ends = periods.groupBy("period").agg(F.unix_micros(F.max("announced_ts"))).collect()
@@ -84,7 +85,7 @@ class ExpiringSeenHashtags(StreamJob):
                 recent = reduce(DataFrame.unionByName, found[-1:], remembered)
                 waits = recent.groupBy("hashtag").agg(F.max(expiry).alias("expiry"))
                 tags = explode_hashtags(periods.where(F.col("period") == period))
-                found.append(checkpoint(_first_after_wait(tags, waits)))
+                found.append(checkpoint(_first_due(hot_tags.join(tags, waits, "left"))))
 
         announced = reduce(DataFrame.unionByName, found)
         still_waiting = announced.unionByName(remembered).where(expiry > max(ends)[1])
@@ -98,11 +99,10 @@ class ExpiringSeenHashtags(StreamJob):
         return self.announced.read()
 
 
-def _first_after_wait(tags: DataFrame, waits: DataFrame) -> DataFrame:
+def _first_due(tags: DataFrame) -> DataFrame:
     is_due = F.col("expiry").isNull() | (F.unix_micros("announced_ts") >= F.col("expiry"))
-    due = salted_join(tags, waits, ["hashtag"], "left").where(is_due)
     first = F.min(F.struct("seq", "pos", "announced_ts")).alias("first")
-    return due.groupBy("hashtag").agg(first).select("hashtag", "first.*")
+    return tags.where(is_due).groupBy("hashtag").agg(first).select("hashtag", "first.*")
 
 
 class BloomFirstSeen(StreamJob):
