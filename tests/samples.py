@@ -9,6 +9,7 @@ from trendloom.schemas import VIDEO_FIELDS
 
 # A full-width and a supplementary letter sort differently by code point and by UTF-16 unit.
 ODD_TAGS = ["none", "None", "music", "MUSIC", "café", "CAFÉ", "日本語", "x²", "a-b", "", "Ｚ", "𠀋", None]
+SEEN_TAGS = ["t1", "t1", "T2", "old"]
 CATEGORIES = ["Music", "Music", "music", "Unknown", "Café", "Ｚ", "𠀋", *(f"Kind {n}" for n in range(9))]
 CHANNELS = ["Hot", "Hot", "Hot", "hot", "Hot ", "", None, None]
 BROKEN_JSON = [
@@ -38,7 +39,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "topic_messages": topic_messages(),
         "video_records": video_records(),
         "video_labels": [{"video_id": f"v{n}", "trended": [0, 1, 0, None, 2][n % 5]} for n in range(90)],
-        "seen_hashtags": [{"hashtag": t, "seen_ts": at(-n)} for n, t in enumerate(["t1", "t1", "T2", "old"])],
+        "seen_hashtags": [{"hashtag": tag, "seen_ts": at(-n)} for n, tag in enumerate(SEEN_TAGS)],
         "report_archive": report_archive(),
         "saved_models": saved_models(),
         "embeddings": embeddings(),
@@ -139,7 +140,8 @@ def category_responses() -> list[dict]:
         return {"items": [{"id": key, "snippet": {"title": title}} for key, title in pairs]}
 
     first = response(1, listing(("1", "Old"), ("2", "Dropped"), ("01", "Padded"), ("4", "")))
-    second = response(9, listing(("1", "Draft"), ("1", "Music"), ("3", "Music"), ("2", None), (None, "X")))
+    renamed = listing(("1", "Draft"), ("1", "Music"), ("3", "Music"), ("2", None), (None, "X"))
+    second = response(9, renamed)
     return [first, first, second, response(20, second["body"].replace("Music", "Cut")[:-2])]
 
 

@@ -124,7 +124,7 @@ def test_a_backfill_appends_only_new_batches(spark, awkward, records, early_reco
     assert_matches_sql(found, reports_sql.BACKFILL_BATCH_REPORTS, awkward)
 
 
-def test_continuing_a_log_leaves_its_history_alone(spark, awkward, archive, records, early_records, output):
+def test_a_continued_log_keeps_its_history(spark, awkward, archive, records, early_records, output):
     logs = ResultLogs(spark, output)
     assert reporting.continue_category_log(archive, early_records, logs) == 401
     history = files_in(output)

@@ -82,13 +82,34 @@ def test_the_fit_converges_on_huge_and_separable_counts(spark):
     assert np.abs([*(idf * residuals + weights), residuals.sum()]).max() < 1e-3
 
 
-def test_video_probabilities_are_those_of_the_optimum(spark, data, output):
-    videos, labels = run_sql(VIDEO_FEATURE_VECTORS, data).to_pydict(), labels_in(data)
+def video_optimum(folder):
+    videos, labels = run_sql(VIDEO_FEATURE_VECTORS, folder).to_pydict(), labels_in(folder)
     x = np.array(videos["features"])[:, :101]
     x[:, 100] = np.log1p(x[:, 100])
     y = np.array([labels.get(video) for video in videos["video_id"]], float)
-    weights, intercept = brute_force.logistic_optimum(x[y <= 1], y[y <= 1])
-    expected = dict(zip(videos["video_id"], 1 / (1 + np.exp(-intercept - x @ weights))))
+    return videos["video_id"], x, *brute_force.logistic_optimum(x[y <= 1], y[y <= 1])
+
+
+def test_video_reasons_are_the_largest_contributions(spark, awkward):
+    ids, x, weights, intercept = video_optimum(awkward)
+    names = [*(f"feature_{slot}" for slot in range(100)), "log_views"]
+    result = rows_of(models.explain_video_predictions(spark, awkward))
+    found = brute_force.grouped(result, "video_id", lambda row: row["place"])
+    labels = labels_in(awkward)
+    background = x[[labels.get(video) in (0, 1) for video in ids]].mean(axis=0)
+    for video, values, phi in zip(ids, x, weights * (x - background)):
+        sizes = [abs(row["phi"]) for row in found[video]]
+        assert sizes == pytest.approx(np.sort(np.abs(phi))[:-4:-1], abs=0.01)
+        for row in found[video]:
+            index = names.index(row["feature"])
+            expected = values[index], phi[index], intercept + values @ weights, phi.sum()
+            reported = row["feature_value"], row["phi"], row["margin"], row["margin"] - row["base_value"]
+            assert reported == pytest.approx(expected, abs=0.01)
+
+
+def test_video_probabilities_are_those_of_the_optimum(spark, data, output):
+    ids, x, weights, intercept = video_optimum(data)
+    expected, labels = dict(zip(ids, 1 / (1 + np.exp(-intercept - x @ weights)))), labels_in(data)
 
     scores = training.train_and_score_videos(
         read_table(spark, data, "video_records"), read_table(spark, data, "video_labels"), output

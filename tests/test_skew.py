@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, record, rows_of, settings
+from tests.support import assert_same_rows, frame, record, rows_of
 from trendloom.operators.batching import count_batches
 from trendloom.operators.joins import Dimension, salted_join, tiles
 from trendloom.operators.ordering import Ordering
+from trendloom.session import settings
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

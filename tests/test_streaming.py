@@ -125,7 +125,7 @@ def test_the_producer_publishes_each_record_and_tag_once(spark, interrupted, awk
     categories = read_table(spark, awkward, "category_responses")
     job = interrupted(Producer, "detail_responses", cut(responses, "seq", 9), categories, sink)
     assert_matches_sql(sink.read_as(spark, RECORD), ingest_sql.STREAM_INGEST_AND_PUBLISH, awkward)
-    published = {row["seq"] for row in rows_of(job.result())}
+    published = {row["seq"] for row in rows_of(sink.read_as(spark, RECORD))}
     others = {row["seq"]: row for row in responses if row["seq"] not in published}
     assert_same_rows(rows_of(job.rejects.read().drop("reject_reason")), others.values())
 
@@ -191,7 +191,8 @@ def test_filters_strip_known_tags(spark, given):
 
 
 def test_filters_keep_their_bits_size_and_layout(spark, interrupted, awkward, output):
-    pieces, seen = cut(load(awkward, "video_records"), "seq"), read_table(spark, awkward, "seen_hashtags")
+    pieces = cut(load(awkward, "video_records"), "seq")
+    seen = read_table(spark, awkward, "seen_hashtags")
     job = interrupted(BloomFirstSeen, "video_records", pieces, BloomFilters(3), seen)
     assert_only_new_tags(job.result(), awkward)
     assert [len(row["bits"]) for row in rows_of(job.filters.read())] == [143_776 // 8] * 3
@@ -272,5 +273,5 @@ def test_a_failed_save_fails_the_batch_and_a_restart_completes_it(spark, awkward
     job.logs.tables[VIEWS_LOG].append = refuse
     with pytest.raises(StreamingQueryException, match="disk full"):
         job.catch_up(stream)
-    found = ReportingConsumer(spark, output, 3).catch_up(stream)
+    found = ReportingConsumer(spark, output, 3).catch_up(stream).result()
     assert_same_rows(rows_of(found), brute_force.consumer_logs(load(awkward, "topic_messages"), 3))

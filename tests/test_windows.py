@@ -5,11 +5,12 @@ import random
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, load, record, rows_of, settings
+from tests.support import assert_same_rows, frame, load, record, rows_of
 from trendloom.operators.buckets import bucket_estimates
 from trendloom.operators.trailing import compress_window
 from trendloom.plans import windows
 from trendloom.schemas import COUNTERS
+from trendloom.session import settings
 
 # Records as (counter, second), with the estimate and the exact total after the last of them.
 TRACES = {

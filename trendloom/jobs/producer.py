@@ -16,9 +16,8 @@ from trendloom.operators.responses import (
     rejected,
 )
 from trendloom.session import cached, checkpoint, run_together
-from trendloom.sources.files import Folder
 from trendloom.sources.tables import AppendTable
-from trendloom.sources.topics import Topic
+from trendloom.sources.topics import Publisher, Topic
 
 HIT_KEY = ["search_seq", "hit_pos"]
 POLLED_RECORD = f"search_seq BIGINT, hit_pos INT, {schemas.RECORD}"
@@ -32,29 +31,21 @@ class Outbox:
     double as the set of hashtags that have been used up.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, topic: Topic, schema: str = schemas.RECORD
-    ) -> None:
-        self.records = AppendTable(spark, f"{output}/outbox", schema)
-        self.receipts = Folder(spark, f"{output}/receipts")
-        self.topic = topic
+    def __init__(self, spark: SparkSession, output: str, topic: Topic) -> None:
+        self.records = AppendTable(spark, f"{output}/outbox", POLLED_RECORD)
+        self.publisher = Publisher(spark, topic, f"{output}/receipts")
 
-    def publish(self, records: DataFrame, load: str | int) -> None:
-        """Strip the tags that were published before, then store and send the load, once."""
+    def publish(self, records: DataFrame) -> None:
+        """Strip the tags that were published before, and store and send the records as a load."""
         seen = explode_hashtags(self.records.read().select("hashtags"))
-        self.records.append(first_seen_hashtags(records, seen), load)
-        self._send(str(load))
+        self.records.append(first_seen_hashtags(records, seen), len(self.records.loads()))
+        self.flush()
 
     def flush(self) -> None:
-        """Send the loads that an interrupted run stored but did not tick off."""
-        for load in self.records.loads():
-            self._send(load)
-
-    def _send(self, load: str) -> None:
-        if not self.receipts.has(load):
-            messages = encode_messages(self.records.read(load).sortWithinPartitions("seq"))
-            self.topic.publish(messages, load)
-            self.receipts.mark(load)
+        """Send, oldest first, the stored loads that have no receipt."""
+        for load in sorted(self.records.loads(), key=int):
+            if not self.publisher.has_sent(load):
+                self.publisher.send(encode_messages(self.records.read(load)), load)
 
 
 def produce_from_polls(
@@ -70,9 +61,8 @@ def produce_from_polls(
     published, and takes up new polls as well as hits whose details have landed since.
     """
     spark = search_responses.sparkSession
-    outbox = Outbox(spark, output, topic, POLLED_RECORD)
+    outbox = Outbox(spark, output, topic)
     rejects = AppendTable(spark, f"{output}/rejected_hits", REJECTED_HIT)
-    outbox.flush()
 
     published = outbox.records.read()
     hits = checkpoint(parse_search_hits(search_responses).join(published, HIT_KEY, "left_anti"))
@@ -87,7 +77,7 @@ def produce_from_polls(
         records = normalize_videos(answered, category_names(category_responses), HIT_KEY)
         dropped = rejected(answered).join(rejects.read(), HIT_KEY, "left_anti")
         writes = [
-            lambda: outbox.publish(records, len(outbox.records.loads())),
+            lambda: outbox.publish(records),
             lambda: rejects.append(dropped, len(rejects.loads())),
         ]
         run_together(spark, writes)

@@ -1,10 +1,14 @@
 """Build features and fit models over a whole table of records."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import DEFAULT_SEED, constant, sigmoid
+from trendloom.operators.attribution import strongest_contributions
 from trendloom.operators.features import (
     assemble_features,
     fit_idf,
@@ -12,6 +16,7 @@ from trendloom.operators.features import (
     video_term_frequencies,
 )
 from trendloom.operators.logistic import (
+    LinearModel,
     fit_slot_models,
     fit_vector_model,
     random_labels,
@@ -21,7 +26,13 @@ from trendloom.operators.logistic import (
 from trendloom.schemas import COUNTERS
 from trendloom.session import cached, checkpoint
 from trendloom.sources.models import ModelStore, model_from_row
-from trendloom.sources.tables import SnapshotTable
+from trendloom.sources.tables import SnapshotTable, empty_table
+
+LOG_VIEWS = "log_views"
+REASON = (
+    "video_id STRING, place INT, feature STRING, feature_value DOUBLE, phi DOUBLE, "
+    "base_value DOUBLE, margin DOUBLE"
+)
 
 
 def build_video_features(records: DataFrame, output: str) -> DataFrame:
@@ -62,18 +73,37 @@ def train_and_score_videos(records: DataFrame, labels: DataFrame, output: str) -
     The model goes to ``video_models``; its last weight is that of ``ln(1 + views)``. Unless both
     labels occur there is no model, and all probabilities are null.
     """
-    spark = records.sparkSession
     schema = "video_id STRING, trended INT, probability DOUBLE"
-    scores = SnapshotTable(spark, f"{output}/scores", schema)
-    videos = video_term_frequencies(records).join(labels, "video_id", "left")
-    videos = videos.select("video_id", "trended", "tf", F.log1p("views").alias("log_views"))
-    with cached(videos):
-        idf = fit_idf(videos)
-        vectors = assemble_features(videos, idf, ["log_views"])
-        model = fit_vector_model(vectors, "trended", idf)
-        probability = F.lit(None).cast("double")
-        if model is not None:
-            ModelStore(spark, f"{output}/video_models").save(model)
-            probability = sigmoid(model.margin(F.col("features")))
-        scores.save(vectors.withColumn("probability", probability))
+    scores = SnapshotTable(records.sparkSession, f"{output}/scores", schema)
+    with _trained_videos(records, labels, output) as (vectors, model):
+        margin = model.margin(F.col("features")) if model else F.lit(None).cast("double")
+        scores.save(vectors.withColumn("probability", sigmoid(margin)))
     return scores.read()
+
+
+def train_and_explain_videos(
+    records: DataFrame, labels: DataFrame, output: str, k: int = 3
+) -> DataFrame:
+    """Fit the same model, and store each video's ``k`` strongest contributions as ``reasons``."""
+    reasons = SnapshotTable(records.sparkSession, f"{output}/reasons", REASON)
+    with _trained_videos(records, labels, output) as (vectors, model):
+        if model:
+            reasons.save(strongest_contributions(vectors, model, [LOG_VIEWS], k))
+        else:
+            reasons.save(empty_table(records.sparkSession, REASON))
+    return reasons.read()
+
+
+@contextmanager
+def _trained_videos(
+    records: DataFrame, labels: DataFrame, output: str
+) -> Iterator[tuple[DataFrame, LinearModel | None]]:
+    """Fit and save the video model, keeping the videos cached while the caller applies it."""
+    videos = video_term_frequencies(records).select("video_id", "tf", F.log1p("views").alias(LOG_VIEWS))
+    with cached(videos.join(labels, "video_id", "left")) as labelled:
+        idf = fit_idf(labelled)
+        vectors = assemble_features(labelled, idf, [LOG_VIEWS])
+        model = fit_vector_model(vectors, "trended", idf)
+        if model:
+            ModelStore(records.sparkSession, f"{output}/video_models").save(model)
+        yield vectors, model

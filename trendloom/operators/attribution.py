@@ -10,6 +10,7 @@ Rows bring their model as the columns ``intercept``, ``weights``, ``idf``, ``mea
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,6 +128,37 @@ def best_hashtags(records: DataFrame, model: LinearModel) -> DataFrame:
     return chosen.withColumn("probability", sigmoid(F.col("margin")))
 
 
+def strongest_contributions(
+    rows: DataFrame, model: LinearModel, extra_names: Sequence[str] = (), k: int = 3
+) -> DataFrame:
+    """For any ``features`` vectors, the ``k`` features that move each row's margin the most.
+
+    The features after the hashed slots are called by ``extra_names``. Nothing is shuffled.
+    """
+    names = [*(f"{FEATURE_PREFIX}{slot}" for slot in range(model.slots)), *extra_names]
+    columns = model.columns()
+
+    def describe(value: Column, index: Column) -> Column:
+        phi = columns["weights"][index] * (value - columns["means"][index])
+        fields = {"rank": -F.abs(phi), "index": index, "feature_value": value, "phi": phi}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    strongest = F.slice(F.sort_array(F.transform(vector_to_array(F.col("features")), describe)), 1, k)
+    return (
+        rows.withColumn("margin", model.margin(F.col("features")))
+        .select("*", F.posexplode_outer(strongest).alias("pos", "entry"))
+        .select(
+            *(name for name in rows.columns if name != "features"),
+            (F.col("pos") + 1).alias("place"),
+            constant(names, "ARRAY<STRING>")[F.col("entry.index")].alias("feature"),
+            "entry.feature_value",
+            "entry.phi",
+            columns["base_value"].alias("base_value"),
+            "margin",
+        )
+    )
+
+
 def _contribution(value: Column) -> Column:
     slot = F.col("slot")
     return F.col("weights")[slot] * (value - F.col("means")[slot])

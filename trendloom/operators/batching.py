@@ -6,28 +6,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.ordering import Ordering
+from trendloom.session import task_count
 
 BATCH_SIZE = 25
 BY_BATCH = ("batch_id",)
 
+# Analyses multiply a record into tags and pairs, so tasks are sized by records and not by bytes.
+TASK_RECORDS = 250_000
+
 
 def batch_number(position: Column, size: int = BATCH_SIZE) -> Column:
     """The batch, counted from 0, of the record at a position counted from 1."""
     return F.call_function("div", position - 1, F.lit(size))
 
 
-def count_batches(
+def count_batches(records: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Add ``batch_id``, ``row_no`` and ``is_full`` by the global arrival order ``seq``."""
+    return _number(records, records.count(), size, {})
+
+
+def full_batches(
     records: DataFrame, size: int = BATCH_SIZE, maxima: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Add ``batch_id``, ``row_no`` and ``is_full`` by the global arrival order ``seq``.
+    """The records of all full batches, with ``batch_id`` and ``row_no``; a short tail waits.
 
-    Running ``maxima`` over the same order can be had in the same shuffle.
+    They are partitioned by batch, so the groupings and windows of an analysis add no shuffle.
+    Running ``maxima`` over the arrival order come at no further cost.
     """
     total = records.count()
-    ordering = Ordering(records, ["seq"], size=total)
+    batched = _number(records, total, size, maxima or {}).where("is_full").drop("is_full")
+    return batched.repartition(task_count(records.sparkSession, total, TASK_RECORDS), *BY_BATCH)
+
+
+def _number(records: DataFrame, total: int, size: int, maxima: Mapping[str, Column]) -> DataFrame:
     position = F.col("_number")
     return (
-        ordering.running(records, sums={"_number": F.lit(1)}, maxima=maxima)
+        Ordering(records, ["seq"], size=total)
+        .running(records, sums={"_number": F.lit(1)}, maxima=maxima)
         .withColumns(
             {
                 "batch_id": batch_number(position, size),
@@ -37,14 +52,3 @@ def count_batches(
         )
         .drop("_number")
     )
-
-
-def full_batches(
-    records: DataFrame, size: int = BATCH_SIZE, maxima: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """The records of all full batches, with ``batch_id`` and ``row_no``; a short tail waits.
-
-    They are partitioned by batch, so the groupings and windows of an analysis add no shuffle.
-    """
-    batched = count_batches(records, size, maxima)
-    return batched.where("is_full").drop("is_full").repartition(*BY_BATCH)

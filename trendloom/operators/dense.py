@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import DEFAULT_SEED
-from trendloom.operators.joins import salted_join, tiles
+from trendloom.operators.joins import Dimension, salted_join, tiles
 from trendloom.operators.similarity import DISTANCE_THRESHOLD
 from trendloom.session import checkpoint, shuffle_partitions
 
 RECALL = 0.99
-CELL_VECTORS = 512
-BLOCK_VECTORS = 2_048
 TUNING_VECTORS = 128
 
+# Shuffling a vector costs as much as comparing it with some thousand others. Smaller cells would
+# save comparisons but need so many more tables that the search gets slower.
+CELL_VECTORS = 4_096
+BLOCK_VECTORS = 8_192
+STRIP_VECTORS = 128
+
 # The width of a hash bucket, in units of the distance threshold.
 BUCKET_WIDTH = 3.0
 
@@ -41,10 +45,10 @@ class HashLayout:
         """A layout for ``size`` vectors, given typical distances in units of the threshold."""
         far = distances[distances > 1]
         far_chance = np.mean([_collision_chance(d) for d in far]) if len(far) else 0.5
-        cells = max(2, math.ceil(size / CELL_VECTORS))
-        hashes = math.ceil(math.log(cells) / -math.log(max(far_chance, 1e-9)))
+        spread = max(2, math.ceil(size / CELL_VECTORS))
+        hashes = math.ceil(math.log(spread) / -math.log(max(far_chance, 1e-9)))
         tables = math.ceil(math.log1p(-recall) / math.log1p(-_collision_chance(1.0) ** hashes))
-        return cls(tables, hashes, cells)
+        return cls(tables, hashes, cells=8 * spread)
 
 
 def dense_similar_pairs(
@@ -94,9 +98,10 @@ def _close_pairs(
     placed = checkpoint(vectors.withColumn("cell", cells_of("embedding")))
     placed = placed.withColumn("cell", F.explode("cell"))
     blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    crowded = Dimension(blocks.where(F.col("blocks") > 1), ["cell"])
     return (
-        salted_join(placed, blocks, ["cell"])
-        .withColumn("tile", F.explode(tiles("key", F.col("blocks"))))
+        crowded.attach_to(placed)
+        .withColumn("tile", F.explode(tiles("key", F.coalesce("blocks", F.lit(1)))))
         .repartition(shuffle_partitions(vectors.sparkSession), "cell", "tile")
         .groupBy("cell", "tile")
         .applyInArrow(compare, "a BINARY, b BINARY, distance DOUBLE")
@@ -140,10 +145,22 @@ def _hash_to_cells(points: np.ndarray, layout: HashLayout, seed: int) -> pa.List
 def _compare_tile(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
     tile = tile.sort_by("key")
     points = _matrix(tile["embedding"].combine_chunks(), dimensions)
-    # The product form is fast but loses digits, so it only screens, with room for its own error.
-    squares = (points * points).sum(axis=1) * (1 - 1e-12)
-    screened = squares[:, None] + squares - 2 * (points @ points.T) <= threshold**2
-    first, second = np.nonzero(np.triu(screened, 1))
+    first, second = _screen_pairs(points, threshold)
     distance = np.sqrt(sum((axis[first] - axis[second]) ** 2 for axis in points.T))
     pairs = {"a": tile["key"].take(first), "b": tile["key"].take(second), "distance": distance}
     return pa.table(pairs).filter(distance < threshold)
+
+
+def _screen_pairs(points: np.ndarray, threshold: float) -> np.ndarray:
+    """The indexes i < j of all pairs that may be close, from ``|a|² + |b|² - 2 a·b``.
+
+    That form is fast but loses digits, so it is given room for its own error.
+    """
+    squares, ones = (points * points).sum(axis=1) * (1 - 1e-12), np.ones(len(points))
+    left = np.column_stack([-2 * points, squares, ones])
+    right = np.column_stack([points, ones, squares])
+    strips = (
+        start + np.argwhere(left[start : start + STRIP_VECTORS] @ right[start:].T <= threshold**2)
+        for start in range(0, len(points), STRIP_VECTORS)
+    )
+    return np.concatenate([pairs[pairs[:, 0] < pairs[:, 1]] for pairs in strips]).T

@@ -51,9 +51,9 @@ def batch_tfidf(batches: DataFrame, by: Sequence[str], slots: int = NUM_SLOTS) -
     in_slot = F.count("*").over(Window.partitionBy(*by, "slot"))
     return (
         hashed_occurrences(batches, slots)
-        # Counting by slot first lets both windows share one sort.
-        .withColumn("tfidf", in_slot)
-        .withColumn("tfidf", F.log((in_batch + 1) / (F.col("tfidf") + 1)))
+        # One sort serves both windows.
+        .sortWithinPartitions(*by, "slot")
+        .withColumn("tfidf", F.log((in_batch + 1) / (in_slot + 1)))
     )
 
 

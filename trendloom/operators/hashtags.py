@@ -14,7 +14,8 @@ from trendloom.session import checkpoint
 
 def explode_hashtags(records: DataFrame) -> DataFrame:
     """One row per non-null element of ``hashtags``, as ``hashtag``, with its index as ``pos``."""
-    exploded = records.select("*", F.posexplode("hashtags").alias("pos", "hashtag"))
+    # For a plain explode, Catalyst adds filters that compute a derived list two more times.
+    exploded = records.select("*", F.posexplode_outer("hashtags").alias("pos", "hashtag"))
     return exploded.drop("hashtags").where(F.col("hashtag").isNotNull())
 
 

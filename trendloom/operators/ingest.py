@@ -16,20 +16,19 @@ def category_names(category_responses: DataFrame) -> Dimension:
     return Dimension(parse_categories(category_responses), ["category_id"])
 
 
+def with_hashtags(details: DataFrame) -> DataFrame:
+    """Default the ``description`` to empty text, and add all ``hashtags`` that it holds."""
+    description = F.coalesce("description", F.lit(""))
+    return details.withColumns({"description": description, "hashtags": extract_hashtags(description)})
+
+
 def normalize_videos(
     details: DataFrame, categories: Dimension, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The accepted details as video records with all their hashtags, after the ``keep`` columns."""
-    description = F.coalesce("description", F.lit(""))
     return (
-        categories.attach_to(accepted(details))
-        .withColumns(
-            {
-                "description": description,
-                "hashtags": extract_hashtags(description),
-                "category": F.coalesce("category", F.lit(UNKNOWN_CATEGORY)),
-            }
-        )
+        with_hashtags(categories.attach_to(accepted(details)))
+        .withColumn("category", F.coalesce("category", F.lit(UNKNOWN_CATEGORY)))
         .select(*keep, *RECORD_FIELDS)
     )
 

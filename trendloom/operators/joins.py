@@ -24,8 +24,8 @@ class HotKeys:
         self.on = list(on)
         tasks = shuffle_partitions(rows.sparkSession)
         tracked = min(MAX_HOT_KEYS, 4 * tasks)
-        commonest = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(tracked))
-        counts, total = rows.agg(commonest, F.count("*")).first()
+        commonest = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(tracked), F.lit(8 * tracked))
+        counts, total = rows.coalesce(tasks).agg(commonest, F.count("*")).first()
         self.salts = {
             key: math.ceil(SALTS_PER_TASK * tasks * count / total)
             for key, count in counts
@@ -72,11 +72,11 @@ class Dimension:
         size = self.rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
         self.is_small = (size or 0) <= broadcast_bytes
 
-    def attach_to(self, facts: DataFrame) -> DataFrame:
-        """``facts`` with the dimension's columns, which are null where it lacks the key."""
+    def attach_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """``facts`` with the dimension's columns, by a left or an inner join."""
         if self.is_small:
-            return facts.join(F.broadcast(self.rows), self.key, "left")
-        return salted_join(facts, self.rows, self.key, "left")
+            return facts.join(F.broadcast(self.rows), self.key, how)
+        return salted_join(facts, self.rows, self.key, how)
 
 
 def tiles(member: Column | str, blocks: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.tags import lower_case
 from trendloom.operators.hashtags import explode_hashtags
-from trendloom.operators.joins import salted_join, tiles
+from trendloom.operators.joins import Dimension, salted_join, tiles
 from trendloom.operators.ranking import top_k
 from trendloom.session import checkpoint, shuffle_partitions
 
@@ -56,11 +56,12 @@ def related_videos(
     """
     least_cosine = max(0.0, 1 - max_distance**2 / 2)
     postings = checkpoint(_weigh_tags(records))
-    wide = postings.groupBy("video_id").count().where(F.col("count") > row_tags).select("video_id")
+    wide = postings.groupBy("video_id").count().where(F.col("count") > row_tags)
     if wide.isEmpty():
         pairs = _search(postings, k, least_cosine, group_videos)
     else:
-        marked = salted_join(postings, wide.withColumn("is_wide", F.lit(True)), ["video_id"], "left")
+        marks = Dimension(wide.select("video_id", F.lit(True).alias("is_wide")), ["video_id"])
+        marked = marks.attach_to(postings)
         pairs = _search(marked.where(F.isnull("is_wide")), k, least_cosine, group_videos)
         pairs = pairs.unionByName(_join_wide_videos(marked, least_cosine))
     distance = F.sqrt(F.greatest(2 - 2 * F.col("cosine"), F.lit(0.0)))
@@ -142,7 +143,7 @@ def _form_cells(vectors: DataFrame, keep: int, least_cosine: float, limit: int)
             return reduce(DataFrame.union, cells)
 
         crowds = _describe_crowds(members, sizes.where(F.col("size") > limit), limit)
-        members = checkpoint(salted_join(members, crowds, ["group"], "left"))
+        members = checkpoint(Dimension(crowds, ["group"]).attach_to(members))
         place(members.where(F.isnull("blocks")), *pool)
         # If all members share a tag that they skipped, another group holds all their pairs.
         crowded = members.where(~F.arrays_overlap("skipped", "common"))
@@ -177,7 +178,7 @@ def _split(members: DataFrame, least_cosine: float) -> DataFrame:
 
 def _describe_crowds(members: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
     """For each crowded group: its ``blocks``, the tags ``common`` to all, and if it ``is_tiled``."""
-    crowded = salted_join(members, sizes, ["group"])
+    crowded = Dimension(sizes, ["group"]).attach_to(members, "inner")
     common = (
         crowded.select("group", "size", F.explode(F.concat("skipped", "later")).alias("tag"))
         .groupBy("group", "size", "tag")
@@ -236,7 +237,7 @@ def _join_wide_videos(postings: DataFrame, least_cosine: float) -> DataFrame:
     totals = postings.groupBy("video_id", "is_wide").agg(F.sum("mass").alias("total"))
     lightest_wide = totals.where("is_wide").agg(F.min("total")).scalar()
     heavy = totals.where(F.col("total") >= least_cosine**2 * lightest_wide).drop("is_wide")
-    rows = checkpoint(salted_join(postings, heavy, ["video_id"]))
+    rows = checkpoint(Dimension(heavy, ["video_id"]).attach_to(postings, "inner"))
     wide = rows.where("is_wide").select(
         "tag", F.col("video_id").alias("neighbour_id"), F.col("total").alias("wide_total")
     )

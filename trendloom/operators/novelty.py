@@ -40,6 +40,23 @@ def first_seen_hashtags(records: DataFrame, seen: DataFrame | None = None) -> Da
     return keep_hashtags(records, firsts)
 
 
+def first_seen_loss(records: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Per day, the tags and the tagged records before and after :func:`first_seen_hashtags`."""
+    own_tags = F.zeroifnull(F.array_size(F.array_compact("hashtags")))
+    before, after = F.col("own_tags"), F.size("hashtags")
+    return (
+        first_seen_hashtags(records.withColumn("own_tags", own_tags), seen)
+        .groupBy(utc_day("ingest_ts").alias("ingest_day"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(before > 0).alias("tagged_before"),
+            F.count_if(after > 0).alias("tagged_after"),
+            F.sum(before).alias("tags_before"),
+            F.sum(after).alias("tags_after"),
+        )
+    )
+
+
 def novelty_by_hour(records: DataFrame, capacity: int = FILTER_CAPACITY) -> DataFrame:
     """Uses, distinct tags and new tags of each hour, and whether one filter would be overfull."""
     first_hour = F.min("hour_start").over(Window.partitionBy("hashtag"))

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import constant
-from trendloom.session import shuffle_partitions
+from trendloom.session import task_count
 
-RANGES_PER_PARTITION = 4
+TASK_ROWS = 1_000_000
+RANGES_PER_TASK = 4
 MAX_RANGES = 32_768
-SAMPLES_PER_RANGE = 20
+SAMPLES_PER_RANGE = 25
 BEFORE_ALL = -(2**63)
 
 
@@ -39,7 +40,9 @@ class Ordering:
     ) -> None:
         self.order = list(order)
         self.by = list(by)
-        self.cuts = self._sample_cuts(rows, rows.count() if size is None else size)
+        size = rows.count() if size is None else size
+        self.tasks = task_count(rows.sparkSession, size, TASK_ROWS)
+        self.cuts = self._sample_cuts(rows, size)
 
     def running(
         self,
@@ -52,70 +55,72 @@ class Ordering:
 
         ``rows`` is read twice and shuffled once, so cache it if it is costly to compute.
         """
-        local = Window.partitionBy("_range", *self.by).orderBy(*self.order)
-        so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        keys = ["_range", *self.by]
+        in_range = Window.partitionBy(*keys).orderBy(*self.order)
+        so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranges = Window.partitionBy(*self.by).orderBy("_range")
         earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
 
-        summaries, carries, results = [], [], {}
+        # Each result joins a part from the row's own range with a carry from the ranges before.
+        parts, carries, results = {}, {}, {}
         for name, value in (sums or {}).items():
-            carry = f"_carry_{name}"
-            summaries.append(F.sum(value).alias(carry))
-            carries.append(F.sum(carry).over(earlier).alias(carry))
-            own = F.coalesce(F.sum(value).over(so_far), F.lit(0))
-            results[name] = own + F.coalesce(carry, F.lit(0))
+            part, carry = f"_part_{name}", f"_carry_{name}"
+            parts[part] = F.sum(value).over(so_far)
+            carries[carry] = F.sum(F.sum(value)).over(earlier)
+            results[name] = F.zeroifnull(part) + F.zeroifnull(carry)
         for name, value in (maxima or {}).items():
-            carry = f"_carry_{name}"
-            summaries.append(F.max(value).alias(carry))
-            carries.append(F.max(carry).over(earlier).alias(carry))
-            results[name] = F.greatest(F.max(value).over(so_far), carry)
+            part, carry = f"_part_{name}", f"_carry_{name}"
+            parts[part] = F.max(value).over(so_far)
+            carries[carry] = F.max(F.max(value)).over(earlier)
+            results[name] = F.greatest(part, carry)
         for name, value in (previous or {}).items():
-            carry = f"_carry_{name}"
-            summaries.append(F.max_by(value, F.struct(*self.order)).alias(carry))
-            carries.append(F.lag(carry).over(ranges).alias(carry))
-            opens_range = F.row_number().over(local) == 1
-            results[name] = F.when(opens_range, F.col(carry)).otherwise(F.lag(value).over(local))
+            part, carry = f"_part_{name}", f"_carry_{name}"
+            # Wrapped in a list, a null value is told apart from having no predecessor.
+            parts[part] = F.lag(F.array(value)).over(in_range)
+            carries[carry] = F.lag(F.array(F.max_by(value, F.struct(*self.order)))).over(ranges)
+            results[name] = F.coalesce(part, carry)[0]
 
         placed = self.with_range(rows)
-        keys = ["_range", *self.by]
         # Only the first and the last key of a range can continue in another one, which bounds
         # this table by two rows for each of at most MAX_RANGES ranges.
         carried = (
             placed.where(self._touches_cut())
             .groupBy(*keys)
-            .agg(*summaries)
-            .select(*(F.col(key).alias(f"_of_{key}") for key in keys), *carries)
+            .agg(*(value.alias(name) for name, value in carries.items()))
+            .withColumnsRenamed({key: f"_of_{key}" for key in keys})
         )
         same_group = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
-        return placed.join(F.broadcast(carried), same_group, "left").select(
+        windowed = placed.repartitionById(self.tasks, "_range").withColumns(parts)
+        return windowed.join(F.broadcast(carried), same_group, "left").select(
             *(name for name in rows.columns if name not in results),
             *(value.alias(name) for name, value in results.items()),
         )
 
     def with_range(self, rows: DataFrame) -> DataFrame:
-        """Add ``_range``, the number of cuts at or before each row, by an unrolled binary search."""
-        cuts, found = self._cut_literal(), F.col("_range")
+        """Add ``_range``, the number of cuts at or before each row.
+
+        This is a binary search with one projection per bit, so it stays in generated code.
+        """
         placed = rows.withColumns({"_position": self._position(), "_range": F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
-            passed = F.get(cuts, found + (2**bit - 1)) <= F.col("_position")
-            placed = placed.withColumn("_range", F.when(passed, found + 2**bit).otherwise(found))
+            pivots = constant(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], "ARRAY<ARRAY<BIGINT>>")
+            passed = F.when(F.get(pivots, "_range") <= F.col("_position"), 1).otherwise(0)
+            placed = placed.withColumn("_range", F.shiftleft("_range", 1).bitwiseOR(passed))
         return placed.drop("_position")
 
     def _position(self) -> Column:
         key = [F.xxhash64(*self.by)] if self.by else []
         return F.array(*key, *(F.coalesce(name, F.lit(BEFORE_ALL)) for name in self.order))
 
-    def _cut_literal(self) -> Column:
-        return constant(self.cuts, "ARRAY<ARRAY<BIGINT>>")
-
     def _touches_cut(self) -> Column:
         if not self.by:
             return F.lit(True)
-        return F.xxhash64(*self.by).isin(sorted({cut[0] for cut in self.cuts}))
+        cut_keys, own = constant([cut[0] for cut in self.cuts], "ARRAY<BIGINT>"), F.col("_range")
+        return F.xxhash64(*self.by).isin(F.get(cut_keys, own - 1), F.get(cut_keys, own))
 
     def _sample_cuts(self, rows: DataFrame, size: int) -> list[list[int]]:
-        ranges = min(MAX_RANGES, RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-        fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(size, 1))
-        sample = rows.select(self._position()).sample(fraction, seed=0).collect()
+        ranges = min(MAX_RANGES, RANGES_PER_TASK * self.tasks)
+        wanted = min(size, ranges * SAMPLES_PER_RANGE)
+        sample = rows.select(self._position()).sample(wanted / max(size, 1), seed=0).collect()
         positions = sorted(row[0] for row in sample)
-        return positions[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE][: MAX_RANGES - 1]
+        return [positions[n * len(positions) // ranges] for n in range(1, ranges) if positions]

@@ -36,7 +36,7 @@ def dashboard_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest rows of each log, as kept current while results arrive."""
     job = RecentResults(spark, fresh_folder(spark, "recent"))
-    return job.catch_up(stream_table(spark, data_dir, "report_archive"))
+    return job.catch_up(stream_table(spark, data_dir, "report_archive")).result()
 
 
 def responses_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,12 @@ def first_seen_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return novelty.first_seen_hashtags(records, read_table(spark, data_dir, "seen_hashtags"))
 
 
+def first_seen_tag_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's tagging is left for the analyses after first-seen filtering."""
+    records = read_table(spark, data_dir, "video_records")
+    return novelty.first_seen_loss(records, read_table(spark, data_dir, "seen_hashtags"))
+
+
 def merge_seen_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored set of seen tags after this run's records are merged into it."""
     return stores.merge_seen_hashtags(
@@ -86,13 +92,13 @@ def batch_hashtag_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_seen_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag once, as announced when it first appeared on the stream."""
     job = FirstSeenHashtags(spark, fresh_folder(spark, "first-seen"))
-    return job.catch_up(stream_table(spark, data_dir, "video_records"))
+    return job.catch_up(stream_table(spark, data_dir, "video_records")).result()
 
 
 def stream_expiring_seen_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The announcements of a stream that forgets each tag a day after announcing it."""
     job = ExpiringSeenHashtags(spark, fresh_folder(spark, "expiring"))
-    return job.catch_up(stream_table(spark, data_dir, "video_records"))
+    return job.catch_up(stream_table(spark, data_dir, "video_records")).result()
 
 
 def stream_bloom_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +107,11 @@ def stream_bloom_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     coming = hashtags.explode_hashtags(read_table(spark, data_dir, "video_records"))
     layout = BloomFilters.sized_for(novelty.approx_distinct(seen.union(coming.select("hashtag"))))
     job = BloomFirstSeen(spark, fresh_folder(spark, "bloom"), layout, seen)
-    return job.catch_up(stream_table(spark, data_dir, "video_records"))
+    filtered = job.catch_up(stream_table(spark, data_dir, "video_records")).result()
+    return filtered.select("seq", "video_id", "hashtags")
 
 
 def stream_frequent_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags with over a thousandth of all uses, tracked with a thousand counters."""
     job = FrequentHashtags(spark, fresh_folder(spark, "frequent"))
-    return job.catch_up(stream_table(spark, data_dir, "video_records"))
+    return job.catch_up(stream_table(spark, data_dir, "video_records")).result()

@@ -27,6 +27,17 @@ FROM records
 LEFT JOIN (SELECT seq, list(hashtag ORDER BY pos) AS kept FROM firsts GROUP BY seq) USING (seq)
 """
 
+FIRST_SEEN_TAG_LOSS = f"""
+WITH {RECORDS}
+SELECT ingest_ts::DATE AS ingest_day, count(*) AS records,
+       count(*) FILTER (list_count(records.hashtags) > 0) AS tagged_before,
+       count(*) FILTER (len(filtered.hashtags) > 0) AS tagged_after,
+       coalesce(sum(list_count(records.hashtags)), 0)::BIGINT AS tags_before,
+       sum(len(filtered.hashtags))::BIGINT AS tags_after
+FROM records JOIN ({FIRST_SEEN_HASHTAGS}) AS filtered USING (seq)
+GROUP BY 1
+"""
+
 MERGE_SEEN_HASHTAGS = f"""
 WITH {RECORDS}, {TAGS}
 SELECT hashtag, min(ts) AS first_ts, max(ts) AS last_ts, count(seq) AS uses,

@@ -36,6 +36,15 @@ def predict_trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_video_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that move each video's trending score the most, for or against."""
+    return training.train_and_explain_videos(
+        read_table(spark, data_dir, "video_records"),
+        read_table(spark, data_dir, "video_labels"),
+        fresh_folder(spark, "reasons"),
+    )
+
+
 def batch_fit_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the explanation job, a model per batch, and return each occurrence's attribution."""
     records = read_table(spark, data_dir, "video_records")
@@ -66,7 +75,7 @@ def explain_first_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed record scored by the newest model, with the tag that speaks most for it."""
     job = ScoreVideos(spark, fresh_folder(spark, "scores"), _saved_model(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "video_records"))
+    return job.catch_up(stream_table(spark, data_dir, "video_records")).result()
 
 
 def _saved_model(spark: SparkSession, data_dir: str) -> LinearModel:

@@ -40,10 +40,10 @@ def result_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five logs that the reporting consumer writes for each partition of the topic."""
     job = ReportingConsumer(spark, fresh_folder(spark, "consumer"))
-    return job.catch_up(stream_table(spark, data_dir, "topic_messages"))
+    return job.catch_up(stream_table(spark, data_dir, "topic_messages")).result()
 
 
 def stream_whole_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every analysis on every batch of the topic, and return a digest of each batch."""
     job = WholeConsumer(spark, fresh_folder(spark, "consumer"))
-    return job.catch_up(stream_table(spark, data_dir, "topic_messages"))
+    return job.catch_up(stream_table(spark, data_dir, "topic_messages")).result()

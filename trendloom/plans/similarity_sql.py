@@ -57,7 +57,8 @@ weights AS (
 ),
 sparse AS (SELECT video_id, map(list(slot), list(weight)) AS vector FROM weights GROUP BY video_id)
 SELECT video_id,
-       [coalesce(vector[j::INT], 0) FOR j IN range(100)] || [views, likes, comments]::DOUBLE[] AS features
+       [coalesce(vector[j::INT], 0) FOR j IN range(100)]
+           || [views, likes, comments]::DOUBLE[] AS features
 FROM records JOIN sparse USING (video_id)
 """
 

@@ -33,22 +33,22 @@ def topic_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the topic once, as a typed record or with the reason it was set aside."""
     job = DecodeMessages(spark, fresh_folder(spark, "decoded"))
-    return job.catch_up(stream_table(spark, data_dir, "topic_messages"))
+    return job.catch_up(stream_table(spark, data_dir, "topic_messages")).result()
 
 
 def stream_upsert_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's newest title and counters, as kept up to date from the topic."""
     job = UpsertVideos(spark, fresh_folder(spark, "upsert"))
-    return job.catch_up(stream_table(spark, data_dir, "topic_messages"))
+    return job.catch_up(stream_table(spark, data_dir, "topic_messages")).result()
 
 
 def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's ten most used ASCII tags, as kept up to date from the topic."""
     job = TrendingHashtags(spark, fresh_folder(spark, "trending"))
-    return job.catch_up(stream_table(spark, data_dir, "topic_messages"))
+    return job.catch_up(stream_table(spark, data_dir, "topic_messages")).result()
 
 
 def stream_category_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running ranking of categories over everything the topic has carried."""
     job = CategoryLeaderboard(spark, fresh_folder(spark, "leaderboard"))
-    return job.catch_up(stream_table(spark, data_dir, "topic_messages"))
+    return job.catch_up(stream_table(spark, data_dir, "topic_messages")).result()

@@ -43,22 +43,22 @@ def bucket_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_channel_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of every 25 records that a channel has gathered on the stream."""
     job = ChannelBatches(spark, fresh_folder(spark, "channel-batches"))
-    return job.catch_up(stream_table(spark, data_dir, "video_records"))
+    return job.catch_up(stream_table(spark, data_dir, "video_records")).result()
 
 
 def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of one-hour windows that start every five minutes."""
     job = SlidingTotals(spark, fresh_folder(spark, "sliding"))
-    return job.catch_up(stream_table(spark, data_dir, "video_records"))
+    return job.catch_up(stream_table(spark, data_dir, "video_records")).result()
 
 
 def stream_split_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals without the records that came over ten minutes late, which are set aside."""
     job = SplitLateRecords(spark, fresh_folder(spark, "late"))
-    return job.catch_up(stream_table(spark, data_dir, "video_records"))
+    return job.catch_up(stream_table(spark, data_dir, "video_records")).result()
 
 
 def stream_bounded_trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Its category's last hour as of every record, within 10%, from state of logarithmic size."""
     job = BoundedTrailingTotals(spark, fresh_folder(spark, "bounded"))
-    return job.catch_up(stream_table(spark, data_dir, "video_records"))
+    return job.catch_up(stream_table(spark, data_dir, "video_records")).result()

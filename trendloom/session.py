@@ -1,6 +1,8 @@
 """The Spark session, and the ways jobs keep and share intermediate results."""
 
+import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A consumer's micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,16 +26,47 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+MIN_TASK_ROWS = 50
+MAX_TASKS = 32_768
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+_SETTINGS_LOCK = threading.RLock()
+
+
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on them."""
     builder = SparkSession.builder.appName("trendloom")
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for one short call that reads them, and then put the user's back."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key) for key in changes}
+        try:
+            for key, value in changes.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, which also sets how finely hot keys are split."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width for shuffles that Spark cannot coalesce; on one machine, no more than its cores."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
+
+
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks to spread rows over: enough to busy the cores and to keep each task small."""
+    busy = min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
+    return min(MAX_TASKS, max(1, busy, math.ceil(rows / rows_per_task)))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="trendloom-")
     if context.getCheckpointDir() is None:
@@ -63,8 +98,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows``, with their partitioning and lineage, for the length of a ``with`` block."""
-    rows.persist()
+    """Keep ``rows``, with their lineage, for the length of a ``with`` block."""
+    # Otherwise a small result keeps every shuffle partition, and each becomes a file when written.
+    may_coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with settings(rows.sparkSession, may_coalesce):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -22,7 +22,7 @@ TABLE_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_pattern(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
@@ -32,14 +32,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     rows of a micro-batch themselves, so a stored table may be in any order.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options)
-    return reader.parquet(_pattern(data_dir, name))
+    # A table is a file or a folder of files, and only a glob lets a stream read either.
+    return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 
 
 def read_records(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Video records from files of any format that Spark reads; a malformed one fails the read."""
     return spark.read.schema(schemas.RECORD).option("mode", "FAILFAST").load(path, file_format)
-
-
-def _pattern(data_dir: str, name: str) -> str:
-    # A table is a file or a folder of files, and only a glob lets a stream read either.
-    return f"{escape_glob(data_dir)}/{{{name}.parquet}}"

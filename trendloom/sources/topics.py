@@ -83,3 +83,21 @@ class ConnectorTopic:
             F.col("timestamp").alias("ingest_ts"),
             F.col("value").alias("payload"),
         )
+
+
+class Publisher:
+    """Sends named loads to a topic, and keeps a receipt for each so that none is sent again."""
+
+    def __init__(self, spark: SparkSession, topic: Topic, receipts: str) -> None:
+        self.topic = topic
+        self.receipts = Folder(spark, receipts)
+
+    def has_sent(self, load: str | int) -> bool:
+        """Whether the topic has taken the whole load."""
+        return self.receipts.has(str(load))
+
+    def send(self, messages: DataFrame, load: str | int) -> None:
+        """Publish a load, unless there is a receipt for it."""
+        if not self.has_sent(load):
+            self.topic.publish(messages, load)
+            self.receipts.mark(str(load))

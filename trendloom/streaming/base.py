@@ -2,26 +2,26 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.operators.ordering import Ordering
-from trendloom.session import cached
+from trendloom.session import cached, settings, shuffle_partitions
 from trendloom.sources.tables import SnapshotTable
 
 # Kafka's default retention: a broker cannot deliver again what it no longer holds.
 REDELIVERY_HORIZON = "7 days"
 
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint, state and results all lie below one ``output`` folder.
 
     Spark delivers a micro-batch again, under the same epoch, if it was not committed. A step
     therefore names every write after its epoch and reads only the state of earlier epochs.
+    Jobs that keep tables give their main one through ``result()``.
     """
 
     output_mode = "append"
@@ -41,10 +41,6 @@ class StreamJob(ABC):
     def step(self, rows: DataFrame, epoch: int) -> None:
         """Process one micro-batch."""
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's main table as it stands."""
-
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: at intervals such as ``"1 minute"``, or else for the backlog only."""
         writer = (
@@ -54,23 +50,22 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._on_batch)
         )
-        # No job emits on a watermark, so old state can wait for the next batch that has data.
-        # The query copies the session's settings when it starts.
-        before = self.spark.conf.get(NO_DATA_BATCHES)
-        self.spark.conf.set(NO_DATA_BATCHES, "false")
-        try:
+        query_settings = {
+            "spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark)),
+            # No job emits on a watermark, so old state can wait for the next batch that has data.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        with settings(self.spark, query_settings):
             return writer.start()
-        finally:
-            self.spark.conf.set(NO_DATA_BATCHES, before)
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived, stop, and return :meth:`result`."""
+    def catch_up(self, stream: DataFrame) -> Self:
+        """Process everything that has arrived, and stop."""
         query = self.start(stream)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.result()
+        return self
 
     def _on_batch(self, rows: DataFrame, epoch: int) -> None:
         if not self.caches_batches:

@@ -14,12 +14,33 @@ from trendloom.operators.hashtags import explode_hashtags
 from trendloom.operators.joins import HotKeys
 from trendloom.operators.novelty import first_occurrences, keep_hashtags
 from trendloom.operators.ranking import top_k
+from trendloom.schemas import RECORD
 from trendloom.session import cached, checkpoint, run_together
 from trendloom.sources.files import Folder
 from trendloom.sources.tables import AppendTable, SnapshotTable
 from trendloom.streaming.base import ArrivalClock, StreamJob
 
 
+def new_hashtags(stream: DataFrame, *columns: str) -> DataFrame:
+    """In update mode, each ``hashtag`` once, with ``seq``, ``pos`` and ``columns`` of its first use.
+
+    An aggregation, unlike ``dropDuplicates``, picks the first row and reduces hot tags before the
+    shuffle. It reports every tag that a micro-batch touches; the new ones are those whose rows all
+    bear the same trigger time.
+    """
+    return (
+        explode_hashtags(stream)
+        .withColumn("trigger_ts", F.current_timestamp())
+        .groupBy("hashtag")
+        .agg(
+            F.min(F.struct("seq", "pos", *columns)).alias("first"),
+            (F.min("trigger_ts") == F.max("trigger_ts")).alias("is_new"),
+        )
+        .where("is_new")
+        .select("hashtag", "first.*")
+    )
+
+
 class FirstSeenHashtags(StreamJob):
     """Announces each hashtag once, in ``new_hashtags``. The state has one entry per tag."""
 
@@ -31,20 +52,7 @@ class FirstSeenHashtags(StreamJob):
         self.announced = AppendTable(spark, f"{output}/new_hashtags", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # An aggregation, unlike dropDuplicates, picks the first row and reduces hot tags before
-        # the shuffle. It reports every tag that a micro-batch touches; the new ones are those whose
-        # rows all bear the same trigger time.
-        return (
-            explode_hashtags(stream)
-            .withColumn("trigger_ts", F.current_timestamp())
-            .groupBy("hashtag")
-            .agg(
-                F.min(F.struct("seq", "pos", "video_id", "ingest_ts")).alias("first"),
-                (F.min("trigger_ts") == F.max("trigger_ts")).alias("is_new"),
-            )
-            .where("is_new")
-            .select("hashtag", "first.*")
-        )
+        return new_hashtags(stream, "video_id", "ingest_ts")
 
     def step(self, rows: DataFrame, epoch: int) -> None:
         self.announced.append(rows, epoch)
@@ -116,17 +124,13 @@ class BloomFirstSeen(StreamJob):
         self, spark: SparkSession, output: str, layout: BloomFilters, seen: DataFrame | None = None
     ) -> None:
         super().__init__(spark, output)
-        schema = "seq BIGINT, video_id STRING, hashtags ARRAY<STRING>"
-        self.records = AppendTable(spark, f"{output}/filtered_records", schema)
+        self.records = AppendTable(spark, f"{output}/filtered_records", RECORD)
         self.filters = SnapshotTable(spark, f"{output}/state/filters", FILTER_SCHEMA)
         self.layout = _first_layout(Folder(spark, f"{output}/state/layout"), layout)
         if seen is not None and not self.filters.versions():
             tags = seen.select("hashtag", F.lit(0).alias("seq"), F.lit(0).alias("pos")).distinct()
             self.filters.save(filter_rows(self.layout.admit(tags)), version=-1)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("seq", "video_id", "hashtags")
-
     def step(self, rows: DataFrame, epoch: int) -> None:
         filters = self.filters.read(before=epoch)
         with cached(self.layout.admit(first_occurrences(rows), filters)) as admitted:

@@ -6,62 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.jobs.ingestion import rejected_responses
-from trendloom.jobs.producer import Outbox
-from trendloom.operators.ingest import category_names, normalize_videos
+from trendloom.operators.ingest import category_names, normalize_videos, with_hashtags
 from trendloom.operators.messages import encode_messages
-from trendloom.operators.responses import check_details, rejected
+from trendloom.operators.novelty import keep_hashtags
+from trendloom.operators.responses import accepted, check_details, rejected
 from trendloom.session import run_together
-from trendloom.sources.tables import AppendTable
-from trendloom.sources.topics import Topic
+from trendloom.sources.topics import Publisher, Topic
 from trendloom.streaming.base import StreamJob, drop_redeliveries
+from trendloom.streaming.hashtags import new_hashtags
 
 
 class Producer(StreamJob):
     """Validates and enriches detail responses as they land, and publishes each hashtag once.
 
     Responses must arrive in ``seq`` order. Bad ones go to ``rejected_responses`` and use up no tags.
+    The seen tags are in Spark's state store, so a micro-batch looks up only its own.
     """
 
+    output_mode = "update"
+
     def __init__(
         self, spark: SparkSession, output: str, category_responses: DataFrame, topic: Topic
     ) -> None:
         super().__init__(spark, output)
         self.categories = category_names(category_responses)
-        self.outbox = Outbox(spark, output, topic)
+        self.publisher = Publisher(spark, topic, f"{output}/receipts")
         self.rejects = rejected_responses(spark, output)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return drop_redeliveries(check_details(stream), ["seq"])
+        """The new responses and, in rows of their own, the new tags among them."""
+        details = check_details(stream)
+        tags = new_hashtags(with_hashtags(accepted(details)))
+        return drop_redeliveries(details, ["seq"]).unionByName(tags, allowMissingColumns=True)
 
     def step(self, rows: DataFrame, epoch: int) -> None:
+        is_tag = F.col("hashtag").isNotNull()
+        records = normalize_videos(rows.where(~is_tag), self.categories)
+        messages = encode_messages(keep_hashtags(records, rows.where(is_tag)))
         writes = [
-            partial(self.outbox.publish, normalize_videos(rows, self.categories), epoch),
+            partial(self.publisher.send, messages, epoch),
             partial(self.rejects.append, rejected(rows), epoch),
         ]
         run_together(self.spark, writes)
 
-    def result(self) -> DataFrame:
-        return self.outbox.records.read()
-
 
 class ReplayRecords(StreamJob):
-    """Publishes stored records as they are. ``sent`` notes the micro-batches that are out."""
+    """Publishes stored records as they are."""
 
     caches_batches = False
 
     def __init__(self, spark: SparkSession, output: str, topic: Topic) -> None:
         super().__init__(spark, output)
-        self.topic = topic
-        self.sent = AppendTable(spark, f"{output}/sent", "epoch BIGINT, sent_ts TIMESTAMP")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return encode_messages(stream)
+        self.publisher = Publisher(spark, topic, f"{output}/receipts")
 
     def step(self, rows: DataFrame, epoch: int) -> None:
-        if not self.sent.has(epoch):
-            self.topic.publish(rows, epoch)
-            note = {"epoch": F.lit(epoch), "sent_ts": F.current_timestamp()}
-            self.sent.append(self.spark.range(1, numPartitions=1).withColumns(note), epoch)
-
-    def result(self) -> DataFrame:
-        return self.sent.read()
+        self.publisher.send(encode_messages(rows), epoch)
