@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, frame, record, rows_of
 from trendloom.operators.batching import count_batches
 from trendloom.operators.joins import Dimension, salted_join, tiles
 from trendloom.operators.ordering import Ordering
-from trendloom.session import settings
+from trendloom.session import checkpoint, settings
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -61,6 +61,14 @@ def test_a_hot_key_is_spread_over_many_ranges(skewed):
     assert largest_share(placed, "_range") < 0.08
 
 
+def test_the_plan_grows_only_with_the_logarithm_of_the_ranges(skewed, monkeypatch, capsys):
+    monkeypatch.setattr("trendloom.operators.ordering.TASK_ROWS", 32)
+    ordering = Ordering(skewed, ["time", "seq"], ["key"])
+    ordering.running(checkpoint(skewed), sums={"number": F.lit(1)}).explain()
+    assert len(ordering.cuts) == 999
+    assert capsys.readouterr().out.count("CASE WHEN") == 2 * 10
+
+
 @pytest.mark.parametrize(("count", "full"), [(1, 0), (24, 0), (25, 1), (51, 2)])
 def test_only_the_last_batch_can_be_short(spark, count, full):
     batched = count_batches(frame(spark, (record(n**3) for n in range(count))).select("seq"))

@@ -132,7 +132,6 @@ def fit_vector_model(
         regParam=1 / (c * count),
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
     ).fit(examples)
     means = examples.agg(Summarizer.mean(F.col("features"))).first()[0]
     return LinearModel(fitted.intercept, fitted.coefficients.toArray(), idf, means.toArray())

@@ -113,10 +113,12 @@ class Ordering:
         return F.array(*key, *(F.coalesce(name, F.lit(BEFORE_ALL)) for name in self.order))
 
     def _touches_cut(self) -> Column:
-        if not self.by:
-            return F.lit(True)
-        cut_keys, own = constant([cut[0] for cut in self.cuts], "ARRAY<BIGINT>"), F.col("_range")
-        return F.xxhash64(*self.by).isin(F.get(cut_keys, own - 1), F.get(cut_keys, own))
+        if not (self.by and self.cuts):
+            return F.lit(bool(self.cuts))
+        # A test of _range would be pushed down through the search, doubling in size at every step.
+        key = ", ".join(f"`{name}`" for name in self.by)
+        cut_keys = ", ".join(sorted({f"{cut[0]}L" for cut in self.cuts}))
+        return F.expr(f"xxhash64({key}) IN ({cut_keys})")
 
     def _sample_cuts(self, rows: DataFrame, size: int) -> list[list[int]]:
         ranges = min(MAX_RANGES, RANGES_PER_TASK * self.tasks)

@@ -26,7 +26,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-MIN_TASK_ROWS = 50
 MAX_TASKS = 32_768
 
 _SETTINGS_LOCK = threading.RLock()
@@ -64,8 +63,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
-    """How many tasks to spread rows over: enough to busy the cores and to keep each task small."""
-    busy = min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
+    """How many tasks to spread rows over: enough to busy the cores and to keep each task small.
+
+    Each task has a fixed cost, so the number that pays off grows with the root of the rows. That
+    keeps a small micro-batch from being scattered over a whole cluster.
+    """
+    busy = min(spark.sparkContext.defaultParallelism, math.isqrt(rows) // 3)
     return min(MAX_TASKS, max(1, busy, math.ceil(rows / rows_per_task)))
 
 

@@ -57,7 +57,7 @@ class SlidingTotals(StreamJob):
 
     def step(self, rows: DataFrame, epoch: int) -> None:
         unchanged = self.totals.read(before=epoch).join(rows, "window_start", "left_anti")
-        self.totals.save(unchanged.unionByName(rows).hint("rebalance"), epoch)
+        self.totals.save(unchanged.unionByName(rows), epoch)
 
     def result(self) -> DataFrame:
         return self.totals.read()
