@@ -11,7 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, load, record, rows_of
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    load,
+    record,
+    rows_of,
+    write_tables,
+)
 from trendloom.operators.bloom import BloomFilters
 from trendloom.operators.reports import VIEWS_LOG
 from trendloom.plans import (
@@ -21,12 +30,14 @@ from trendloom.plans import (
     ingest_sql,
     models_sql,
     reports,
+    similarity_sql,
     topic,
     topic_sql,
     windows,
     windows_sql,
 )
 from trendloom.schemas import COUNTERS, RECORD
+from trendloom.sources.files import Folder
 from trendloom.sources.inputs import TABLE_SCHEMAS, read_table, stream_table
 from trendloom.sources.models import newest_model
 from trendloom.sources.topics import FolderTopic
@@ -265,6 +276,33 @@ def test_the_whole_consumer_keeps_buckets_and_tails_across_stops(spark, interrup
     assert_same_rows(rows_of(job.rejects.read().drop("reject_reason")), bad.values())
 
 
+def test_the_whole_consumer_analyses_a_partition_like_a_table(spark, awkward, tmp_path, output):
+    videos = brute_force.valid_videos(load(awkward, "topic_messages"))
+    records = [{**video, "seq": video["msg_offset"]} for video in videos if video["partition_id"] == 1]
+    as_table = write_tables(tmp_path, video_records=records)
+    job = WholeConsumer(spark, output).catch_up(stream_table(spark, awkward, "topic_messages"))
+
+    def of_partition(table):
+        return table.read().where("partition_id = 1").drop("partition_id")
+
+    features = of_partition(job.clustering.signatures).drop("video_id", "title", "hashes")
+    assert_matches_sql(features, similarity_sql.BATCH_HASHTAG_TFIDF, as_table)
+    clusters = of_partition(job.clustering.clusters)
+    assert_matches_sql(clusters, similarity_sql.BATCH_HASHTAG_CLUSTERS, as_table)
+    attributions = rows_of(of_partition(job.explaining.attributions))
+    assert len(attributions) == features.count()
+    for rows in brute_force.grouped(attributions, "batch_id", itemgetter("seq", "pos")).values():
+        x = brute_force.one_hot_tfidf([row["slot"] for row in rows])
+        weights, intercept = brute_force.logistic_optimum(x, [row["label"] for row in rows])
+        assert [row["margin"] for row in rows] == pytest.approx(list(intercept + x @ weights), abs=1e-6)
+
+
+def test_a_job_refuses_to_restart_without_its_checkpoint(spark, awkward, output):
+    Folder(spark, output).mark("started")
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        FirstSeenHashtags(spark, output).start(stream_table(spark, awkward, "video_records"))
+
+
 def test_a_failed_save_fails_the_batch_and_a_restart_completes_it(spark, awkward, output):
     def refuse(rows, load):
         raise OSError("disk full")

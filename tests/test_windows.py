@@ -6,7 +6,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, load, record, rows_of
-from trendloom.operators.buckets import bucket_estimates
+from trendloom.operators.buckets import bucket_estimates, with_segments
 from trendloom.operators.trailing import compress_window
 from trendloom.plans import windows
 from trendloom.schemas import COUNTERS
@@ -102,6 +102,16 @@ def test_cutting_a_key_into_chunks_changes_no_estimate(spark, chunk):
         assert_same_rows(rows_of(found.select(*expected[0])), expected)
 
 
+def test_a_hot_key_with_slow_counters_is_still_cut_into_short_segments(spark):
+    ticks = spark.range(1, 200_001).selectExpr(
+        "id AS tick", "id AS views", "id DIV 3001 AS likes", "1 + 2 * (id DIV 7001) AS comments"
+    )
+    segments = with_segments(ticks, [], chunk=1_000)
+    lengths = [row["count"] for row in segments.groupBy("_segment").count().collect()]
+    assert max(lengths) < 20_000 and sum(lengths) < 4 * 200_000
+    assert segments.where("NOT _warm_up").count() == 200_000
+
+
 def test_a_window_compressed_again_and_again_stays_small_and_within_its_bound(spark):
     rng = random.Random(0)
     schema = "key STRING, second BIGINT, views BIGINT, likes BIGINT, comments BIGINT"

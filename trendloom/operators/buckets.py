@@ -13,13 +13,12 @@ The rule reads as a sequential fold, but two facts let a long sequence be cut up
 
 Each chunk of records therefore replays a short warm-up and then reports its merges, as amounts
 that move from one expiry second to another. The totals themselves are a distributed running sum.
+Only a stretch in which a counter keeps one odd part has to stream through a single task.
 """
 
 import json
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from operator import or_
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import HOUR_SECONDS
+from trendloom.operators.batching import batch_number
+from trendloom.operators.joins import Dimension
 from trendloom.operators.ordering import Ordering
 from trendloom.operators.trailing import window_sums, with_second
 from trendloom.schemas import COUNTERS
@@ -89,29 +90,52 @@ def replay_merges(
     rebook amounts. If there is a column ``open_buckets``, a first row that fills it resumes an
     earlier replay in place of adding buckets, and each scope's last row gets the text to resume from.
     """
-    if chunk <= WARM_UP_RECORDS:
-        raise ValueError(f"a chunk must be longer than its warm-up of {WARM_UP_RECORDS} records")
-    index = F.col("tick") - 1
-    chunked = ticks.withColumns(
-        {"_chunk": F.call_function("div", index, F.lit(chunk)), "_left": chunk - index % chunk}
-    )
-    roles = F.when(F.col("_left") <= WARM_UP_RECORDS, F.lit([False, True])).otherwise(F.lit([False]))
-    next_or_own = F.when(F.col("_warm_up"), F.col("_chunk") + 1).otherwise(F.col("_segment"))
-    first_index = F.greatest(F.col("_segment") * chunk - WARM_UP_RECORDS, F.lit(0))
     added = dict.fromkeys((*HELD, *NEWEST), F.lit(None).cast("bigint"))
     return (
-        _with_segment(chunked, by)
-        .withColumn("_warm_up", F.explode(roles))
-        .withColumn("_segment", next_or_own)
+        with_segments(ticks, by, chunk)
         .repartition(shuffle_partitions(ticks.sparkSession), *by, "_segment")
         .sortWithinPartitions(*by, "_segment", "tick")
-        .select(*ticks.columns, "_warm_up", (index == first_index).alias("_starts"))
+        .select(*ticks.columns, "_warm_up", (F.col("tick") == F.col("_segment")).alias("_starts"))
         .mapInArrow(
             lambda batches: _replay(batches, seconds), ticks.withColumns(added).schema.toNullable()
         )
     )
 
 
+def with_segments(ticks: DataFrame, by: Sequence[str], chunk: int = CHUNK_RECORDS) -> DataFrame:
+    """Add ``_segment``, the tick at which a row's replay starts, and ``_warm_up`` copies of rows.
+
+    A chunk is replayed from just before the last boundary of its slowest counter, and chunks that
+    start at the same tick are one segment. So a segment is no longer than the longest stretch
+    without a boundary, plus two chunks, and a row is copied once for each counter at most.
+    """
+    if chunk <= WARM_UP_RECORDS:
+        raise ValueError(f"a chunk must be longer than its warm-up of {WARM_UP_RECORDS} records")
+    own_chunk = F.col("_chunk")
+    place = F.struct(*by, "_chunk").alias("_place")
+    chunked = ticks.withColumn("_chunk", batch_number(F.col("tick"), chunk))
+    visits = (
+        _replay_starts(chunked, by, chunk)
+        .groupBy(*by, "_segment")
+        .agg(F.min("_chunk").alias("_first"), F.max("_chunk").alias("_last"))
+        .withColumn("_chunk", F.explode(F.sequence(batch_number(F.col("_segment"), chunk), "_last")))
+        .withColumn("_warm_up", own_chunk < F.col("_first"))
+        .where((own_chunk > 0) | (F.col("_segment") > 1))
+        .groupBy(*by, "_chunk")
+        .agg(F.collect_list(F.struct("_segment", "_warm_up")).alias("_visits"))
+    )
+    # Every scope starts with a segment of its own; leaving those out keeps the lookup table small.
+    opening = F.struct(F.lit(1).cast("bigint").alias("_segment"), F.lit(False).alias("_warm_up"))
+    listed = F.coalesce("_visits", F.array())
+    all_visits = F.when(own_chunk == 0, F.concat(F.array(opening), listed)).otherwise(listed)
+    return (
+        Dimension(visits.select(place, "_visits"), ["_place"])
+        .attach_to(chunked.select("*", place))
+        .select(*ticks.columns, F.inline_outer(all_visits))
+        .where(F.col("tick") >= F.col("_segment"))
+    )
+
+
 def read_estimates(
     ledger: DataFrame,
     by: Sequence[str],
@@ -134,33 +158,36 @@ def read_estimates(
     return totals.withColumns(estimates).drop(*HELD, *NEWEST, *(f"total_{held}" for held in HELD))
 
 
-def _with_segment(chunked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``_segment``, the chunk at which the replay of each row starts.
+def _replay_starts(chunked: DataFrame, by: Sequence[str], chunk: int) -> DataFrame:
+    """For each ``_chunk`` but a scope's first, the tick ``_segment`` from which it can be replayed."""
+    next_tick = (F.col("_chunk") + 1) * chunk + 1
 
-    That is the row's own chunk, unless some counter shows no boundary early enough in the warm-up.
-    Such a chunk stays tied to the one before it, and the two stream through the same task.
-    """
+    def has_boundary(odd_parts: Column) -> Column:
+        return (F.min(odd_parts) != F.max(odd_parts)) | (F.max(odd_parts) == 0)
 
-    def lacks_boundary(counter: str) -> Column:
-        odd_part = F.rtrim(F.bin(counter), F.lit("0"))
-        return (F.min(odd_part) == F.max(odd_part)) & (F.max(odd_part) != "")
+    def start_for(counter: str) -> Column:
+        trailing_zeros = F.bitwise_not(counter).bitwiseAND(F.try_subtract(counter, F.lit(1)))
+        odd_part = F.call_function("shiftright", F.col(counter), F.bit_count(trailing_zeros))
+        near_end = F.when(F.col("tick") >= next_tick - WARM_UP_RECORDS, odd_part)
+        return (
+            F.when(has_boundary(near_end), next_tick - WARM_UP_RECORDS)
+            .when(has_boundary(odd_part), next_tick - chunk)
+            .otherwise(1)
+            .alias(counter)
+        )
 
-    tied = (
-        chunked.where(F.col("_left").between(SETTLING_RECORDS + 1, WARM_UP_RECORDS))
-        .groupBy(*by, (F.col("_chunk") + 1).alias("_tied"))
-        .agg(reduce(or_, map(lacks_boundary, COUNTERS)).alias("_is_tied"))
-        .where("_is_tied")
-    )
-    if tied.isEmpty():
-        return chunked.withColumn("_segment", F.col("_chunk"))
-    streak = F.col("_tied") - F.row_number().over(Window.partitionBy(*by).orderBy("_tied"))
-    start = F.min("_tied").over(Window.partitionBy(*by, "_streak")) - 1
-    starts = tied.withColumn("_streak", streak).select(
-        *(F.col(key).alias(f"_of_{key}") for key in by), "_tied", start.alias("_start")
+    so_far = Window.partitionBy(*by).orderBy("_chunk")
+    return (
+        chunked.where(F.col("tick") < next_tick - SETTLING_RECORDS)
+        .groupBy(*by, "_chunk")
+        .agg(F.count("*").alias("_rows"), *map(start_for, COUNTERS))
+        .where(F.col("_rows") == chunk - SETTLING_RECORDS)
+        .select(
+            *by,
+            (F.col("_chunk") + 1).alias("_chunk"),
+            F.least(*(F.max(counter).over(so_far) for counter in COUNTERS)).alias("_segment"),
+        )
     )
-    same_scope = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in by]
-    joined = chunked.join(starts, [*same_scope, F.col("_chunk") == F.col("_tied")], "left")
-    return joined.select(*chunked.columns, F.coalesce("_start", "_chunk").alias("_segment"))
 
 
 class _OpenBuckets:

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import constant
-from trendloom.session import task_count
+from trendloom.session import TASK_ROWS, task_count
 
-TASK_ROWS = 1_000_000
 RANGES_PER_TASK = 4
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 25

@@ -26,6 +26,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+TASK_ROWS = 1_000_000
 MAX_TASKS = 32_768
 
 _SETTINGS_LOCK = threading.RLock()
@@ -62,7 +63,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
 
 
-def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+def task_count(spark: SparkSession, rows: int, rows_per_task: int = TASK_ROWS) -> int:
     """How many tasks to spread rows over: enough to busy the cores and to keep each task small.
 
     Each task has a fixed cost, so the number that pays off grows with the root of the rows. That

@@ -61,9 +61,13 @@ class Folder:
         if self.has(name):
             return
         staging = f"_staging-{uuid.uuid4().hex}"
-        rows.write.save(self.path_of(staging), file_format)
-        if self.has(name) or not self._files.rename(self._child(staging), self._child(name)):
-            raise OSError(f"could not publish {self.path_of(name)}; is another writer running?")
+        self._written.add(staging)
+        try:
+            rows.write.save(self.path_of(staging), file_format)
+            if self.has(name) or not self._files.rename(self._child(staging), self._child(name)):
+                raise OSError(f"could not publish {self.path_of(name)}; is another writer running?")
+        finally:
+            self.discard_own(staging)
         self._written.add(name)
 
     def discard_own(self, name: str) -> None:

@@ -1,5 +1,6 @@
 """Topics of unkeyed UTF-8 JSON messages: a folder of files, or a broker behind a connector."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -14,7 +15,7 @@ from trendloom.sources.tables import empty_table
 class Topic(Protocol):
     """What producers write to and consumers read from."""
 
-    def publish(self, messages: DataFrame, load: str | int) -> None:
+    def publish(self, messages: DataFrame, load: str) -> None:
         """Send the ``value`` column as a named load."""
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
@@ -23,11 +24,14 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as files of JSON lines, for one producer. A load is published exactly once."""
+    """A topic kept as files of JSON lines. A load is published exactly once.
+
+    A message's ``seq`` serves as its offset, so the folder should carry one source of records.
+    """
 
     path: str
 
-    def publish(self, messages: DataFrame, load: str | int) -> None:
+    def publish(self, messages: DataFrame, load: str) -> None:
         """Write the ``value`` column as a named load, unless it is there already."""
         Folder(messages.sparkSession, self.path).write_once(f"load={load}", messages, "text")
 
@@ -70,7 +74,7 @@ class ConnectorTopic:
     options: Mapping[str, str] = field(repr=False)
     connector: str = "kafka"
 
-    def publish(self, messages: DataFrame, load: str | int) -> None:
+    def publish(self, messages: DataFrame, load: str) -> None:
         """Send the ``value`` column."""
         messages.write.format(self.connector).options(**self.options).mode("append").save()
 
@@ -91,6 +95,8 @@ class Publisher:
     def __init__(self, spark: SparkSession, topic: Topic, receipts: str) -> None:
         self.topic = topic
         self.receipts = Folder(spark, receipts)
+        # Every job numbers its loads from 0, so the topic must be able to tell the senders apart.
+        self.sender = hashlib.sha256(self.receipts.path.encode()).hexdigest()[:12]
 
     def has_sent(self, load: str | int) -> bool:
         """Whether the topic has taken the whole load."""
@@ -99,5 +105,5 @@ class Publisher:
     def send(self, messages: DataFrame, load: str | int) -> None:
         """Publish a load, unless there is a receipt for it."""
         if not self.has_sent(load):
-            self.topic.publish(messages, load)
+            self.topic.publish(messages, f"{self.sender}-{load}")
             self.receipts.mark(str(load))

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.operators.ordering import Ordering
-from trendloom.session import cached, settings, shuffle_partitions
+from trendloom.session import cached, settings, shuffle_partitions, task_count
+from trendloom.sources.files import Folder
 from trendloom.sources.tables import SnapshotTable
 
 # Kafka's default retention: a broker cannot deliver again what it no longer holds.
 REDELIVERY_HORIZON = "7 days"
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint, state and results all lie below one ``output`` folder.
@@ -43,6 +46,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: at intervals such as ``"1 minute"``, or else for the backlog only."""
+        self._require_own_checkpoint()
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -68,13 +72,29 @@ class StreamJob(ABC):
         return self
 
     def _on_batch(self, rows: DataFrame, epoch: int) -> None:
+        Folder(self.spark, self.output).mark("started")
         if not self.caches_batches:
             self.step(rows, epoch)
             return
-        # Counting also makes the state stores commit when a replay finds all its writes done.
         with cached(rows):
-            if rows.count():
-                self.step(rows, epoch)
+            # Counting also makes the state stores commit when a replay finds all its writes done.
+            count = rows.count()
+            if not count:
+                return
+            # Spark turns adaptive execution off for a stream with state, but that part is done.
+            stream_settings = rows.sparkSession.conf
+            was_adaptive = stream_settings.get(ADAPTIVE)
+            stream_settings.set(ADAPTIVE, self.spark.conf.get(ADAPTIVE))
+            try:
+                self.step(rows.coalesce(task_count(self.spark, count)), epoch)
+            finally:
+                stream_settings.set(ADAPTIVE, was_adaptive)
+
+    def _require_own_checkpoint(self) -> None:
+        """Without its checkpoint a job would count epochs from 0 again, and skip them as done."""
+        folder = Folder(self.spark, self.output)
+        if folder.has("started") and not folder.has("checkpoint"):
+            raise RuntimeError(f"{self.output} has lost its checkpoint; start in a new folder")
 
 
 def drop_redeliveries(
