@@ -13,6 +13,7 @@ from trendloom.operators.reports import CATEGORY_LOG
 from trendloom.plans import dashboard_sql, ingest_sql, leaderboards_sql, similarity_sql
 from trendloom.schemas import RECORD
 from trendloom.sources.inputs import TABLE_SCHEMAS
+from trendloom.sources.result_logs import ResultLogs
 from trendloom.sources.topics import ConnectorTopic, FolderTopic
 from trendloom.streaming.consumer import ReportingConsumer
 from trendloom.streaming.topic import DecodeMessages
@@ -86,12 +87,18 @@ def test_replayed_json_can_be_clustered(spark, awkward, tmp_path, output):
     assert_matches_sql(clusters, similarity_sql.BATCH_HASHTAG_CLUSTERS, awkward)
 
 
-def test_a_backfill_feeds_the_dashboard(awkward, tmp_path, output, capsys):
+def test_a_backfill_feeds_the_dashboard_and_other_stores(spark, awkward, tmp_path, output, capsys):
     run(f"backfill --records {awkward}/video_records.parquet --output {tmp_path}/logs")
     run(f"dashboard --logs {tmp_path}/logs --output {output}")
     printed = capsys.readouterr().out
     assert "top_videos_by_views" in printed and "5000000000" in printed
 
+    store = f"--connector orc --option path={tmp_path}/store/{{log}}"
+    for _ in range(2):
+        run(f"export --logs {tmp_path}/logs {store} --output {tmp_path}/receipts")
+    for name, log in ResultLogs(spark, f"{tmp_path}/logs").read().items():
+        assert_same_rows(rows_of(spark.read.orc(f"{tmp_path}/store/{name}")), rows_of(log))
+
 
 def test_a_query_can_be_saved_but_never_over_other_data(spark, awkward, output):
     run(f"query top_categories --data {awkward} --output {output}")

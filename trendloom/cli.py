@@ -1,7 +1,6 @@
 """The command line. Run it as ``python -m trendloom``, or give this file to ``spark-submit``."""
 
-import argparse
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from trendloom.jobs.analysis import cluster_records, explain_records
 from trendloom.jobs.dashboard import Dashboard
 from trendloom.jobs.ingestion import load_message_dump
 from trendloom.jobs.producer import produce_from_polls
-from trendloom.jobs.reporting import backfill_reports
+from trendloom.jobs.reporting import backfill_reports, export_logs
 from trendloom.operators.reports import Reports
 from trendloom.plans.registry import QUERIES
 from trendloom.session import build_session
@@ -73,6 +72,11 @@ def explain(spark: SparkSession, args: Namespace) -> None:
     explain_records(_records(spark, args), args.output, args.seed, args.load)
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Append what is new in the result logs to another store."""
+    export_logs(ResultLogs(spark, args.logs), args.connector, dict(args.option), args.output)
+
+
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Save and print the dashboard's pages."""
     _print_pages(Dashboard(spark, args.output).refresh(ResultLogs(spark, args.logs)))
@@ -106,12 +110,11 @@ def build_parser() -> ArgumentParser:
     file_format = _option("--format", default="parquet", help="file format (default: parquet)")
     records = _option("--records", required=True, help="files of video records")
 
+    key_and_value = {"action": "append", "type": _setting, "metavar": "KEY=VALUE"}
     topic = ArgumentParser(add_help=False)
     either = topic.add_mutually_exclusive_group(required=True)
     either.add_argument("--topic-folder", help="use a folder of JSON lines as the topic")
-    either.add_argument(
-        "--topic-option", action="append", type=_setting, metavar="KEY=VALUE", help="connector option"
-    )
+    either.add_argument("--topic-option", help="connector option", **key_and_value)
     topic.add_argument("--connector", default="kafka", help="connector name (default: kafka)")
 
     parser = ArgumentParser(prog="trendloom", description="Video trend analytics on Spark.")
@@ -133,6 +136,11 @@ def build_parser() -> ArgumentParser:
     add(backfill, records, file_format, output)
     add(cluster, records, file_format, output, seed, load)
     add(explain, records, file_format, output, seed, load)
+    store = add(export, logs, output)
+    store.add_argument("--connector", required=True, help="connector name, such as jdbc or console")
+    store.add_argument(
+        "--option", default=[], help="connector option; {log} is the log's name", **key_and_value
+    )
     add(dashboard, logs, output)
     add(stages, data, output)
     named = add(query, data, file_format)
@@ -157,7 +165,7 @@ def _option(flag: str, **settings) -> ArgumentParser:
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
-        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+        raise ArgumentTypeError("expected KEY=VALUE")
     return key, value
 
 

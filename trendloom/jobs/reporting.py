@@ -1,4 +1,6 @@
-"""Fill the result logs from stored records or from the mixed archive of earlier runs."""
+"""Fill the result logs from stored records or from an archive, and pass them on to other stores."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from trendloom.operators.trailing import batch_totals, with_second
 from trendloom.schemas import COUNTERS
 from trendloom.session import cached
 from trendloom.sources.result_logs import ResultLogs
+from trendloom.sources.topics import ConnectorTopic, Publisher
 
 ARCHIVE_LOAD = "archive"
 BATCHES_BELOW = "batches-below-"
@@ -68,6 +71,21 @@ def continue_category_log(
     return first_id
 
 
+def export_logs(logs: ResultLogs, connector: str, options: Mapping[str, str], output: str) -> None:
+    """Append the loads that have not been exported yet to another store, such as a database.
+
+    ``{log}`` in an option stands for the log's name. Receipts are kept below ``output``. A load
+    that fails half way is sent again whole; its rows carry their key, so the store can ignore copies.
+    """
+    for name, table in logs.tables.items():
+        own_options = {key: value.replace("{log}", name) for key, value in options.items()}
+        store = Publisher(logs.spark, ConnectorTopic(own_options, connector), f"{output}/{name}")
+        # Shorter names first, so that numbered loads go in their order.
+        for load in sorted(table.loads(), key=len):
+            if not store.has_sent(load):
+                store.send(table.read(load), load)
+
+
 def _append_new_batches(logs: ResultLogs, reports: Reports, end: int) -> None:
     """Append batches below ``end`` that a log lacks; its load names tell how far it has come."""
     missing = {}
