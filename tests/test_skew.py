@@ -1,6 +1,7 @@
 """The building blocks that keep hot keys out of single tasks."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -12,6 +13,7 @@ from trendloom.operators.batching import count_batches
 from trendloom.operators.joins import Dimension, salted_join, tiles
 from trendloom.operators.ordering import Ordering
 from trendloom.session import checkpoint, settings
+from trendloom.streaming.base import thin_copies
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -97,6 +99,13 @@ def test_a_dimension_is_broadcast_only_below_its_limit(spark, skewed, limit, is_
     assert_same_rows(rows_of(dimension.attach_to(skewed)), rows_of(skewed.join(names, "key", "left")))
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    offsets = spark.range(0, 60_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS offset")
+    kept = Counter(row["offset"] for row in rows_of(thin_copies(offsets, ["offset"])))
+    assert kept.pop(0) == 6
+    assert kept == Counter(n for n in range(60_000) if n % 3)
+
+
 def test_any_two_members_share_a_tile(spark):
     visited = [set(row[0]) for row in spark.range(60).select(tiles("id", F.lit(5))).collect()]
     assert all(len(own) == 5 for own in visited)

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The number of tags that one filter is sized for, and its error rate when it holds that many.
 FILTER_CAPACITY = 10_000
 FALSE_POSITIVE_RATE = 0.001
 

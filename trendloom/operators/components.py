@@ -2,11 +2,12 @@
 
 In each step every node takes the name of its lowest-ranked neighbour, or keeps its own, under a
 fresh random ranking. That shrinks the graph by a constant factor in expectation, so the number of
-steps is logarithmic in its size and does not depend on the length of its chains.
+steps is logarithmic in its size and does not depend on the length of its chains. Hubs rank lowest
+of all, and so swallow their neighbours at once.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.tags import lower_case
@@ -23,8 +24,8 @@ def connected_components(edges: DataFrame, residual_edges: int = RESIDUAL_EDGES)
     edges = checkpoint(edges)
     steps: list[DataFrame] = []
     while not steps or edges.count() > residual_edges:
-        steps.append(checkpoint(_new_names(edges, seed=len(steps))))
-        edges = checkpoint(_contract(edges, steps[-1]))
+        names, edges = _contract(edges, seed=len(steps))
+        steps.append(names)
 
     components = edges.groupBy().applyInArrow(_union_find, steps[-1].schema)
     for names in reversed(steps):
@@ -56,22 +57,24 @@ def shared_tag_components(records: DataFrame, residual_edges: int = RESIDUAL_EDG
     return salted_join(members, summaries, ["component"]).drop("component")
 
 
-def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in "ab"
-    )
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("low"))
-    return offers.groupBy("node").agg(F.min("low")["name"].alias("component"))
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One step: the new name of each node, and the edges that are left between the new names."""
+    hot = {end: HotKeys(edges, [end]) for end in "ab"}
+
+    def ranked(end: str) -> Column:
+        is_hub = hot["a"].is_hot(end) | hot["b"].is_hot(end)
+        rank = F.when(~is_hub, F.xxhash64(F.lit(seed), end))
+        return F.struct(rank.alias("rank"), F.col(end).alias("name"))
 
+    lowest = F.least(ranked("a"), ranked("b")).alias("lowest")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest)
+    names = checkpoint(offers.groupBy("node").agg(F.min("lowest")["name"].alias("component")))
 
-def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
-    renamed = edges
+    # The old ends stay until both joins are done, because they make the rows differ in their salt.
     for end in "ab":
-        joined = HotKeys(edges, [end]).join(renamed, names.toDF(end, "component"))
-        renamed = joined.drop(end).withColumnRenamed("component", end)
-    between = renamed.where(F.col("a") != F.col("b"))
-    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        edges = hot[end].join(edges, names.toDF(end, f"new_{end}"))
+    ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
+    return names, checkpoint(edges.where("new_a != new_b").select(*ends).distinct())
 
 
 def _union_find(edges: pa.Table) -> pa.Table:

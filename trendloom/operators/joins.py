@@ -32,23 +32,26 @@ class HotKeys:
             if count * tracked > total
         }
 
+    def is_hot(self, *columns: str) -> Column:
+        """Whether the values of these columns are one of the hot keys."""
+        return F.xxhash64(*columns).isin(list(self.salts))
+
     def join(self, facts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left equi-join in which the hot keys of ``facts`` are spread over tasks.
 
-        Their rows are salted by content and their partners are repeated for every salt; all other
-        rows are shuffled once as usual. Adaptive execution still splits what skew is left, and
-        broadcasts ``other`` if it measures it as small.
+        Their rows are salted by content, so they should be distinct, and their partners are repeated
+        for every salt. All other rows are shuffled once as usual. Adaptive execution still splits
+        what skew is left, and broadcasts ``other`` if it measures it as small.
         """
         if how not in ("inner", "left"):
             raise ValueError(f"a salted join is inner or left, not {how}")
         if not self.salts:
             return facts.join(other, self.on, how)
-        key = F.xxhash64(*self.on)
         by_key = F.map_from_arrays(
             constant(list(self.salts), "ARRAY<BIGINT>"),
             constant(list(self.salts.values()), "ARRAY<INT>"),
         )
-        salts = F.when(key.isin(list(self.salts)), by_key[key]).otherwise(1)
+        salts = F.when(self.is_hot(*self.on), by_key[F.xxhash64(*self.on)]).otherwise(1)
         salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
         repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [*self.on, "_salt"], how).drop("_salt")

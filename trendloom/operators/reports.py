@@ -10,6 +10,7 @@ from trendloom.operators.hashtags import first_hashtags
 from trendloom.operators.leaderboards import category_ranking, top_sightings
 from trendloom.operators.ranking import LEADERBOARD_SIZE
 
+# The names that the five logs are stored under.
 METRICS_LOG = "sliding_window_metrics"
 LIKES_LOG = "top_videos_by_likes"
 VIEWS_LOG = "top_videos_by_views"

@@ -15,6 +15,7 @@ from trendloom.functions.numbers import DEFAULT_SEED, constant
 from trendloom.functions.tags import PLACEHOLDER_TAG
 from trendloom.operators.features import NUM_SLOTS
 
+# The defaults of the clustering: signatures, the bound on a similar pair, and a cluster's name.
 HASH_TABLES = 3
 BUCKET_LENGTH = 2.0
 DISTANCE_THRESHOLD = 1.0

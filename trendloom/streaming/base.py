@@ -1,9 +1,11 @@
 """What all streaming jobs share: starting, checkpointing and dropping redeliveries."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,6 +99,22 @@ class StreamJob(ABC):
             raise RuntimeError(f"{self.output} has lost its checkpoint; start in a new folder")
 
 
+def thin_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the copies that lie within one Arrow batch, without a shuffle and before any parsing.
+
+    Streaming deduplication has no partial step of its own, so a flood of one row would otherwise
+    reach a single task whole.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table({**{name: batch[name] for name in key}, "row": np.arange(len(batch))})
+            firsts = keys.group_by(list(key), use_threads=False).aggregate([("row", "min")])
+            yield batch if len(firsts) == len(batch) else batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def drop_redeliveries(
     stream: DataFrame, key: Sequence[str], horizon: str = REDELIVERY_HORIZON
 ) -> DataFrame:

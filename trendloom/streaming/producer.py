@@ -12,7 +12,7 @@ from trendloom.operators.novelty import keep_hashtags
 from trendloom.operators.responses import accepted, check_details, rejected
 from trendloom.session import run_together
 from trendloom.sources.topics import Publisher, Topic
-from trendloom.streaming.base import StreamJob, drop_redeliveries
+from trendloom.streaming.base import StreamJob, drop_redeliveries, thin_copies
 from trendloom.streaming.hashtags import new_hashtags
 
 
@@ -35,7 +35,7 @@ class Producer(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The new responses and, in rows of their own, the new tags among them."""
-        details = check_details(stream)
+        details = check_details(thin_copies(stream, ["seq"]))
         tags = new_hashtags(with_hashtags(accepted(details)))
         return drop_redeliveries(details, ["seq"]).unionByName(tags, allowMissingColumns=True)
 

@@ -16,13 +16,13 @@ from trendloom.operators.trailing import sum_counters
 from trendloom.schemas import COUNTERS, UNKNOWN_CATEGORY, VIDEO_FIELDS
 from trendloom.session import run_together
 from trendloom.sources.tables import AppendTable, MergeTable, SnapshotTable
-from trendloom.streaming.base import StreamJob, drop_redeliveries
+from trendloom.streaming.base import StreamJob, drop_redeliveries, thin_copies
 
 
 def read_messages(stream: DataFrame, *columns: str) -> DataFrame:
     """Each message once, decoded: its key, time, ``reject_reason`` and the ``columns`` asked for."""
     reason = F.coalesce("reject_reason", F.when(F.col("ingest_ts").isNull(), "no_position"))
-    decoded = decode_messages(stream).select(
+    decoded = decode_messages(thin_copies(stream, MESSAGE_KEY)).select(
         *MESSAGE_KEY, "ingest_ts", reason.alias("reject_reason"), *columns
     )
     return drop_redeliveries(decoded, MESSAGE_KEY)
