@@ -18,11 +18,14 @@ from trendloom.sources.inputs import TABLE_SCHEMAS
 
 START = datetime(2025, 5, 5, tzinfo=timezone.utc)
 
-# The time zone is deliberately not UTC, and not a whole number of hours away from it.
 TEST_SETTINGS = {
-    "spark.master": "local[*]",
+    # A failed task gets a second attempt, as on a cluster.
+    "spark.master": "local[*,2]",
     "spark.driver.memory": "6g",
+    # Tiny queries end before the optimising compiler could pay for itself.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "8",
+    # Deliberately not UTC, and not a whole number of hours away from it.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests import samples
 from tests.support import assert_matches_sql, assert_same_rows, frame, load, rows_of, run_sql
@@ -124,6 +125,19 @@ def test_a_backfill_appends_only_new_batches(spark, awkward, records, early_reco
     assert_matches_sql(found, reports_sql.BACKFILL_BATCH_REPORTS, awkward)
 
 
+def test_a_backfill_is_unchanged_when_tasks_die_half_way(spark, awkward, records, output):
+    def die_at_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    logs = ResultLogs(spark, output)
+    reporting.backfill_reports(records.mapInArrow(die_at_first_attempt, records.schema), logs)
+    found = mix_logs(logs.read()).select("batch_id", "log_name", "row_no", *schemas.REPORT_FIELDS)
+    assert_matches_sql(found, reports_sql.BACKFILL_BATCH_REPORTS, awkward)
+
+
 def test_a_continued_log_keeps_its_history(spark, awkward, archive, records, early_records, output):
     logs = ResultLogs(spark, output)
     assert reporting.continue_category_log(archive, early_records, logs) == 401

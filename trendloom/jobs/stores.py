@@ -35,7 +35,11 @@ def current_video_table(spark: SparkSession, output: str) -> MergeTable:
 def merge_seen_hashtags(
     records: DataFrame, seen_before: DataFrame, output: str, load: str = DEFAULT_LOAD
 ) -> DataFrame:
-    """Merge the records' tags into the stored set, which starts from ``seen_before``."""
+    """Merge the records' tags into the stored set, which starts from ``seen_before``.
+
+    Records up to the greatest ``seq`` that ``load`` has delivered count as merged, so a run that
+    numbers its records afresh needs a name of its own.
+    """
 
     def tag_rows(tags: DataFrame, time: str, uses: int, is_new: bool) -> DataFrame:
         times = dict.fromkeys(("first_ts", "last_ts"), F.col(time))
@@ -51,7 +55,10 @@ def merge_seen_hashtags(
 
 
 def upsert_daily_loads(records: DataFrame, output: str) -> DataFrame:
-    """Merge the records into the stored video table, one UTC day at a time."""
+    """Merge the records into the stored video table, one UTC day at a time.
+
+    Days may come in any order. Of a day that comes again, only later arrivals are merged.
+    """
 
     def summarise(fresh: DataFrame) -> DataFrame:
         times = dict.fromkeys(("first_ts", "last_ts"), F.col("ingest_ts"))

@@ -64,7 +64,8 @@ class FirstSeenHashtags(StreamJob):
 class ExpiringSeenHashtags(StreamJob):
     """Announces a hashtag in ``announcements`` unless it was announced less than ``ttl`` ago.
 
-    Time is the arrival clock, and the state holds only the tags whose time has not run out.
+    Time is the arrival clock, and the state holds only the tags whose time has not run out. A
+    micro-batch takes one step for each ``ttl`` that it spans.
     """
 
     def __init__(self, spark: SparkSession, output: str, ttl_seconds: int = DAY_SECONDS) -> None:
