@@ -102,6 +102,15 @@ def test_cutting_a_key_into_chunks_changes_no_estimate(spark, chunk):
         assert_same_rows(rows_of(found.select(*expected[0])), expected)
 
 
+def test_a_cascade_may_finish_in_the_next_chunk(spark):
+    """256 equal values end just before a border, and their last merges come after it."""
+    views = [1 if 42 <= n < 298 else 2 * n + 3 for n in range(700)]
+    records = [record(n, second=10 * n, views=value) for n, value in enumerate(views)]
+    expected = expected_estimates(records, "channel")
+    found = bucket_estimates(frame(spark, records), ["channel"], chunk=300)
+    assert_same_rows(rows_of(found.select(*expected[0])), expected)
+
+
 def test_a_hot_key_with_slow_counters_is_still_cut_into_short_segments(spark):
     ticks = spark.range(1, 200_001).selectExpr(
         "id AS tick", "id AS views", "id DIV 3001 AS likes", "1 + 2 * (id DIV 7001) AS comments"

@@ -106,8 +106,8 @@ def with_segments(ticks: DataFrame, by: Sequence[str], chunk: int = CHUNK_RECORD
     """Add ``_segment``, the tick at which a row's replay starts, and ``_warm_up`` copies of rows.
 
     A chunk is replayed from just before the last boundary of its slowest counter, and chunks that
-    start at the same tick are one segment. So a segment is no longer than the longest stretch
-    without a boundary, plus two chunks, and a row is copied once for each counter at most.
+    start at the same tick are one segment. So a segment is about as long as a chunk or as the
+    stretch without a boundary that it lies in, and a row is copied once for each counter at most.
     """
     if chunk <= WARM_UP_RECORDS:
         raise ValueError(f"a chunk must be longer than its warm-up of {WARM_UP_RECORDS} records")
