@@ -27,7 +27,7 @@ class Ordering:
 
     Null keys form a group of their own. Nulls in ``order`` come first, which is how streaming
     jobs put their carried state in front of new rows. The cuts are sampled from ``rows``; pass
-    ``size`` if their number is known already.
+    ``size`` if their number is known already, and ``tasks`` if they are too wide to go by number.
     """
 
     def __init__(
@@ -36,11 +36,12 @@ class Ordering:
         order: Sequence[str],
         by: Sequence[str] = (),
         size: int | None = None,
+        tasks: int = 1,
     ) -> None:
         self.order = list(order)
         self.by = list(by)
         size = rows.count() if size is None else size
-        self.tasks = task_count(rows.sparkSession, size, TASK_ROWS)
+        self.tasks = min(MAX_RANGES, max(tasks, task_count(rows.sparkSession, size, TASK_ROWS)))
         self.cuts = self._sample_cuts(rows, size)
 
     def running(
@@ -52,10 +53,11 @@ class Ordering:
     ) -> DataFrame:
         """Add running ``sums`` and ``maxima`` that include each row, and its predecessor's values.
 
-        ``rows`` is read twice and shuffled once, so cache it if it is costly to compute.
+        ``rows`` is read twice and shuffled once, so cache it if it is costly to compute. Without
+        ``by``, the result is in order within each partition and from one partition to the next.
         """
         keys = ["_range", *self.by]
-        in_range = Window.partitionBy(*keys).orderBy(*self.order)
+        in_range = Window.partitionBy("_task", *keys).orderBy(*self.order)
         so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranges = Window.partitionBy(*self.by).orderBy("_range")
         earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
@@ -89,7 +91,9 @@ class Ordering:
             .withColumnsRenamed({key: f"_of_{key}" for key in keys})
         )
         same_group = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
-        windowed = placed.repartitionById(self.tasks, "_range").withColumns(parts)
+        task = F.expr(f"int(_range * {self.tasks} div {len(self.cuts) + 1})")
+        dealt = placed.withColumn("_task", task).repartitionById(self.tasks, "_task")
+        windowed = dealt.withColumns(parts)
         return windowed.join(F.broadcast(carried), same_group, "left").select(
             *(name for name in rows.columns if name not in results),
             *(value.alias(name) for name, value in results.items()),
