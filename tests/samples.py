@@ -25,6 +25,8 @@ BROKEN_JSON = [
     '{"items": []},{"items": []}',
     '{"items": []}]}',
     '[{"items": []}]',
+    '{"items": []}}}',
+    '{"items": []},"more":null',
 ]
 NO_ITEMS = ['{"error": {"code": 500}}', '{"items": null}', '{"items": []}', '{"items": [null]}', " {}\n"]
 

@@ -11,6 +11,7 @@ from trendloom.functions.numbers import coin, laplace, uniform
 from trendloom.functions.parsing import json_object, parse_counter
 from trendloom.functions.tags import extract_hashtags, is_ascii_tag, lower_case, or_placeholder
 from trendloom.functions.times import parse_instant, utc_day, utc_hour
+from trendloom.operators.messages import decode_messages
 
 
 def check(spark, function, cases, kind="STRING"):
@@ -66,6 +67,17 @@ def test_json_must_be_exactly_one_object(spark):
     assert found[2:] == [{"is_object": False, "items": None}] * (len(texts) - 2)
 
 
+def test_no_member_name_is_special_and_a_bad_counter_spoils_only_itself(spark):
+    reasons = {
+        '"video_id": "v", "views": 1, "_seal": "y", "text": 1, "pair": 2, "error": 3': None,
+        '"video_id": "v", "views": {"a": 1, "a": 2}': "bad_counter",
+        '"views": {"a": 1, "a": 2}': "no_video_id",
+    }
+    rows = ({"payload": f'{{{members}, "likes": 1, "comments": 1}}'.encode()} for members in reasons)
+    decoded = rows_of(decode_messages(frame(spark, rows, "payload BINARY")))
+    assert [row["reject_reason"] for row in decoded] == list(reasons.values())
+
+
 def test_instants_need_a_real_date_and_a_zone(spark):
     good = [
         ("2025-05-05T15:30:00+05:30", utc(2025, 5, 5, 10)),

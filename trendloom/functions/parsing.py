@@ -15,22 +15,19 @@ def json_object(text: Column, fields: str) -> Column:
     """Parse text that must be exactly one JSON object into a struct; anything else gives null.
 
     ``from_json`` alone ignores whatever follows the first value. The text is therefore parsed as
-    the first element of a list that ends in a seal derived from the text: only one complete
-    object leaves that seal in second place.
+    the first member of an object whose last name is a seal derived from the text: only one
+    complete object leaves that seal in second place.
 
     The result is a one-row generator, to be used at the top of a ``select``. Filters cannot be
     pushed through it, so each document is parsed once however many of its fields are tested.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(
-        F.lit('{"list":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
-    schema = f"list ARRAY<STRUCT<{fields}, _seal BIGINT>>, error STRING"
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"pair":{"text":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+    schema = f"pair MAP<STRING, STRUCT<{fields}>>, error STRING"
 
     def unwrap(parsed: Column) -> Column:
-        values = parsed["list"]
-        sealed = (F.size(values) == 2) & (F.get(values, 1)["_seal"] == seal)
-        return F.when(parsed["error"].isNull() & sealed, F.get(values, 0))
+        sealed = F.map_keys(parsed["pair"]) == F.array(F.lit("text"), seal)
+        return F.when(parsed["error"].isNull() & sealed, parsed["pair"]["text"])
 
     return F.explode(F.transform(F.array(F.from_json(wrapped, schema, STRICT_JSON)), unwrap))
 

@@ -17,6 +17,8 @@ ENCODING = {
 
 # Counters are read as VARIANT, so that one of the wrong type is told from a broken payload.
 PAYLOAD_FIELDS = ddl({**VIDEO_FIELDS, **dict.fromkeys(COUNTERS, "VARIANT")})
+# A VARIANT refuses some valid JSON, so a payload that fails is read again without its counters.
+OTHER_FIELDS = ddl({name: kind for name, kind in VIDEO_FIELDS.items() if name not in COUNTERS})
 
 
 def encode_messages(records: DataFrame) -> DataFrame:
@@ -36,13 +38,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     values = {**members, **{name: F.col(name) for name in COUNTERS}}
     views, likes, comments = map(F.isnull, COUNTERS)
     reason = (
-        F.when(F.col("parsed").isNull() | ~F.is_valid_utf8(text), "bad_payload")
-        .when(members["video_id"].isNull(), "no_video_id")
+        F.when(F.isnull("parsed") & F.isnull("reread") | ~F.is_valid_utf8(text), "bad_payload")
+        .when(F.coalesce("parsed.video_id", "reread.video_id").isNull(), "no_video_id")
         .when(views | likes | comments, "bad_counter")
     )
     is_valid = F.col("reject_reason").isNull()
     return (
         messages.withColumn("parsed", json_object(text, PAYLOAD_FIELDS))
+        .withColumn("reread", json_object(F.when(F.isnull("parsed"), text), OTHER_FIELDS))
         .withColumns(counters)
         .withColumn("reject_reason", reason)
         .select(
