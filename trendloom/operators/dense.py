@@ -4,6 +4,7 @@ Vectors are hashed into cells in several tables, and only those that share a cel
 matrix products inside a task. Only pairs that are truly close leave the task. Hashes grow longer
 with the input to keep cells small, and tables are added to keep the recall. Equal vectors are
 searched once, and a crowded cell is cut into tiles, so no task depends on the size of a cluster.
+Cells are dealt into bundles, and a vector travels once to a bundle, with its list of cells there.
 """
 
 import math
@@ -27,6 +28,7 @@ TUNING_VECTORS = 128
 CELL_VECTORS = 4_096
 BLOCK_VECTORS = 8_192
 STRIP_VECTORS = 128
+BUNDLE_VECTORS = 262_144
 
 # The width of a hash bucket, in units of the distance threshold.
 BUCKET_WIDTH = 3.0
@@ -92,24 +94,45 @@ def _close_pairs(
     def cells_of(embedding: pa.Array) -> pa.Array:
         return _hash_to_cells(_matrix(embedding, dimensions) / threshold, layout, seed)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, dimensions, threshold)
+    def compare(bundle: pa.Table) -> pa.Table:
+        return _compare_bundle(bundle, dimensions, threshold)
 
-    placed = checkpoint(vectors.withColumn("cell", cells_of("embedding")))
-    placed = placed.withColumn("cell", F.explode("cell"))
-    blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    placed = checkpoint(vectors.withColumn("cells", cells_of("embedding")))
+    visits = placed.select("key", "embedding", F.explode("cells").alias("cell"))
+    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / block).alias("blocks"))
     crowded = Dimension(blocks.where(F.col("blocks") > 1), ["cell"])
+
+    # A bundle never holds a vector twice, so a table that fits into one needs no more than cores.
+    tasks = shuffle_partitions(vectors.sparkSession)
+    count = max(tasks, math.ceil(size * layout.tables / BUNDLE_VECTORS) if size > BUNDLE_VECTORS else 1)
+    if crowded.rows.isEmpty():
+        bundled = _bundled(placed, count)
+    else:
+        crowds = crowded.attach_to(visits, "inner")
+        tile = F.xxhash64("cell", "tile")
+        tiled = crowds.withColumn("tile", F.explode(tiles("key", F.col("blocks"))))
+        skipped = crowds.groupBy("key").agg(F.collect_list("cell").alias("skipped"))
+        others = F.coalesce(F.array_except("cells", "skipped"), "cells")
+        bundled = _bundled(placed.join(skipped, "key", "left").withColumn("cells", others), count)
+        bundled = bundled.union(tiled.select("key", "embedding", tile, F.array(tile)))
     return (
-        crowded.attach_to(placed)
-        .withColumn("tile", F.explode(tiles("key", F.coalesce("blocks", F.lit(1)))))
-        .repartition(shuffle_partitions(vectors.sparkSession), "cell", "tile")
-        .groupBy("cell", "tile")
+        bundled.withColumn("task", F.pmod("bundle", F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "bundle")
         .applyInArrow(compare, "a BINARY, b BINARY, distance DOUBLE")
         .groupBy("a", "b")
         .agg(F.min("distance").alias("distance"))
     )
 
 
+def _bundled(placed: DataFrame, count: int) -> DataFrame:
+    """One copy of a vector for each of ``count`` bundles that has some of its ``cells``, with those."""
+    bundles = F.array_distinct(F.transform("cells", lambda cell: cell % count))
+    own_cells = F.filter("cells", lambda cell: cell % count == F.col("bundle"))
+    copies = placed.withColumn("bundle", F.explode(bundles))
+    return copies.select("key", "embedding", "bundle", own_cells.alias("cells"))
+
+
 def _typical_distances(vectors: DataFrame, size: int) -> np.ndarray:
     """Distances among a few vectors picked by hash. They tune the search and filter nothing."""
     is_picked = F.pmod(F.xxhash64("key"), F.lit(max(size, 1))) < TUNING_VECTORS
@@ -142,12 +165,19 @@ def _hash_to_cells(points: np.ndarray, layout: HashLayout, seed: int) -> pa.List
     return pa.ListArray.from_arrays(offsets, cells.ravel())
 
 
-def _compare_tile(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
-    tile = tile.sort_by("key")
-    points = _matrix(tile["embedding"].combine_chunks(), dimensions)
-    first, second = _screen_pairs(points, threshold)
+def _compare_bundle(bundle: pa.Table, dimensions: int, threshold: float) -> pa.Table:
+    """The close pairs within each cell of a bundle, each pair once."""
+    bundle = bundle.sort_by("key")
+    points = _matrix(bundle["embedding"].combine_chunks(), dimensions)
+    lists = bundle["cells"].combine_chunks()
+    cells, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    order = np.argsort(cells, kind="stable")
+    members = np.split(rows[order], np.flatnonzero(np.diff(cells[order])) + 1)
+    screened = np.hstack([own[_screen_pairs(points[own], threshold)] for own in members])
+    first, second = np.divmod(np.unique(screened[0] * len(points) + screened[1]), len(points))
+
     distance = np.sqrt(sum((axis[first] - axis[second]) ** 2 for axis in points.T))
-    pairs = {"a": tile["key"].take(first), "b": tile["key"].take(second), "distance": distance}
+    pairs = {"a": bundle["key"].take(first), "b": bundle["key"].take(second), "distance": distance}
     return pa.table(pairs).filter(distance < threshold)
 
 
