@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import constant, sigmoid
-from trendloom.operators.features import hashed_occurrences, slot_counts
+from trendloom.functions.tags import lower_case, or_placeholder
+from trendloom.operators.features import hashed_occurrences, slot_counts, with_slot, with_slots
 from trendloom.operators.logistic import LinearModel
 from trendloom.operators.ranking import with_place
 
@@ -119,13 +120,27 @@ def explain_steps(tags: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def best_hashtags(records: DataFrame, model: LinearModel) -> DataFrame:
-    """Score each record by the occurrence that speaks most for it; the earlier one wins a tie."""
-    scored = with_margin(hashed_occurrences(records, model.slots).withColumns(model.columns()))
-    best = F.max_by(
-        F.struct("video_id", "hashtag", "slot", "margin"), F.struct("margin", -F.col("pos"))
+    """Score each record by the occurrence that speaks most for it; the earlier one wins a tie.
+
+    That is the tag with the row's best margin before which no tag has it, so nothing is shuffled.
+    """
+    margins = constant((model.intercept + model.weights * model.idf).tolist(), "ARRAY<DOUBLE>")
+
+    def with_best(rows: DataFrame, tags: Column, name: str) -> DataFrame:
+        best = F.array_max(F.transform("slots", lambda slot: margins[slot]))
+        return with_slots(rows, F.transform(tags, lower_case), model.slots).withColumn(name, best)
+
+    tags = F.array_distinct(F.array_compact(or_placeholder(F.col("hashtags"))))
+    rows = with_best(records.select("seq", "video_id", tags.alias("tags")), F.col("tags"), "margin")
+    rows = rows.select("*", F.posexplode_outer("tags").alias("pos", "hashtag"))
+    rows = with_slot(rows.withColumn("token", lower_case(F.col("hashtag"))), model.slots)
+    best = rows.where(margins[F.col("slot")] == F.col("margin"))
+    return (
+        with_best(best, F.slice("tags", 1, F.col("pos")), "before")
+        .where("NOT before <=> margin")
+        .select("seq", "video_id", "hashtag", "slot", "margin")
+        .withColumn("probability", sigmoid(F.col("margin")))
     )
-    chosen = scored.groupBy("seq").agg(best.alias("best")).select("seq", "best.*")
-    return chosen.withColumn("probability", sigmoid(F.col("margin")))
 
 
 def strongest_contributions(

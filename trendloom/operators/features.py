@@ -34,6 +34,11 @@ def with_slot(tokens: DataFrame, slots: int = NUM_SLOTS) -> DataFrame:
     return hashed.withColumn("slot", _used_slots()[0]).drop("tf")
 
 
+def with_slots(rows: DataFrame, tokens: Column, slots: int = NUM_SLOTS) -> DataFrame:
+    """Add the distinct ``slots`` that a list of tokens hashes to."""
+    return _with_term_frequencies(rows, tokens, slots).withColumn("slots", _used_slots()).drop("tf")
+
+
 def hashed_occurrences(records: DataFrame, slots: int = NUM_SLOTS) -> DataFrame:
     """The records' occurrences, placeholders included, each with its ``slot``."""
     return with_slot(occurrences(records), slots)
