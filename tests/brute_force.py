@@ -2,6 +2,7 @@
 
 import json
 import math
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from itertools import accumulate, groupby
@@ -54,11 +55,9 @@ def bucket_estimates(values: Iterable[int], seconds: Iterable[int], span: int =
 
 
 def trailing_sums(values: list[int], seconds: list[int], span: int = 3600) -> list[int]:
-    """The exact total after each value."""
-    return [
-        sum(value for value, second in zip(values[: n + 1], seconds) if now - second < span)
-        for n, now in enumerate(seconds)
-    ]
+    """The exact total after each value; the seconds never fall."""
+    so_far = list(accumulate(values, initial=0))
+    return [so_far[n + 1] - so_far[bisect(seconds, now - span)] for n, now in enumerate(seconds)]
 
 
 def valid_videos(messages: Iterable[dict]) -> list[dict]:

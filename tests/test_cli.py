@@ -43,9 +43,13 @@ def test_a_connector_is_read_by_its_partitions_and_offsets(spark, awkward, tmp_p
     broker.toDF("partition", "offset", "timestamp", "value").write.parquet(f"{tmp_path}/broker")
     spark.conf.set("spark.sql.streaming.schemaInference", "true")
     topic = f"--connector parquet --topic-option path={tmp_path}/broker"
-    run(f"consume --reports-only {topic} --output {output}")
+    sinks = f"--pages {tmp_path}/pages --export json --option path={tmp_path}/store/{{log}}"
+    run(f"consume --reports-only {topic} --output {output} {sinks}")
     expected = brute_force.consumer_logs(load(awkward, "topic_messages"))
     assert_same_rows(rows_of(ReportingConsumer(spark, output).result()), expected)
+    categories = [row for row in expected if row["log_name"] == CATEGORY_LOG]
+    assert spark.read.json(f"{tmp_path}/store/{CATEGORY_LOG}").count() == len(categories)
+    assert Dashboard(spark, f"{tmp_path}/pages").read()[CATEGORY_LOG].count() == 10
 
 
 def test_a_connector_is_sent_each_load_once(spark, awkward, tmp_path, output):

@@ -6,10 +6,11 @@ import pytest
 from pyspark import TaskContext
 
 from tests import samples
-from tests.support import assert_matches_sql, assert_same_rows, frame, load, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, load, record, rows_of, run_sql
 from trendloom import schemas
 from trendloom.jobs import analysis, ingestion, producer, reporting, stores, training
 from trendloom.jobs.dashboard import Dashboard
+from trendloom.jobs.progress import ChangedInput
 from trendloom.operators.reports import CATEGORY_LOG, HASHTAG_LOG, LOG_COLUMNS, mix_logs
 from trendloom.plans import hashtags_sql, ingest_sql, leaderboards_sql, reports_sql, similarity_sql
 from trendloom.plans.dashboard_sql import DASHBOARD_PAGES, DASHBOARD_WORD_CLOUD
@@ -93,8 +94,8 @@ def test_the_producer_takes_up_where_it_stopped(spark, tmp_path, output):
 
     sent = topic.read_as(spark, producer.POLLED_RECORD).orderBy("seq").select("video_id", "hashtags")
     assert list(map(tuple, sent.collect())) == [("a", ["x", "y"]), ("slow", ["z"]), ("a", ["new"])]
-    dropped = spark.read.parquet(f"{output}/rejected_hits").select("requested_id", "reject_reason")
-    assert sorted(map(tuple, dropped.collect())) == [("lost", "no_response"), ("slow", "no_response")]
+    dropped = producer.rejected_hits(spark, output).read().select("requested_id", "reject_reason")
+    assert list(map(tuple, dropped.collect())) == [("lost", "no_response")]
 
 
 def test_seen_tags_merge_each_record_once(spark, awkward, records, early_records, output):
@@ -117,6 +118,79 @@ def test_daily_loads_may_come_in_any_order_in_part_and_twice(awkward, records, e
     assert_matches_sql(table, leaderboards_sql.UPSERT_LATEST_VIDEOS, awkward)
 
 
+def test_a_restarted_seq_and_a_gap_filled_later_are_merged(spark, tmp_path):
+    nothing_seen = frame(spark, [], schemas.SEEN_HASHTAG)
+    first, gap, last = (record(seq, [f"t{seq}"], video_id="v") for seq in (10, 20, 30))
+    restarted = record(10, ["t10", "again"], second=99, video_id="v")
+    for rows in ([first, last], [first, gap, last], [restarted]):
+        tags = stores.merge_seen_hashtags(frame(spark, rows), nothing_seen, f"{tmp_path}/tags")
+        videos = stores.upsert_daily_loads(frame(spark, rows), f"{tmp_path}/videos")
+    assert dict(tags.select("hashtag", "uses").collect()) == {"t10": 2, "t20": 1, "t30": 1, "again": 1}
+    assert [tuple(row) for row in videos.select("sightings", "last_seq").collect()] == [(4, 10)]
+
+
+@pytest.mark.parametrize(
+    ("job", "key"), [(analysis.cluster_records, "cluster_id"), (analysis.explain_records, "seq")]
+)
+def test_an_analysis_adds_new_batches_and_refuses_other_input(spark, output, job, key):
+    records = frame(spark, (record(seq, [f"t{seq % 3}"]) for seq in range(100)))
+    job(records.where("seq < 50"), output)
+    keys = job(records, output).select("batch_id", key).collect()
+    assert len(set(keys)) == len(keys) == 100 and {batch_id for batch_id, _ in keys} == {0, 1, 2, 3}
+
+    before = files_in(output)
+    job(records, output)
+    with pytest.raises(ChangedInput):
+        job(records, output, seed=7)
+    with pytest.raises(ChangedInput):
+        job(records.withColumn("seq", records.seq + 100), output)
+    assert files_in(output) == before
+
+
+def test_a_load_that_failed_half_way_is_completed_before_the_next(spark, awkward, records, output):
+    def refuse(rows, load):
+        raise OSError("disk full")
+
+    failing, logs = ResultLogs(spark, output), ResultLogs(spark, output)
+    failing.tables[CATEGORY_LOG].append = refuse
+    with pytest.raises(OSError, match="disk full"):
+        reporting.backfill_reports(records.where("seq < 200000000"), failing)
+    reporting.backfill_reports(records, logs)
+    found = mix_logs(logs.read()).select("batch_id", "log_name", "row_no", *schemas.REPORT_FIELDS)
+    assert_matches_sql(found, reports_sql.BACKFILL_BATCH_REPORTS, awkward)
+
+
+def test_the_video_table_takes_in_responses_that_landed_since(spark, awkward, output):
+    details = read_table(spark, awkward, "detail_responses")
+    categories = read_table(spark, awkward, "category_responses")
+    for landed in (details.where("seq % 2 = 0"), details, details):
+        videos = ingestion.build_video_table(categories, landed, output)
+    assert_matches_sql(videos, ingest_sql.NORMALIZE_VIDEOS, awkward)
+
+
+def test_a_dump_may_gain_files_but_a_loaded_file_may_not_change(spark, tmp_path, output):
+    line = '{"video_id": "v", "views": 1, "likes": 2, "comments": 3}\n'
+    dump = tmp_path / "dump"
+    dump.mkdir()
+    for count, name in enumerate(["first", "second"], 1):
+        (dump / name).write_text(line)
+        assert ingestion.load_message_dump(spark, str(dump), output).count() == count
+    (dump / "first").write_text(line * 2)
+    with pytest.raises(ChangedInput, match="first"):
+        ingestion.load_message_dump(spark, str(dump), output)
+
+
+def test_a_refresh_reads_no_more_files_after_a_hundred_loads_than_after_ten(spark, output):
+    logs, files = ResultLogs(spark, output), {}
+    tags = spark.range(3, numPartitions=1).selectExpr("0 batch_id", "int(id) row_no", "'a' hashtag")
+    for count in range(1, 101):
+        logs.append({HASHTAG_LOG: tags} if count <= 10 or count > 90 else {}, f"run-{count}")
+        if count in (10, 100):
+            files[count] = logs.read_end(HASHTAG_LOG, 10).inputFiles()
+    assert len(files[10]) == len(files[100]) == 4
+    assert any("run-100" in name for name in files[100])
+
+
 def test_a_backfill_appends_only_new_batches(spark, awkward, records, early_records, output):
     logs = ResultLogs(spark, output)
     for rows in (early_records, records, records):

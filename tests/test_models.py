@@ -8,8 +8,9 @@ from tests.support import frame, load, record, rows_of, run_sql
 from trendloom import schemas
 from trendloom.jobs import analysis, training
 from trendloom.operators.logistic import fit_slot_models
+from trendloom.operators.validation import cross_validate
 from trendloom.plans import models
-from trendloom.plans.shared_sql import HASHED, RECORDS
+from trendloom.plans.shared_sql import HASHED, LATEST_RECORDS, RECORDS
 from trendloom.plans.similarity_sql import VIDEO_FEATURE_VECTORS
 from trendloom.sources.inputs import read_table
 from trendloom.sources.models import ModelStore
@@ -121,6 +122,44 @@ def test_video_probabilities_are_those_of_the_optimum(spark, data, output):
     assert saved.weights == pytest.approx(weights, abs=0.01)
 
 
+def test_each_fold_is_measured_under_the_optimum_of_the_others(spark, data):
+    sql = f"""
+        WITH {LATEST_RECORDS}, {HASHED} SELECT video_id, views, list(slot) slots FROM hashed GROUP BY ALL
+    """
+    labels = labels_in(data)
+    videos = sorted(run_sql(sql, data).to_pylist(), key=lambda row: row["video_id"])
+    videos = [row for row in videos if labels.get(row["video_id"]) in (0, 1)]
+    counts = np.array([np.bincount(row["slots"], minlength=100) for row in videos])
+    y = np.array([labels[row["video_id"]] for row in videos])
+
+    found = rows_of(models.cross_validate_trending_model(spark, data).orderBy("fold"))
+    assert len(found) == 5
+    for fold, row in enumerate(found):
+        own = np.arange(len(y)) % 5 == fold
+        idf = np.log(((~own).sum() + 1) / ((counts[~own] > 0).sum(axis=0) + 1))
+        x = np.column_stack([counts * idf, np.log1p([video["views"] for video in videos])])
+        weights, intercept = brute_force.logistic_optimum(x[~own], y[~own])
+        p, is_one = 1 / (1 + np.exp(-intercept - (x[own] * weights).sum(axis=1))), y[own] == 1
+        expected = {
+            "fold": fold,
+            "videos": own.sum(),
+            "positives": is_one.sum(),
+            "log_loss": -np.log(np.where(is_one, p, 1 - p)).mean(),
+            "accuracy": ((p > 0.5) == is_one).mean(),
+            "auc": (np.sign(p[is_one, None] - p[~is_one]).mean() + 1) / 2,
+        }
+        assert row == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_fold_has_no_metrics_without_both_labels_to_learn_from(spark):
+    labels = [{"video_id": f"v{n}", "trended": int(n == 1)} for n in (1, 2, 3)]
+    records = frame(spark, (record(n) for n in (1, 2, 3, 4)))
+    found = cross_validate(records, frame(spark, labels, schemas.LABEL)).orderBy("fold")
+    undecided = (1, 0, pytest.approx(np.log(2)), 1.0, None)
+    expected = [(0, 1, 1, None, None, None), (1, *undecided), (2, *undecided)]
+    assert list(map(tuple, found.collect())) == expected
+
+
 def test_each_batch_gets_its_own_optimum_summary_and_explanation(spark, data, output):
     result = analysis.explain_records(read_table(spark, data, "video_records"), output)
     job = analysis.Explaining(spark, output)

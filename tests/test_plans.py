@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from trendloom.operators.attribution import best_hashtags
+from trendloom.operators.batching import full_batches
 from trendloom.plans.registry import QUERIES
+from trendloom.sources.inputs import read_table
+from trendloom.sources.models import newest_model
 
 
 @pytest.fixture
@@ -33,12 +37,12 @@ def columns_read(plan):
         ("linear_attributions", {"seq", "hashtags"}, 0),
         ("hashtag_lsh_signatures", {"seq", "hashtags"}, 0),
         ("extract_hashtags", {"seq", "body"}, 1),
-        # Two of these shuffles move one summary row per range.
-        ("count_batches", {"seq"}, 3),
-        ("batch_hashtag_tfidf", {"seq", "hashtags"}, 4),
-        ("batch_similar_pairs", {"seq", "video_id", "hashtags"}, 4),
-        ("batch_similarity_components", {"seq", "video_id", "hashtags"}, 4),
-        ("explain_first_occurrences", {"seq", "hashtags"}, 4),
+        ("count_batches", {"seq"}, 1),
+        ("batch_laplace_noise", {"seq", "views", "likes", "comments"}, 1),
+        ("batch_hashtag_tfidf", {"seq", "hashtags"}, 1),
+        ("batch_similar_pairs", {"seq", "video_id", "hashtags"}, 1),
+        ("batch_similarity_components", {"seq", "video_id", "hashtags"}, 1),
+        ("explain_first_occurrences", {"seq", "hashtags"}, 1),
     ],
 )
 def test_a_query_reads_and_shuffles_only_what_it_must_within_the_jvm(plan_of, name, columns, shuffles):
@@ -48,6 +52,24 @@ def test_a_query_reads_and_shuffles_only_what_it_must_within_the_jvm(plan_of, na
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", " ".join(operators(plan)))
 
 
+def test_scoring_needs_no_shuffle(spark, given, capsys):
+    model = newest_model(read_table(spark, given, "saved_models"))
+    best_hashtags(read_table(spark, given, "video_records"), model).explain("formatted")
+    assert "Exchange" not in operators(capsys.readouterr().out)
+
+
+def test_batching_reads_its_input_twice(spark, given):
+    records, reads = read_table(spark, given, "video_records"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    full_batches(records.mapInArrow(counted, records.schema)).write.save(format="noop", mode="append")
+    assert reads.value == 2 * records.count()
+
+
 def test_market_filters_reach_the_scan(plan_of):
     pushed = re.search("PushedFilters: .*", plan_of("newest_candidates"))[0]
     assert all(f"EqualTo({test})" in pushed for test in ("kind,video", "region_code,US", "lang,en"))
@@ -60,6 +82,7 @@ def test_top_k_is_cut_before_the_shuffle(plan_of):
 
 
 def test_a_body_is_parsed_and_searched_once(plan_of):
-    assert plan_of("topic_health_report").count("from_json") == 1
+    # The second reading is of rejected payloads only.
+    assert plan_of("topic_health_report").count("from_json") == 2
     plan = plan_of("extract_hashtags")
     assert plan.count("from_json") == plan.count("regexp_extract_all") == 1

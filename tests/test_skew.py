@@ -13,7 +13,7 @@ from trendloom.operators.batching import count_batches
 from trendloom.operators.joins import Dimension, salted_join, tiles
 from trendloom.operators.ordering import Ordering
 from trendloom.session import checkpoint, settings
-from trendloom.streaming.base import thin_copies
+from trendloom.streaming.intake import Delivery, Intake
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -99,11 +99,21 @@ def test_a_dimension_is_broadcast_only_below_its_limit(spark, skewed, limit, is_
     assert_same_rows(rows_of(dimension.attach_to(skewed)), rows_of(skewed.join(names, "key", "left")))
 
 
-def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
-    offsets = spark.range(0, 60_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS offset")
-    kept = Counter(row["offset"] for row in rows_of(thin_copies(offsets, ["offset"])))
-    assert kept.pop(0) == 6
-    assert kept == Counter(n for n in range(60_000) if n % 3)
+def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_within_the_jvm(spark, output, capsys):
+    offsets = spark.range(0, 60_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS seq")
+    once = Intake(spark, output, Delivery(repeats=True)).once(offsets)
+    kept = Counter(row["seq"] for row in rows_of(once))
+    assert kept == Counter(n for n in range(60_000) if n % 3 or not n)
+    once.explain()
+    plan = capsys.readouterr().out
+    assert "partial_first" in plan and "Arrow" not in plan
+
+
+def test_strings_and_fractions_can_be_the_order(skewed):
+    rows = skewed.withColumn("share", F.col("value") / 7)
+    found = Ordering(rows, ["key", "share", "seq"]).running(rows, sums={"number": F.lit(1)})
+    expected = rows.withColumn("number", F.row_number().over(Window.orderBy("key", "share", "seq")))
+    assert rows_of(found) == rows_of(expected)
 
 
 def test_any_two_members_share_a_tile(spark):

@@ -16,17 +16,24 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    frame,
     load,
     record,
     rows_of,
+    run_sql,
     write_tables,
 )
-from trendloom.operators.bloom import BloomFilters
-from trendloom.operators.reports import VIEWS_LOG
+from trendloom.jobs.dashboard import Dashboard
+from trendloom.jobs.reporting import import_archive
+from trendloom.operators.messages import encode_messages
+from trendloom.operators.pages import with_places
+from trendloom.operators.reports import CATEGORY_LOG, LOG_COLUMNS, METRICS_LOG, VIEWS_LOG
 from trendloom.plans import (
+    dashboard,
     dashboard_sql,
     hashtags,
     hashtags_sql,
+    ingest,
     ingest_sql,
     models_sql,
     reports,
@@ -36,12 +43,14 @@ from trendloom.plans import (
     windows,
     windows_sql,
 )
-from trendloom.schemas import COUNTERS, RECORD
+from trendloom.plans.shared_sql import SAVED_ROWS
+from trendloom.schemas import COUNTERS, RECORD, REPORT_FIELDS
 from trendloom.sources.files import Folder
 from trendloom.sources.inputs import TABLE_SCHEMAS, read_table, stream_table
 from trendloom.sources.models import newest_model
+from trendloom.sources.result_logs import SAVING_ORDER, ResultLogs
 from trendloom.sources.topics import FolderTopic
-from trendloom.streaming.consumer import ReportingConsumer, WholeConsumer
+from trendloom.streaming.consumer import RecordConsumer, ReportingConsumer, WholeConsumer
 from trendloom.streaming.dashboard import RecentResults
 from trendloom.streaming.hashtags import (
     BloomFirstSeen,
@@ -49,6 +58,8 @@ from trendloom.streaming.hashtags import (
     FirstSeenHashtags,
     FrequentHashtags,
 )
+from trendloom.streaming.intake import Delivery, Intake
+from trendloom.streaming.outcomes import HitOutcomes, polls_and_answers
 from trendloom.streaming.producer import Producer, ReplayRecords
 from trendloom.streaming.scoring import ScoreVideos
 from trendloom.streaming.topic import CategoryLeaderboard, DecodeMessages, TrendingHashtags, UpsertVideos
@@ -201,13 +212,117 @@ def test_filters_strip_known_tags(spark, given):
     assert_only_new_tags(hashtags.stream_bloom_first_seen(spark, given), given)
 
 
-def test_filters_keep_their_bits_size_and_layout(spark, interrupted, awkward, output):
+def test_filters_grow_with_the_stream_and_keep_their_size_and_error(spark, interrupted, tmp_path):
+    records = [record(n, [f"t{m}" for m in (n // 2, *range(50 * n, 50 * n + 50))]) for n in range(1_300)]
+    earlier = [{"hashtag": f"t{n}"} for n in range(0, 9_000, 3)]
+    (tmp_path / "whole").mkdir()
+    whole = write_tables(tmp_path / "whole", video_records=records, seen_hashtags=earlier)
+    pieces = [records[:80], records[80:300], records[300:340], records[340:700], records[700:]]
+    job = interrupted(BloomFirstSeen, "video_records", pieces, read_table(spark, whole, "seen_hashtags"))
+    assert_only_new_tags(job.result(), whole)
+
+    filters = rows_of(job.tags.table.read())
+    assert len({row["shards"] for row in filters}) >= 3
+    assert all(len(row["bits"]) == 143_776 // 8 and row["tags"] <= 10_000 for row in filters)
+
+
+def test_the_compact_producer_starts_from_earlier_runs_and_keeps_its_filters(
+    spark, interrupted, data, tmp_path, output
+):
+    seen, sink = read_table(spark, data, "seen_hashtags"), FolderTopic(f"{tmp_path}/topic")
+    categories = read_table(spark, data, "category_responses")
+    pieces = cut(load(data, "detail_responses"), "seq", 9)
+    interrupted(Producer, "detail_responses", pieces, categories, sink, seen, True)
+
+    unseen = "[tag FOR tag IN hashtags IF NOT list_contains(earlier, tag)]"
+    sql = f"""
+        SELECT * EXCLUDE (ingest_ts, earlier) REPLACE ({unseen} AS hashtags)
+        FROM ({ingest_sql.STREAM_INGEST_AND_PUBLISH}), (SELECT list(hashtag) earlier FROM seen_hashtags)
+    """
+    assert_matches_sql(sink.read_as(spark, RECORD).drop("ingest_ts"), sql, data)
+    assert_matches_sql(ingest.stream_bounded_memory_producer(spark, data), sql, data)
+    with pytest.raises(ValueError, match="compact=True"):
+        Producer(spark, output, categories, sink)
+
+
+def test_a_hit_stops_waiting_whichever_side_lands_first(spark, awkward, tmp_path, output):
+    feeds = [Feed(spark, tmp_path, name) for name in ("search_responses", "detail_responses")]
+    searches, details = (cut(load(awkward, feed.table), redelivered=3) for feed in feeds)
+    waiting = []
+    for pieces in [(searches[0], []), (searches[1], details[2]), (searches[2], details[0] + details[1])]:
+        stream = polls_and_answers(*(feed.land(piece) for feed, piece in zip(feeds, pieces)))
+        outcomes = HitOutcomes(spark, output).catch_up(stream).result()
+        waiting.append(outcomes.where("outcome = 'waiting'").count() / outcomes.count())
+    assert waiting[0] == 1 and waiting[2] < 0.5
+    assert_matches_sql(outcomes, ingest_sql.STREAM_HIT_OUTCOMES, awkward)
+
+
+def test_redeliveries_are_known_for_good_from_far_less_than_an_entry_each(spark, output):
+    intake = Intake(spark, output, Delivery(scope="seq > 0", repeats=True))
+    offsets = spark.range(-3_200, 3_200).toDF("seq")
+    intake.record(offsets.where("seq NOT IN (-65, 63)"), 0)
+    assert intake.delivered.read().count() == 101
+    fresh = intake.admit(offsets.union(spark.range(2**62, 2**62 + 1)), 1)
+    assert sorted(row["seq"] for row in rows_of(fresh)) == [-65, 63, 2**62]
+
+
+def test_records_out_of_order_are_set_aside_and_batches_never_overlap(spark, tmp_path, output, caplog):
+    feed = Feed(spark, tmp_path, "video_records")
+    for seqs in (range(0, 50, 2), range(1, 99, 2)):
+        feed.land([record(seq) for seq in seqs])
+    job = ChannelBatches(spark, output).catch_up(stream_table(spark, str(tmp_path), feed.table, 1))
+    assert dict(job.result().select("first_seq", "last_seq").collect()) == {0: 48, 49: 97}
+    assert spark.read.parquet(f"{output}/out_of_order").count() == 24
+    assert "24 rows came after later ones" in caplog.text
+
+
+def test_a_folder_topic_can_be_read_file_by_file_in_the_order_of_publishing(spark, tmp_path, output):
+    sink = FolderTopic(f"{tmp_path}/topic", max_files=2)
+    records = frame(spark, (record(seq) for seq in range(60)))
+    sink.publish(encode_messages(records.repartitionByRange(6, "seq")), "all")
+    job = DecodeMessages(spark, output).catch_up(sink.subscribe(spark))
+    batches = [sorted(row["msg_offset"] for row in rows_of(job.records.read(n))) for n in range(3)]
+    assert sum(batches, []) == list(range(60))
+
+
+def expected_store(folder):
+    messages = [
+        {"partition_id": 0, "msg_offset": row["seq"], "ingest_ts": row.pop("ingest_ts")}
+        | {"payload": json.dumps(row).encode()}
+        for row in load(folder, "video_records")
+    ]
+    saved = run_sql(f"WITH {SAVED_ROWS} SELECT *, false AS is_new FROM saved", folder).to_pylist()
+    saved += [{**row, "is_new": True} for row in brute_force.consumer_logs(messages)]
+    expected = []
+    logs = brute_force.grouped(saved, "log_name", itemgetter("is_new", "batch_id", "row_no"))
+    for name, log in logs.items():
+        blank = {"log_name": name, "line_no": None, **dict.fromkeys(REPORT_FIELDS)}
+        used = ("is_new", *LOG_COLUMNS[name].values())
+        rows = [{**blank, "save_no": n, **{c: row[c] for c in used}} for n, row in enumerate(log, 1)]
+        shown = rows[::-1][: 1 if name == METRICS_LOG else 10]
+        if name == CATEGORY_LOG:
+            shown.sort(key=lambda row: (row["views"] is None, -(row["views"] or 0)))
+        for line_no, row in enumerate(shown, 1):
+            row["line_no"] = line_no
+        expected += rows
+    return expected
+
+
+def test_a_new_run_appends_to_an_outside_store_and_shows_at_once(spark, given):
+    found = dashboard.stream_store_and_show_reports(spark, given)
+    assert_same_rows(rows_of(found), expected_store(given))
+
+
+def test_an_outside_store_and_its_pages_survive_interruptions(spark, interrupted, awkward, tmp_path):
+    logs = ResultLogs(spark, f"{tmp_path}/store", "json", {"compression": "gzip"})
+    pages = Dashboard(spark, f"{tmp_path}/pages")
+    import_archive(read_table(spark, awkward, "report_archive"), logs)
     pieces = cut(load(awkward, "video_records"), "seq")
-    seen = read_table(spark, awkward, "seen_hashtags")
-    job = interrupted(BloomFirstSeen, "video_records", pieces, BloomFilters(3), seen)
-    assert_only_new_tags(job.result(), awkward)
-    assert [len(row["bits"]) for row in rows_of(job.filters.read())] == [143_776 // 8] * 3
-    assert BloomFirstSeen(spark, output, BloomFilters(9)).layout == BloomFilters(3)
+    interrupted(RecordConsumer, "video_records", pieces, 25, logs, [pages.refresh])
+    expected = expected_store(awkward)
+    found = with_places(logs.read(), pages.read(), list(SAVING_ORDER))
+    found = found.withColumn("is_new", found.load_no > 0)
+    assert_same_rows(rows_of(found.select(*expected[0])), expected)
 
 
 def assert_frequent(result, records, error):

@@ -31,7 +31,7 @@ def summing_table(spark, path, **options):
     def combine(parts):
         return parts.groupBy("key").agg(F.sum("total").alias("total"))
 
-    return MergeTable(spark, path, SCHEMA, combine, **options)
+    return MergeTable(spark, path, SCHEMA, ["key"], combine, **options)
 
 
 def test_tables_that_were_never_written_are_empty_and_typed(spark, output):
@@ -88,7 +88,7 @@ def test_snapshots_drop_only_what_the_same_run_wrote(spark, output):
 
 
 def test_merges_insert_update_and_ignore_replays_across_compactions(spark, output):
-    table = summing_table(spark, output, max_deltas=2)
+    table = summing_table(spark, output, fan_in=2)
     for load, keys in [("a-1", 1), ("b", 2), ("a-1", 1), ("c", 3), ("d", 1), ("b", 2)]:
         table.merge(rows(spark, keys), load)
     assert table.loads() == ["a-1", "b", "c", "d"]
@@ -96,7 +96,29 @@ def test_merges_insert_update_and_ignore_replays_across_compactions(spark, outpu
     table.compact()
     table.forget_history()
     assert contents(table) == [(0, 4), (1, 2), (2, 1)]
-    assert table.loads() == ["d"]
+    assert table.loads() == ["c", "d"]
+
+
+def test_old_loads_are_rewritten_ever_more_rarely_and_lookups_read_only_their_buckets(spark, output):
+    table = summing_table(spark, output, fan_in=2, bucket_bytes=4_000)
+    table.merge(rows(spark, 10_000), 0)
+    rewrites = []
+    for load in range(1, 7):
+        before = set(table.read().inputFiles())
+        table.merge(rows(spark, load).coalesce(1), load)
+        rewrites.append(before.isdisjoint(table.read().inputFiles()))
+    assert rewrites == [True, False, True, False, False, False]
+
+    found = table.lookup(spark.sql("SELECT explode(array(2L, 2, 77, -1, NULL)) AS key"))
+    assert sorted(map(tuple, found.collect())) == [(2, 5), (77, 1)]
+    assert len(found.inputFiles()) <= 6 < 16 <= len(table.read().inputFiles())
+
+
+def test_only_rows_with_a_new_key_are_appended(spark, output):
+    table = AppendTable(spark, output, SCHEMA)
+    for keys in (1, 3, 2):
+        table.append_new(rows(spark, keys, total=keys), ["key"])
+    assert (table.loads(), contents(table)) == (["0", "1"], [(0, 1), (1, 3), (2, 3)])
 
 
 def test_a_failed_merge_leaves_the_table_readable(spark, output):

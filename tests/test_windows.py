@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, load, record, rows_of
-from trendloom.operators.buckets import bucket_estimates, with_segments
+from trendloom.operators.buckets import bucket_estimates, replay_chunks
+from trendloom.operators.ordering import Ordering
 from trendloom.operators.trailing import compress_window
 from trendloom.plans import windows
 from trendloom.schemas import COUNTERS
@@ -111,14 +113,27 @@ def test_a_cascade_may_finish_in_the_next_chunk(spark):
     assert_same_rows(rows_of(found.select(*expected[0])), expected)
 
 
-def test_a_hot_key_with_slow_counters_is_still_cut_into_short_segments(spark):
-    ticks = spark.range(1, 200_001).selectExpr(
-        "id AS tick", "id AS views", "id DIV 3001 AS likes", "1 + 2 * (id DIV 7001) AS comments"
+@pytest.mark.parametrize("chunk", [1, 37, 700, 10_000])
+def test_floods_of_equal_records_within_a_second_are_counted_up_exactly(spark, chunk):
+    rng, records, second = random.Random(chunk), [], 0
+    while len(records) < (400 if chunk == 1 else 6_000):
+        second += rng.choice([0, 1, 1_000, 1_800])
+        counters = {"views": rng.choice([3, 6, 3 << 9, 5]), "likes": rng.choice([-2, 0]), "comments": 1}
+        for _ in range(rng.choice([1, 2, 3, 191, 193, 777])):
+            records.append(record(len(records), second=second, **counters))
+    expected = expected_estimates(records, "channel")
+    found = bucket_estimates(frame(spark, records), ["channel"], chunk=chunk)
+    assert_same_rows(rows_of(found.select(*expected[0])), expected)
+
+
+def test_a_constant_counter_on_a_hot_key_leaves_one_task_a_step_per_second(spark):
+    rows = spark.range(400_000).selectExpr(
+        "id AS seq", "id DIV 1000 AS second", "id AS views", "id DIV 3001 AS likes", "1L AS comments"
     )
-    segments = with_segments(ticks, [], chunk=1_000)
-    lengths = [row["count"] for row in segments.groupBy("_segment").count().collect()]
-    assert max(lengths) < 20_000 and sum(lengths) < 4 * 200_000
-    assert segments.where("NOT _warm_up").count() == 200_000
+    ordering = Ordering(rows, ["second", "seq"])
+    replayed = replay_chunks(ordering.deal(rows), ordering, 3_600, chunk=50_000)
+    steps = replayed.where("border IS NOT NULL").groupBy("border.counter")
+    assert max(count for _, count in steps.agg(F.sum(F.size("border.steps"))).collect()) < 400 + 1_200
 
 
 def test_a_window_compressed_again_and_again_stays_small_and_within_its_bound(spark):

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.functions.numbers import DEFAULT_SEED
-from trendloom.jobs import DEFAULT_LOAD
 from trendloom.jobs.analysis import cluster_records, explain_records
 from trendloom.jobs.dashboard import Dashboard
 from trendloom.jobs.ingestion import load_message_dump
@@ -18,7 +17,8 @@ from trendloom.session import build_session
 from trendloom.sources.inputs import read_records, read_table, stream_table
 from trendloom.sources.result_logs import ResultLogs
 from trendloom.sources.topics import ConnectorTopic, FolderTopic, Topic
-from trendloom.streaming.consumer import ReportingConsumer, WholeConsumer
+from trendloom.streaming.consumer import Follower, ReportingConsumer, WholeConsumer
+from trendloom.streaming.outcomes import HitOutcomes, polls_and_answers
 from trendloom.streaming.producer import Producer, ReplayRecords
 from trendloom.streaming.stages import run_stages
 
@@ -33,60 +33,75 @@ def produce(spark: SparkSession, args: Namespace) -> None:
 def produce_stream(spark: SparkSession, args: Namespace) -> None:
     """Publish detail responses as they land."""
     categories = read_table(spark, args.data, "category_responses")
-    job = Producer(spark, args.output, categories, _topic(args))
-    job.start(stream_table(spark, args.data, "detail_responses"), args.every).awaitTermination()
+    seen = read_table(spark, args.data, "seen_hashtags") if args.from_seen else None
+    job = Producer(spark, args.output, categories, _topic(args), seen, args.compact)
+    details = stream_table(spark, args.data, "detail_responses", args.max_files)
+    job.start(details, args.every).awaitTermination()
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Publish stored video records as they are."""
-    job = ReplayRecords(spark, args.output, _topic(args))
-    job.start(stream_table(spark, args.data, "video_records"), args.every).awaitTermination()
+    job = ReplayRecords(spark, args.output, _topic(args), sort=True)
+    records = stream_table(spark, args.data, "video_records", args.max_files)
+    job.start(records, args.every).awaitTermination()
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Analyse a topic in batches and save the results."""
+    followers: list[Follower] = [Dashboard(spark, args.pages).refresh] if args.pages else []
+    if args.export:
+        options, receipts = dict(args.option), f"{args.output}/exported"
+        followers.append(lambda logs: export_logs(logs, args.export, options, receipts))
+    sinks = {"logs": _logs(spark, args, args.logs or f"{args.output}/logs"), "followers": followers}
     if args.reports_only:
-        job = ReportingConsumer(spark, args.output)
+        job = ReportingConsumer(spark, args.output, **sinks)
     else:
-        job = WholeConsumer(spark, args.output, seed=args.seed)
-    job.start(_topic(args).subscribe(spark), args.every).awaitTermination()
+        job = WholeConsumer(spark, args.output, seed=args.seed, **sinks)
+    job.start(_topic(args, args.max_files).subscribe(spark), args.every).awaitTermination()
+
+
+def follow_hits(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of how each search hit has been answered."""
+    names = ("search_responses", "detail_responses")
+    streams = (stream_table(spark, args.data, name, args.max_files) for name in names)
+    HitOutcomes(spark, args.output).start(polls_and_answers(*streams), args.every).awaitTermination()
 
 
 def load_dump(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of JSON lines into a typed table."""
-    load_message_dump(spark, args.dump, args.output, args.load)
+    load_message_dump(spark, args.dump, args.output)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the five result logs from stored records."""
-    backfill_reports(_records(spark, args), ResultLogs(spark, args.output))
+    backfill_reports(_records(spark, args), _logs(spark, args, args.output))
 
 
 def cluster(spark: SparkSession, args: Namespace) -> None:
     """Save signatures, similar pairs and clusters for each batch of stored records."""
-    cluster_records(_records(spark, args), args.output, args.seed, args.load)
+    cluster_records(_records(spark, args), args.output, args.seed)
 
 
 def explain(spark: SparkSession, args: Namespace) -> None:
     """Save a model and its explanations for each batch of stored records."""
-    explain_records(_records(spark, args), args.output, args.seed, args.load)
+    explain_records(_records(spark, args), args.output, args.seed)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Append what is new in the result logs to another store."""
-    export_logs(ResultLogs(spark, args.logs), args.connector, dict(args.option), args.output)
+    export_logs(_logs(spark, args, args.logs), args.connector, dict(args.option), args.output)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Save and print the dashboard's pages."""
-    _print_pages(Dashboard(spark, args.output).refresh(ResultLogs(spark, args.logs)))
+    _print_pages(Dashboard(spark, args.output).refresh(_logs(spark, args, args.logs)))
 
 
 def stages(spark: SparkSession, args: Namespace) -> None:
     """Run producer, consumer and dashboard over the responses that have landed."""
     categories = read_table(spark, args.data, "category_responses")
-    details = stream_table(spark, args.data, "detail_responses")
-    _print_pages(run_stages(categories, details, args.output))
+    details = stream_table(spark, args.data, "detail_responses", args.max_files)
+    _print_pages(run_stages(categories, details, args.output, args.max_files))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -105,12 +120,17 @@ def build_parser() -> ArgumentParser:
     logs = _option("--logs", required=True, help="folder with the five result logs")
     dump = _option("--dump", required=True, help="folder with files of JSON lines")
     seed = _option("--seed", type=int, default=DEFAULT_SEED, help="fixes all random draws")
-    load = _option("--load", default=DEFAULT_LOAD, help="name of this input; each is added once")
+    max_files = _option("--max-files", type=int, help="most input files in one micro-batch")
     every = _option("--every", help='keep running at this interval, such as "1 minute"')
     file_format = _option("--format", default="parquet", help="file format (default: parquet)")
     records = _option("--records", required=True, help="files of video records")
 
     key_and_value = {"action": "append", "type": _setting, "metavar": "KEY=VALUE"}
+    store_options = _option(
+        "--option", default=[], help="connector option; {log} is the log's name", **key_and_value
+    )
+    log_format = _option("--log-format", default="parquet", help="file format of the result logs")
+    log_format.add_argument("--log-option", default=[], help="option of that format", **key_and_value)
     topic = ArgumentParser(add_help=False)
     either = topic.add_mutually_exclusive_group(required=True)
     either.add_argument("--topic-folder", help="use a folder of JSON lines as the topic")
@@ -127,22 +147,26 @@ def build_parser() -> ArgumentParser:
         return command
 
     add(produce, data, topic, output)
-    add(produce_stream, data, topic, output, every)
-    add(replay, data, topic, output, every)
-    add(consume, topic, output, seed, every).add_argument(
+    producer = add(produce_stream, data, topic, output, every, max_files)
+    producer.add_argument("--from-seen", action="store_true", help="start from the table seen_hashtags")
+    producer.add_argument("--compact", action="store_true", help="remember tags in Bloom filters")
+    add(replay, data, topic, output, every, max_files)
+    consumer = add(consume, topic, output, seed, every, max_files, log_format, store_options)
+    consumer.add_argument(
         "--reports-only", action="store_true", help="leave out noise, clusters and explanations"
     )
-    add(load_dump, dump, output, load)
-    add(backfill, records, file_format, output)
-    add(cluster, records, file_format, output, seed, load)
-    add(explain, records, file_format, output, seed, load)
-    store = add(export, logs, output)
+    consumer.add_argument("--logs", help="result logs to continue (default: below the output)")
+    consumer.add_argument("--pages", help="folder of dashboard pages to refresh after every save")
+    consumer.add_argument("--export", metavar="CONNECTOR", help="also send every save to this store")
+    add(follow_hits, data, output, every, max_files)
+    add(load_dump, dump, output)
+    add(backfill, records, file_format, output, log_format)
+    add(cluster, records, file_format, output, seed)
+    add(explain, records, file_format, output, seed)
+    store = add(export, logs, output, log_format, store_options)
     store.add_argument("--connector", required=True, help="connector name, such as jdbc or console")
-    store.add_argument(
-        "--option", default=[], help="connector option; {log} is the log's name", **key_and_value
-    )
-    add(dashboard, logs, output)
-    add(stages, data, output)
+    add(dashboard, logs, output, log_format)
+    add(stages, data, output, max_files)
     named = add(query, data, file_format)
     named.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     named.add_argument("--output", help="new folder for the whole result")
@@ -169,9 +193,15 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _topic(args: Namespace) -> Topic:
+def _logs(spark: SparkSession, args: Namespace, path: str) -> ResultLogs:
+    return ResultLogs(spark, path, args.log_format, dict(args.log_option))
+
+
+def _topic(args: Namespace, max_files: int | None = None) -> Topic:
     if args.topic_folder:
-        return FolderTopic(args.topic_folder)
+        return FolderTopic(args.topic_folder, max_files)
+    if max_files is not None:
+        raise ValueError("limit a connector by an option of its own, such as maxOffsetsPerTrigger")
     return ConnectorTopic(dict(args.topic_option), args.connector)
 
 

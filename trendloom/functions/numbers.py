@@ -1,4 +1,4 @@
-"""Numeric expressions: constants, repeatable random draws and the logistic function.
+"""Numeric expressions: constants, checksums, repeatable random draws and the logistic function.
 
 Draws are hashes of a seed and a row's key. Unlike ``rand`` they do not depend on partitioning,
 so a retried task or a replayed micro-batch draws the same values again.
@@ -17,6 +17,14 @@ def constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def checksum(row: Column) -> Column:
+    """An aggregate of structs that does not depend on their order, as digits. Nulls are left out."""
+    # Hashed as they are, fields could trade places with a null unnoticed.
+    text = F.to_json(row, {"timeZone": "UTC"})
+    hashes = F.when(row.isNotNull(), F.shiftrightunsigned(F.xxhash64(text), 1))
+    return F.zeroifnull(F.sum(hashes.cast("decimal(20)"))).cast("string")
+
+
 def uniform(seed: int, purpose: str, *key: Column | str) -> Column:
     """A draw from the open interval (0, 1), independent across seeds, purposes and keys."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *key), 12)

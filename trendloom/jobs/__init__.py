@@ -1,7 +1,5 @@
 """Jobs over bounded input that write their results below an output location.
 
-Every job can be run again after a failure: it adds what is missing and doubles nothing. Where a
-job takes ``load``, that names the input; give new input a new name to add it to the same tables.
+Every job can be run again, after a failure or when its input has grown: it adds what is missing and
+doubles nothing. Input that contradicts what is stored already is refused, never passed over.
 """
-
-DEFAULT_LOAD = "initial"

@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.functions.numbers import DEFAULT_SEED
-from trendloom.jobs import DEFAULT_LOAD
+from trendloom.jobs.progress import missing_loads
 from trendloom.operators.attribution import (
     attribution_summary,
     explain_steps,
     first_tag_slots,
     with_margin,
 )
-from trendloom.operators.batching import BY_BATCH, full_batches
+from trendloom.operators.batching import BY_BATCH, WITHIN_BATCH, full_batches
 from trendloom.operators.features import NUM_SLOTS, batch_tfidf, hashed_occurrences
 from trendloom.operators.logistic import FITTED_FIELDS, fit_slot_models, random_labels
 from trendloom.operators.similarity import hashtag_clusters, lsh_signatures, similar_videos
@@ -61,14 +61,15 @@ class Clustering:
         self.pairs = batch_table(spark, f"{output}/similar_videos", by, VIDEO_PAIR)
         self.clusters = batch_table(spark, f"{output}/clusters", by, CLUSTER)
 
-    def add(self, batches: DataFrame, load: str | int) -> None:
-        """Analyse a load of full batches."""
-        narrow = batches.select(*self.by, "seq", "video_id", "title", "hashtags")
-        with cached(batch_tfidf(narrow, self.by)) as features:
+    def add(self, batches: DataFrame, load: str | int, by: Sequence[str] = ()) -> None:
+        """Analyse a load of full batches. ``by`` may add to their key what they are partitioned by."""
+        by = list(by or self.by)
+        narrow = batches.select(*by, "seq", "video_id", "title", "hashtags")
+        with cached(batch_tfidf(narrow, by)) as features:
             writes = [
                 partial(self.signatures.append, lsh_signatures(features, self.seed), load),
-                partial(self.pairs.append, similar_videos(features, self.by), load),
-                partial(self.clusters.append, hashtag_clusters(features, self.by), load),
+                partial(self.pairs.append, similar_videos(features, by), load),
+                partial(self.clusters.append, hashtag_clusters(features, by), load),
             ]
             run_together(self.spark, writes)
 
@@ -93,10 +94,10 @@ class Explaining:
         self.summaries = batch_table(spark, f"{output}/attribution_summary", by, SUMMARY)
         self.firsts = batch_table(spark, f"{output}/first_occurrence", by, EXPLANATION)
 
-    def add(self, batches: DataFrame, load: str | int) -> None:
-        """Analyse a load of full batches, which is read several times and should be cached."""
-        by = self.by
-        labelled = random_labels(hashed_occurrences(batches), [*by, "seq", "pos"], self.seed)
+    def add(self, batches: DataFrame, load: str | int, by: Sequence[str] = ()) -> None:
+        """Like :meth:`Clustering.add`. The batches are read several times and should be cached."""
+        by = list(by or self.by)
+        labelled = random_labels(hashed_occurrences(batches), [*self.by, "seq", "pos"], self.seed)
         with cached(fit_slot_models(labelled, by)) as models:
             firsts = first_tag_slots(batches, by, NUM_SLOTS).join(models, by)
             writes = [
@@ -108,20 +109,20 @@ class Explaining:
             run_together(self.spark, writes)
 
 
-def cluster_records(
-    records: DataFrame, output: str, seed: int = DEFAULT_SEED, load: str = DEFAULT_LOAD
-) -> DataFrame:
-    """Run :class:`Clustering` on the full batches of stored records, and return the clusters."""
-    clustering = Clustering(records.sparkSession, output, seed=seed)
-    clustering.add(full_batches(records), load)
-    return clustering.clusters.read(load)
+def cluster_records(records: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Run :class:`Clustering` on the full batches that ``output`` lacks, and return all clusters."""
+    job = Clustering(records.sparkSession, output, seed=seed)
+    with cached(full_batches(records.select("seq", "video_id", "title", "hashtags"))) as batches:
+        for is_due, load in missing_loads(batches, [job.signatures, job.pairs, job.clusters], seed):
+            job.add(batches.where(is_due), load, WITHIN_BATCH)
+    return job.clusters.read()
 
 
-def explain_records(
-    records: DataFrame, output: str, seed: int = DEFAULT_SEED, load: str = DEFAULT_LOAD
-) -> DataFrame:
-    """Run :class:`Explaining` on the full batches of stored records, and return the attributions."""
-    explaining = Explaining(records.sparkSession, output, seed=seed)
+def explain_records(records: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Run :class:`Explaining` on the full batches that ``output`` lacks, and return all attributions."""
+    job = Explaining(records.sparkSession, output, seed=seed)
+    tables = [job.models, job.attributions, job.summaries, job.firsts]
     with cached(full_batches(records.select("seq", "hashtags"))) as batches:
-        explaining.add(batches, load)
-    return explaining.attributions.read(load)
+        for is_due, load in missing_loads(batches, tables, seed):
+            job.add(batches.where(is_due), load, WITHIN_BATCH)
+    return job.attributions.read()

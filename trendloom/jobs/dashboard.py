@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from trendloom.operators.hashtags import cloud_text, cloud_weights
-from trendloom.operators.pages import page
+from trendloom.operators.pages import page, page_rows
 from trendloom.operators.reports import HASHTAG_LOG, LOG_COLUMNS, Reports
 from trendloom.session import run_together
 from trendloom.sources.result_logs import SAVING_ORDER, ResultLogs, log_schema
@@ -27,12 +27,15 @@ class Dashboard:
         )
 
     def refresh(self, logs: ResultLogs) -> Reports:
-        """Store the current pages and return them. A missing log gives an empty page."""
-        writes = [
-            partial(self.pages[name].save, page(name, log, SAVING_ORDER))
-            for name, log in logs.read().items()
-        ]
-        run_together(self.spark, writes)
+        """Store the current pages and return them. Only the end of each log is read.
+
+        A missing log gives an empty page.
+        """
+
+        def save_page(name: str) -> None:
+            self.pages[name].save(page(name, logs.read_end(name, page_rows(name)), SAVING_ORDER))
+
+        run_together(self.spark, [partial(save_page, name) for name in LOG_COLUMNS])
         shown = self.read()
         tags = shown[HASHTAG_LOG]
         writes = [

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom import schemas
-from trendloom.jobs import DEFAULT_LOAD
+from trendloom.functions.numbers import checksum
+from trendloom.jobs.progress import ChangedInput
 from trendloom.operators.ingest import category_names, normalize_videos
 from trendloom.operators.messages import decode_messages
 from trendloom.operators.responses import accepted, parse_categories, parse_details, rejected
@@ -30,42 +31,52 @@ def build_category_table(responses: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
-def quarantine_details(responses: DataFrame, output: str, load: str = DEFAULT_LOAD) -> DataFrame:
-    """Quarantine the bad detail responses, and return the verdict on every response."""
+def quarantine_details(responses: DataFrame, output: str) -> DataFrame:
+    """Quarantine the bad detail responses that are new, and return the verdict on every response."""
     verdicts = checkpoint(parse_details(responses).select(*responses.columns, "reject_reason"))
-    rejected_responses(responses.sparkSession, output).append(rejected(verdicts), load)
+    rejected_responses(responses.sparkSession, output).append_new(rejected(verdicts), schemas.ARRIVAL)
     return verdicts.select("seq", "requested_id", "reject_reason")
 
 
 def build_video_table(
-    category_responses: DataFrame, detail_responses: DataFrame, output: str, load: str = DEFAULT_LOAD
+    category_responses: DataFrame, detail_responses: DataFrame, output: str
 ) -> DataFrame:
-    """Store the records in detail responses as ``videos``, quarantine the rest, return the table."""
+    """Add the records in new detail responses to ``videos``, quarantine the rest, return the table."""
     spark = detail_responses.sparkSession
     videos = AppendTable(spark, f"{output}/videos", schemas.RECORD)
     categories = category_names(category_responses)
     with cached(parse_details(detail_responses)) as details:
         writes = [
-            partial(videos.append, normalize_videos(details, categories), load),
-            partial(rejected_responses(spark, output).append, rejected(details), load),
+            partial(videos.append_new, normalize_videos(details, categories), schemas.ARRIVAL),
+            partial(rejected_responses(spark, output).append_new, rejected(details), schemas.ARRIVAL),
         ]
         run_together(spark, writes)
     return videos.read()
 
 
-def load_message_dump(
-    spark: SparkSession, dump: str, output: str, load: str = DEFAULT_LOAD
-) -> DataFrame:
-    """Load files of JSON lines into ``videos`` and ``rejected_lines``, and return the first."""
+def load_message_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
+    """Load new files of JSON lines into ``videos`` and ``rejected_lines``, and return the first.
+
+    Each load is listed in ``loaded_files`` before it is written, so a later run can complete it.
+    A file whose lines have changed since raises ``ChangedInput``.
+    """
     videos = AppendTable(spark, f"{output}/videos", schemas.VIDEO)
     rejects = AppendTable(spark, f"{output}/rejected_lines", REJECTED_LINE)
+    listed = AppendTable(spark, f"{output}/loaded_files", "file STRING, checksum STRING")
     lines = spark.read.text(dump, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("payload")
     )
-    with cached(decode_messages(lines)) as decoded:
-        writes = [
-            partial(videos.append, accepted(decoded), load),
-            partial(rejects.append, rejected(decoded), load),
-        ]
-        run_together(spark, writes)
+    files = checkpoint(lines.groupBy("file").agg(checksum(F.struct("payload")).alias("checksum")))
+    if changed := files.join(listed.read().toDF("file", "was"), "file").where("checksum != was").first():
+        raise ChangedInput(f"{changed.file} has changed since it was loaded into {output}")
+    listed.append_new(files, ["file"])
+
+    for load in listed.loads():
+        if not (videos.has(load) and rejects.has(load)):
+            with cached(decode_messages(lines.join(listed.read(load), "file", "left_semi"))) as decoded:
+                writes = [
+                    partial(videos.append, accepted(decoded), load),
+                    partial(rejects.append, rejected(decoded), load),
+                ]
+                run_together(spark, writes)
     return videos.read()

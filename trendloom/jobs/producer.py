@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom import schemas
-from trendloom.operators.hashtags import explode_hashtags
 from trendloom.operators.ingest import attach_poll_details, category_names, normalize_videos
 from trendloom.operators.messages import encode_messages
-from trendloom.operators.novelty import first_seen_hashtags
+from trendloom.operators.novelty import keep_hashtags
 from trendloom.operators.ordering import Ordering
 from trendloom.operators.responses import (
     DETAIL_COLUMNS,
@@ -16,7 +15,8 @@ from trendloom.operators.responses import (
     rejected,
 )
 from trendloom.session import cached, checkpoint, run_together
-from trendloom.sources.tables import AppendTable
+from trendloom.sources.seen_tags import SeenTags
+from trendloom.sources.tables import AppendTable, SnapshotTable
 from trendloom.sources.topics import Publisher, Topic
 
 HIT_KEY = ["search_seq", "hit_pos"]
@@ -27,18 +27,22 @@ REJECTED_HIT = "search_seq BIGINT, hit_pos INT, requested_id STRING, reject_reas
 class Outbox:
     """The producer's memory: each load is stored before it is sent, and ticked off afterwards.
 
-    A load that is sent again after a crash is therefore the same load, and the stored records
-    double as the set of hashtags that have been used up.
+    A load that is sent again after a crash is therefore the same load.
     """
 
     def __init__(self, spark: SparkSession, output: str, topic: Topic) -> None:
         self.records = AppendTable(spark, f"{output}/outbox", POLLED_RECORD)
+        self.tags = SeenTags(spark, f"{output}/seen_tags")
         self.publisher = Publisher(spark, topic, f"{output}/receipts")
 
     def publish(self, records: DataFrame) -> None:
         """Strip the tags that were published before, and store and send the records as a load."""
-        seen = explode_hashtags(self.records.read().select("hashtags"))
-        self.records.append(first_seen_hashtags(records, seen), len(self.records.loads()))
+        loads = self.records.loads()
+        # A crash may have come between storing the last load and remembering its tags.
+        for load in set(loads) - set(self.tags.table.loads()):
+            self.tags.remember(self.records.read(load), load)
+        with self.tags.new_tags(records, len(loads)) as new:
+            self.records.append(keep_hashtags(records, new), len(loads))
         self.flush()
 
     def flush(self) -> None:
@@ -48,6 +52,11 @@ class Outbox:
                 self.publisher.send(encode_messages(self.records.read(load)), load)
 
 
+def rejected_hits(spark: SparkSession, output: str) -> SnapshotTable:
+    """The hits that have not been published, each with its current reason."""
+    return SnapshotTable(spark, f"{output}/rejected_hits", REJECTED_HIT)
+
+
 def produce_from_polls(
     category_responses: DataFrame,
     search_responses: DataFrame,
@@ -62,7 +71,7 @@ def produce_from_polls(
     """
     spark = search_responses.sparkSession
     outbox = Outbox(spark, output, topic)
-    rejects = AppendTable(spark, f"{output}/rejected_hits", REJECTED_HIT)
+    rejects = rejected_hits(spark, output)
 
     published = outbox.records.read()
     hits = checkpoint(parse_search_hits(search_responses).join(published, HIT_KEY, "left_anti"))
@@ -75,9 +84,10 @@ def produce_from_polls(
     )
     with cached(answered):
         records = normalize_videos(answered, category_names(category_responses), HIT_KEY)
-        dropped = rejected(answered).join(rejects.read(), HIT_KEY, "left_anti")
+        decided = answered.select(HIT_KEY).union(published.select(HIT_KEY))
+        earlier = rejects.read().join(decided, HIT_KEY, "left_anti")
         writes = [
             lambda: outbox.publish(records),
-            lambda: rejects.append(dropped, len(rejects.loads())),
+            lambda: rejects.save(earlier.union(rejected(answered).select(earlier.columns))),
         ]
         run_together(spark, writes)

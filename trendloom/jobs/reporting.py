@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import utc_day
-from trendloom.operators.batching import BATCH_SIZE, BY_BATCH, full_batches
+from trendloom.jobs.progress import missing_loads
+from trendloom.operators.batching import BATCH_SIZE, BY_BATCH, WITHIN_BATCH, full_batches
 from trendloom.operators.leaderboards import category_ranking
 from trendloom.operators.reports import (
     CATEGORY_LOG,
-    Reports,
     batch_reports,
     known_logs,
     log_rows,
@@ -23,7 +23,6 @@ from trendloom.sources.result_logs import ResultLogs
 from trendloom.sources.topics import ConnectorTopic, Publisher
 
 ARCHIVE_LOAD = "archive"
-BATCHES_BELOW = "batches-below-"
 
 
 def backfill_reports(records: DataFrame, logs: ResultLogs, batch_size: int = BATCH_SIZE) -> None:
@@ -34,8 +33,9 @@ def backfill_reports(records: DataFrame, logs: ResultLogs, batch_size: int = BAT
     """
     narrow = with_second(records).select("seq", "second", "title", "category", "hashtags", *COUNTERS)
     with cached(full_batches(narrow, batch_size, maxima={"second": F.col("second")})) as batches:
-        reports = batch_reports(batches, batch_totals(batches), BY_BATCH)
-        _append_new_batches(logs, reports, end=records.count() // batch_size)
+        for is_due, load in missing_loads(batches, logs.tables.values()):
+            reports = batch_reports(batches, batch_totals(batches, WITHIN_BATCH), WITHIN_BATCH)
+            logs.append({name: rows.where(is_due) for name, rows in reports.items()}, load)
 
 
 def import_archive(archive: DataFrame, logs: ResultLogs) -> None:
@@ -64,10 +64,11 @@ def continue_category_log(
     logs.append({CATEGORY_LOG: history}, ARCHIVE_LOAD)
 
     first_id = archive.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
-    ranking = category_ranking(full_batches(records, batch_size), BY_BATCH)
-    rows = log_rows(CATEGORY_LOG, ranking, BY_BATCH)
-    renumbered = {CATEGORY_LOG: rows.withColumn("batch_id", F.col("batch_id") + first_id)}
-    _append_new_batches(logs, renumbered, end=first_id + records.count() // batch_size)
+    batches = full_batches(records.select("seq", "category", "views"), batch_size)
+    with cached(batches.withColumn("batch_id", F.col("batch_id") + first_id)) as batches:
+        for is_due, load in missing_loads(batches, [logs.tables[CATEGORY_LOG]]):
+            ranking = category_ranking(batches.where(is_due), WITHIN_BATCH)
+            logs.append({CATEGORY_LOG: log_rows(CATEGORY_LOG, ranking, BY_BATCH)}, load)
     return first_id
 
 
@@ -80,17 +81,7 @@ def export_logs(logs: ResultLogs, connector: str, options: Mapping[str, str], ou
     for name, table in logs.tables.items():
         own_options = {key: value.replace("{log}", name) for key, value in options.items()}
         store = Publisher(logs.spark, ConnectorTopic(own_options, connector), f"{output}/{name}")
-        # Shorter names first, so that numbered loads go in their order.
-        for load in sorted(table.loads(), key=len):
-            if not store.has_sent(load):
+        unsent = set(table.loads()) - set(store.receipts.names())
+        for load in logs.loads():
+            if load in unsent:
                 store.send(table.read(load), load)
-
-
-def _append_new_batches(logs: ResultLogs, reports: Reports, end: int) -> None:
-    """Append batches below ``end`` that a log lacks; its load names tell how far it has come."""
-    missing = {}
-    for name, rows in reports.items():
-        loads = (load for load in logs.tables[name].loads() if load.startswith(BATCHES_BELOW))
-        ends = [int(load.removeprefix(BATCHES_BELOW)) for load in loads]
-        missing[name] = rows.where(F.col("batch_id") >= max(ends)) if ends else rows
-    logs.append(missing, f"{BATCHES_BELOW}{end}")

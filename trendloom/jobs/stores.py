@@ -5,14 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.numbers import constant
+from trendloom.functions.numbers import checksum
 from trendloom.functions.times import utc_day
-from trendloom.jobs import DEFAULT_LOAD
 from trendloom.operators.hashtags import explode_hashtags
-from trendloom.schemas import COUNTERS, VIDEO_FIELDS, ddl
+from trendloom.schemas import ARRIVAL, COUNTERS, VIDEO_FIELDS, ddl
 from trendloom.session import cached
-from trendloom.sources.tables import MergeTable
+from trendloom.sources.tables import AppendTable, MergeTable
 
+MERGED_RECORD = "seq BIGINT, ingest_ts TIMESTAMP, load STRING"
 SEEN_TAG = "hashtag STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, uses BIGINT, is_new BOOLEAN"
 
 CURRENT_VALUES = ("title", "channel", "hashtags", "category", *COUNTERS)
@@ -24,21 +24,18 @@ CURRENT_VIDEO = (
 
 def seen_tag_table(spark: SparkSession, output: str) -> MergeTable:
     """The stored set of seen hashtags."""
-    return MergeTable(spark, f"{output}/seen_hashtags", SEEN_TAG, _combine_tags)
+    return MergeTable(spark, f"{output}/seen_hashtags", SEEN_TAG, ["hashtag"], _combine_tags)
 
 
 def current_video_table(spark: SparkSession, output: str) -> MergeTable:
     """The stored table of each video's latest sighting."""
-    return MergeTable(spark, f"{output}/current_videos", CURRENT_VIDEO, _combine_videos)
+    return MergeTable(spark, f"{output}/current_videos", CURRENT_VIDEO, ["video_id"], _combine_videos)
 
 
-def merge_seen_hashtags(
-    records: DataFrame, seen_before: DataFrame, output: str, load: str = DEFAULT_LOAD
-) -> DataFrame:
+def merge_seen_hashtags(records: DataFrame, seen_before: DataFrame, output: str) -> DataFrame:
     """Merge the records' tags into the stored set, which starts from ``seen_before``.
 
-    Records up to the greatest ``seq`` that ``load`` has delivered count as merged, so a run that
-    numbers its records afresh needs a name of its own.
+    A record is merged once, in whichever run it comes, and is known by its ``seq`` and its time.
     """
 
     def tag_rows(tags: DataFrame, time: str, uses: int, is_new: bool) -> DataFrame:
@@ -49,15 +46,16 @@ def merge_seen_hashtags(
         return _combine_tags(tag_rows(explode_hashtags(fresh), "ingest_ts", 1, True), ["load"])
 
     table = seen_tag_table(records.sparkSession, output)
-    table.merge(_combine_tags(tag_rows(seen_before, "seen_ts", 0, False)), "start")
-    _merge_loads(table, records.withColumn("load", F.lit(load)), summarise)
+    start = f"start-{seen_before.agg(checksum(F.struct('hashtag', 'seen_ts'))).first()[0]}"
+    table.merge(_combine_tags(tag_rows(seen_before, "seen_ts", 0, False)), start)
+    _merge_loads(table, records.withColumn("load", F.lit("records")), summarise)
     return table.read()
 
 
 def upsert_daily_loads(records: DataFrame, output: str) -> DataFrame:
     """Merge the records into the stored video table, one UTC day at a time.
 
-    Days may come in any order. Of a day that comes again, only later arrivals are merged.
+    Days may come in any order, in parts and again; each record is merged once.
     """
 
     def summarise(fresh: DataFrame) -> DataFrame:
@@ -73,21 +71,25 @@ def upsert_daily_loads(records: DataFrame, output: str) -> DataFrame:
 def _merge_loads(
     table: MergeTable, records: DataFrame, summarise: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Merge the records of each ``load`` that arrived after those it has already delivered.
+    """Merge, ``load`` by ``load``, the records that the table has not had yet.
 
-    A merge is named ``<load>@<last seq>``. So a load that comes again changes nothing, and one that
-    has grown by late arrivals adds just those.
+    Their keys are stored beside the table first, with the names of their merges. Only keys whose
+    merge has happened count, so a run that fails half way is completed by the next.
     """
-    merged_until: dict[str, int] = {}
-    for name, mark, last_seq in (entry.rpartition("@") for entry in table.loads()):
-        if mark:
-            merged_until[name] = int(last_seq)
-    until = F.try_element_at(constant(merged_until, "MAP<STRING, BIGINT>"), "load")
-    fresh = records.where(until.isNull() | (F.col("seq") > until))
-    with cached(summarise(fresh)) as summaries:
-        for name, last_seq in sorted(fresh.groupBy("load").max("seq").collect()):
-            table.merge(summaries.where(F.col("load") == name), f"{name}@{last_seq}")
-    table.compact()
+    spark, key = records.sparkSession, list(ARRIVAL)
+    arrivals = AppendTable(spark, f"{table.folder.path}_arrivals", MERGED_RECORD)
+    run = len(arrivals.loads())
+    if run:
+        is_merged = F.col("load").isin(table.loads())
+        records = records.join(arrivals.read().where(is_merged), key, "left_anti")
+    records = records.withColumn("load", F.concat("load", F.lit(f"@{run}")))
+
+    with cached(summarise(records)) as summaries:
+        names = sorted(name for (name,) in summaries.select("load").distinct().collect())
+        if names:
+            arrivals.append(records, run)
+        for name in names:
+            table.merge(summaries.where(F.col("load") == name), name)
 
 
 def _combine_tags(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -5,12 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.ordering import Ordering
-from trendloom.session import task_count
+from trendloom.operators.ordering import TASK, Ordering
+from trendloom.session import cached, task_count
 
 BATCH_SIZE = 25
 BY_BATCH = ("batch_id",)
 
+# A batch lies in one task. Grouped by this, the result of `full_batches` needs no further shuffle.
+WITHIN_BATCH = (TASK, "batch_id")
+
 # Analyses multiply a record into tags and pairs, so tasks are sized by records and not by bytes.
 TASK_RECORDS = 250_000
 
@@ -22,27 +25,29 @@ def batch_number(position: Column, size: int = BATCH_SIZE) -> Column:
 
 def count_batches(records: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Add ``batch_id``, ``row_no`` and ``is_full`` by the global arrival order ``seq``."""
-    return _number(records, records.count(), size, {})
+    return _number(records, size, {}).drop(TASK)
 
 
 def full_batches(
     records: DataFrame, size: int = BATCH_SIZE, maxima: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """The records of all full batches, with ``batch_id`` and ``row_no``; a short tail waits.
+    """The records of all full batches, with ``WITHIN_BATCH`` and ``row_no``; a short tail waits.
 
-    They are partitioned by batch, so the groupings and windows of an analysis add no shuffle.
-    Running ``maxima`` over the arrival order come at no further cost.
+    The table is read twice, once for ``seq`` alone, and its rows are shuffled once. Running
+    ``maxima`` over the arrival order cost one more reading of the columns that they use.
     """
-    total = records.count()
-    batched = _number(records, total, size, maxima or {}).where("is_full").drop("is_full")
-    return batched.repartition(task_count(records.sparkSession, total, TASK_RECORDS), *BY_BATCH)
+    return _number(records, size, maxima or {}).where("is_full").drop("is_full")
 
 
-def _number(records: DataFrame, total: int, size: int, maxima: Mapping[str, Column]) -> DataFrame:
+def _number(records: DataFrame, size: int, maxima: Mapping[str, Column]) -> DataFrame:
+    with cached(records.select("seq")) as places:
+        total = places.count()
+        tasks = task_count(records.sparkSession, total, TASK_RECORDS)
+        ordering = Ordering(places, ["seq"], size=total, tasks=tasks)
+        number = ordering.align(places, size)
     position = F.col("_number")
     return (
-        Ordering(records, ["seq"], size=total)
-        .running(records, sums={"_number": F.lit(1)}, maxima=maxima)
+        ordering.running(records, maxima=maxima, local={"_number": number, TASK: F.col(TASK)})
         .withColumns(
             {
                 "batch_id": batch_number(position, size),

@@ -2,16 +2,24 @@
 
 A filter never lets a repeat through, but may take a new tag for a known one. Tags are dealt to
 shards by hash, each shard has one filter of a fixed size, and only distinct tags reach a shard.
+
+When the filters of a stream fill up, they are closed and a generation with at least twice as many
+shards is opened (Almeida et al., 2007). A tag is looked up in one filter of every generation. Each
+generation is closed a little emptier than the last, so that all their errors together stay within
+the rate of a single full filter.
 """
 
 import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.sources.tables import empty_table
+
 # The number of tags that one filter is sized for, and its error rate when it holds that many.
 FILTER_CAPACITY = 10_000
 FALSE_POSITIVE_RATE = 0.001
@@ -19,7 +27,12 @@ FALSE_POSITIVE_RATE = 0.001
 # Shards are planned this full, which leaves room for uneven hashing and an estimated tag count.
 PLANNED_LOAD = 0.8
 
-FILTER_SCHEMA = "shard BIGINT, bits BINARY"
+# Generation n, counted from 0, may use this share of the error rate, times the rest to the n-th.
+FIRST_ERROR_SHARE = 0.25
+
+# A filter's generation is known by its number of shards.
+FILTER_SCHEMA = "shards BIGINT, shard BIGINT, tags BIGINT, bits BINARY"
+FILTER_COLUMNS = ("shards", "shard", "tags", "bits")
 
 
 @dataclass(frozen=True)
@@ -35,6 +48,17 @@ class BloomFilters:
         """Enough filters of the default size for none to be overfull with so many tags."""
         return cls(shards=max(1, math.ceil(distinct_tags / (FILTER_CAPACITY * PLANNED_LOAD))))
 
+    @classmethod
+    def with_room_for(cls, tags: int, fills: Mapping[int, int]) -> "BloomFilters":
+        """The generation to add so many tags to; ``fills`` maps shard counts to their fullest filter."""
+        newest = cls(max(fills, default=1))
+        if fills and newest._has_room(tags, fills[newest.shards], len(fills) - 1):
+            return newest
+        opened = cls(2 * newest.shards) if fills else newest
+        while not opened._has_room(tags, 0, len(fills)):
+            opened = cls(2 * opened.shards)
+        return opened
+
     @property
     def bits(self) -> int:
         """The size of one filter."""
@@ -45,52 +69,73 @@ class BloomFilters:
         """The number of bits that stand for a tag."""
         return math.ceil(self.bits / self.capacity * math.log(2))
 
+    def needed(self, tags: DataFrame, generations: Iterable[int]) -> DataFrame:
+        """``shards`` and ``shard`` of the filters that hold these tags in any of the generations."""
+        shards = F.explode(F.lit(list(generations)).cast("array<bigint>")).alias("shards")
+        own = tags.select(self._shard().alias("shard")).distinct()
+        return own.select(shards, "shard").withColumn("shard", F.expr("shard % shards"))
+
     def admit(self, tags: DataFrame, filters: DataFrame | None = None) -> DataFrame:
         """Pass distinct tags through the filters, in the order of their ``seq`` and ``pos``.
 
-        The result holds both the tags that passed and the updated filters; :func:`passed_tags`
-        and :func:`filter_rows` take it apart.
+        ``filters`` may include closed generations. The result holds both the tags that passed and
+        the filters that they were offered to; :func:`passed_tags` and :func:`filter_rows` part them.
         """
         probes = (F.xxhash64(F.lit(probe), "hashtag") for probe in range(self.probes))
-        rows = tags.withColumns(
-            {
-                "shard": F.pmod(F.xxhash64("hashtag"), F.lit(self.shards)),
-                "bits": F.lit(None).cast("binary"),
-                "probes": F.array(*(F.pmod(probe, F.lit(self.bits)) for probe in probes)),
-            }
-        )
-        if filters is not None:
-            rows = rows.unionByName(filters, allowMissingColumns=True)
-        size = self.bits
+        probes = F.array(*(F.pmod(probe, F.lit(self.bits)) for probe in probes))
+        filters = empty_table(tags.sparkSession, FILTER_SCHEMA) if filters is None else filters
+        heirs = F.explode(F.sequence("shard", F.lit(self.shards - 1), "shards"))
+        asked = tags.select(self._shard().alias("shard")).distinct()
+        # Only the numbers of the filters are multiplied, and their bits go just where they are needed.
+        visits = filters.select("shards", F.col("shard").alias("own"), heirs.alias("shard"))
+        contents = filters.withColumnRenamed("shard", "own")
+        stored = visits.join(asked, "shard").join(contents, ["shards", "own"])
+
+        rows = tags.withColumns({"shard": self._shard(), "probes": probes})
+        rows = rows.unionByName(stored.drop("own"), allowMissingColumns=True)
         return rows.groupBy("shard").applyInArrow(
-            lambda shard: _admit_to_shard(shard, size), rows.drop("probes").schema.toNullable()
+            lambda shard: _admit_to_shard(shard, self), rows.drop("probes").schema.toNullable()
         )
 
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64("hashtag"), F.lit(self.shards))
+
+    def _has_room(self, tags: int, fullest: int, generation: int) -> bool:
+        error = self.false_positive_rate * FIRST_ERROR_SHARE * (1 - FIRST_ERROR_SHARE) ** generation
+        limit = -self.bits / self.probes * math.log1p(-(error ** (1 / self.probes)))
+        # The limit lies so far below the capacity that uneven hashing cannot bridge the gap.
+        return fullest + tags / self.shards <= limit
+
 
 def passed_tags(admitted: DataFrame) -> DataFrame:
     """The tags that :meth:`BloomFilters.admit` took for new."""
-    return admitted.where(F.col("bits").isNull()).drop("shard", "bits")
+    return admitted.where(F.col("bits").isNull()).drop(*FILTER_COLUMNS)
 
 
 def filter_rows(admitted: DataFrame) -> DataFrame:
     """The filters after :meth:`BloomFilters.admit`."""
-    return admitted.where(F.col("bits").isNotNull()).select("shard", "bits")
+    return admitted.where(F.col("bits").isNotNull()).select(*FILTER_COLUMNS)
 
 
-def _admit_to_shard(shard: pa.Table, size: int) -> pa.Table:
-    is_set = np.zeros(size, dtype=bool)
-    for stored in shard["bits"].drop_null().to_pylist():
-        is_set |= np.unpackbits(np.frombuffer(stored, dtype=np.uint8), count=size).astype(bool)
-
+def _admit_to_shard(shard: pa.Table, layout: BloomFilters) -> pa.Table:
     tags = shard.filter(shard["bits"].is_null())
     tags = tags.sort_by([("seq", "ascending"), ("pos", "ascending")])
-    probes = tags["probes"].combine_chunks()
+    probes = tags["probes"].combine_chunks().flatten().to_numpy().reshape(-1, layout.probes)
+
+    is_set, count, is_known = np.zeros(layout.bits, bool), 0, np.zeros(len(tags), bool)
+    for stored in shard.filter(shard["bits"].is_valid()).select(FILTER_COLUMNS).to_pylist():
+        bits = np.unpackbits(np.frombuffer(stored["bits"], np.uint8), count=layout.bits).astype(bool)
+        is_known |= bits[probes].all(axis=1)
+        if stored["shards"] == layout.shards:
+            is_set, count = bits, stored["tags"]
+
     # A refused tag would have set no new bit. So a tag passes exactly if it is the first to touch
     # a bit that is still clear, and no loop over the tags is needed.
-    touched, first_probe = np.unique(probes.flatten().to_numpy(), return_index=True)
-    passed = np.unique(probes.value_parent_indices().to_numpy()[first_probe[~is_set[touched]]])
+    offered = np.flatnonzero(~is_known)
+    touched, first_probe = np.unique(probes[offered], return_index=True)
+    passed = offered[np.unique(first_probe[~is_set[touched]] // layout.probes)]
     is_set[touched] = True
 
-    updated = pa.table({"shard": shard["shard"][:1], "bits": [np.packbits(is_set).tobytes()]})
-    parts = [tags.drop_columns("probes").take(passed), updated]
+    updated = [layout.shards], shard["shard"][:1], [count + len(passed)], [np.packbits(is_set).tobytes()]
+    parts = [tags.drop_columns("probes").take(passed), pa.table(dict(zip(FILTER_COLUMNS, updated)))]
     return pa.concat_tables(parts, promote_options="default")

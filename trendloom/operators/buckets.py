@@ -5,43 +5,55 @@ window expire. Then one oldest-first pass merges disjoint pairs of equal neighbo
 second. The estimate is the sum of the buckets with the newest halved. It has no error bound; see
 :func:`~trendloom.operators.trailing.compress_window` for a summary that has one.
 
-The rule reads as a sequential fold, but two facts let a long sequence be cut up exactly:
-
-* A merge doubles a value and so keeps its odd part. Neighbours with different odd parts never
-  merge, and what lies before such a boundary has no effect on what lies after it.
-* Each further merge in a cascade doubles again, so 64 records past a boundary all is at rest.
-
-Each chunk of records therefore replays a short warm-up and then reports its merges, as amounts
-that move from one expiry second to another. The totals themselves are a distributed running sum.
-Only a stretch in which a counter keeps one odd part has to stream through a single task.
+The rule reads as a sequential fold. But a merge doubles a value and so keeps its odd part, and only a
+*run* of records with one non-zero odd part can merge at all. Chunks of records are therefore replayed
+where they lie, counter by counter, and only in their runs. A chunk leaves out the run that it starts
+in, and reports it as a *border*, with the equal values of a second reduced to a count. A second, small
+replay links the borders. Merges come out as amounts that move from one expiry second to another, and
+the totals themselves are a distributed running sum.
 """
 
-import json
-from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from trendloom.functions.times import HOUR_SECONDS
-from trendloom.operators.batching import batch_number
-from trendloom.operators.joins import Dimension
+from trendloom.operators.bucket_replay import OpenBuckets, replay_counter
 from trendloom.operators.ordering import Ordering
 from trendloom.operators.trailing import window_sums, with_second
 from trendloom.schemas import COUNTERS
-from trendloom.session import cached, checkpoint, shuffle_partitions
+from trendloom.session import checkpoint
 
-CHUNK_RECORDS = 4_096
-WARM_UP_RECORDS = 192
-SETTLING_RECORDS = 64
+CHUNK_RECORDS = 131_072
 
 ESTIMATES = tuple(f"est_{counter}" for counter in COUNTERS)
 HELD = tuple(f"held_{counter}" for counter in COUNTERS)
 NEWEST = tuple(f"newest_{counter}" for counter in COUNTERS)
+PAIRS = tuple(f"pairs_{counter}" for counter in COUNTERS)
+
+# Steps are (value, second, count, tick), and buckets are (value, second).
+BORDER = "STRUCT<counter INT, steps ARRAY<ARRAY<BIGINT>>, buckets ARRAY<ARRAY<BIGINT>>>"
+
 
-Bucket = tuple[int, int]
+class Ledger(NamedTuple):
+    """What the buckets of each scope hold.
+
+    ``records`` are the input rows with an even ``tick`` that rises along their scope, the amounts
+    ``held_<counter>`` that they book under their second, and the ``newest_<counter>`` bucket after
+    them. ``corrections`` rebook amounts. Those at an odd tick mark a stretch of a border instead:
+    there the running sum of ``pairs_<counter>`` is the tick from which every other record merges on
+    arrival. ``ends`` holds a ``border`` for each scope and counter, to resume from.
+    """
+
+    records: DataFrame
+    corrections: DataFrame
+    ends: DataFrame
 
 
 def bucket_estimates(
@@ -52,10 +64,9 @@ def bucket_estimates(
 ) -> DataFrame:
     """``est_<counter>`` and the exact ``total_<counter>`` after each record, by second then seq."""
     rows = with_second(records).select("seq", *by, "second", *COUNTERS)
-    ticks = Ordering(rows, ["second", "seq"], by).running(rows, sums={"tick": F.lit(1)})
-    with cached(ticks):
-        ledger = checkpoint(replay_merges(ticks, by, seconds, chunk))
-    return read_estimates(ledger, by, seconds)
+    ordering = Ordering(rows, ["second", "seq"], by)
+    ledger = replay_merges(ordering.deal(rows).select(rows.columns), ordering, seconds, chunk)
+    return read_estimates(ledger.records, ledger.corrections, by, seconds, ordering.size)
 
 
 def estimate_shortfall(estimates: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -81,213 +92,151 @@ def estimate_shortfall(estimates: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def replay_merges(
-    ticks: DataFrame, by: Sequence[str], seconds: int = HOUR_SECONDS, chunk: int = CHUNK_RECORDS
-) -> DataFrame:
-    """The ledger of what the buckets hold, from rows numbered 1, 2, ... by ``tick`` in each scope.
+    rows: DataFrame,
+    ordering: Ordering,
+    seconds: int = HOUR_SECONDS,
+    chunk: int = CHUNK_RECORDS,
+    resumed: DataFrame | None = None,
+) -> Ledger:
+    """The ledger of rows that ``ordering`` has dealt to its tasks.
 
-    Every row comes back with ``held_<counter>``, the amount it books under its second, and
-    ``newest_<counter>``, the newest bucket after it. Merges add rows with a null ``tick`` that
-    rebook amounts. If there is a column ``open_buckets``, a first row that fills it resumes an
-    earlier replay in place of adding buckets, and each scope's last row gets the text to resume from.
+    A stream passes the ``ends`` of its last ledger as ``resumed``. Only then are the new ends whole.
     """
-    added = dict.fromkeys((*HELD, *NEWEST), F.lit(None).cast("bigint"))
-    return (
-        with_segments(ticks, by, chunk)
-        .repartition(shuffle_partitions(ticks.sparkSession), *by, "_segment")
-        .sortWithinPartitions(*by, "_segment", "tick")
-        .select(*ticks.columns, "_warm_up", (F.col("tick") == F.col("_segment")).alias("_starts"))
-        .mapInArrow(
-            lambda batches: _replay(batches, seconds), ticks.withColumns(added).schema.toNullable()
-        )
+    by = ordering.by
+    replayed = checkpoint(replay_chunks(rows, ordering, seconds, chunk, resumed is not None))
+    has_border = F.col("border").isNotNull()
+    borders = replayed.where(has_border).select(*by, "tick", "border")
+    if resumed is not None:
+        borders = borders.unionByName(resumed, allowMissingColumns=True)
+
+    amounts = dict.fromkeys(("second", *HELD, *PAIRS), F.lit(None).cast("bigint"))
+    schema = borders.withColumns(amounts).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+    # With no scope columns, the counters still part the work.
+    scope = [*by, F.col("border.counter")]
+    linked = checkpoint(
+        borders.repartition(*scope)
+        .sortWithinPartitions(*scope, "tick")
+        .mapInArrow(lambda batches: _link_borders(batches, by, seconds, arrow_schema), schema)
+    )
+    rebookings = replayed.where("tick IS NULL").select(*by, "second", *HELD)
+    return Ledger(
+        replayed.where(F.col("tick").isNotNull() & ~has_border).drop("border"),
+        linked.where(~has_border).drop("border").unionByName(rebookings, allowMissingColumns=True),
+        linked.where(has_border).select(*by, "border"),
     )
 
 
-def with_segments(ticks: DataFrame, by: Sequence[str], chunk: int = CHUNK_RECORDS) -> DataFrame:
-    """Add ``_segment``, the tick at which a row's replay starts, and ``_warm_up`` copies of rows.
+def replay_chunks(
+    rows: DataFrame, ordering: Ordering, seconds: int, chunk: int, resumable: bool = False
+) -> DataFrame:
+    """The records with their ledger columns, and in further rows the rebookings and the borders."""
+    by = ordering.by
+    ticked = ordering.sort_partitions(rows).withColumn("tick", 2 * F.monotonically_increasing_id() + 2)
+    added = dict.fromkeys((*HELD, *NEWEST), F.lit(None).cast("bigint"))
+    schema = ticked.withColumns({**added, "border": F.lit(None).cast(BORDER)}).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _chunks(batches, chunk):
+            yield from _replay_chunk(records, by, seconds, resumable, arrow_schema).to_batches()
 
-    A chunk is replayed from just before the last boundary of its slowest counter, and chunks that
-    start at the same tick are one segment. So a segment is about as long as a chunk or as the
-    stretch without a boundary that it lies in, and a row is copied once for each counter at most.
-    """
-    if chunk <= WARM_UP_RECORDS:
-        raise ValueError(f"a chunk must be longer than its warm-up of {WARM_UP_RECORDS} records")
-    own_chunk = F.col("_chunk")
-    place = F.struct(*by, "_chunk").alias("_place")
-    chunked = ticks.withColumn("_chunk", batch_number(F.col("tick"), chunk))
-    visits = (
-        _replay_starts(chunked, by, chunk)
-        .groupBy(*by, "_segment")
-        .agg(F.min("_chunk").alias("_first"), F.max("_chunk").alias("_last"))
-        .withColumn("_chunk", F.explode(F.sequence(batch_number(F.col("_segment"), chunk), "_last")))
-        .withColumn("_warm_up", own_chunk < F.col("_first"))
-        .where((own_chunk > 0) | (F.col("_segment") > 1))
-        .groupBy(*by, "_chunk")
-        .agg(F.collect_list(F.struct("_segment", "_warm_up")).alias("_visits"))
-    )
-    # Every scope starts with a segment of its own; leaving those out keeps the lookup table small.
-    opening = F.struct(F.lit(1).cast("bigint").alias("_segment"), F.lit(False).alias("_warm_up"))
-    listed = F.coalesce("_visits", F.array())
-    all_visits = F.when(own_chunk == 0, F.concat(F.array(opening), listed)).otherwise(listed)
-    return (
-        Dimension(visits.select(place, "_visits"), ["_place"])
-        .attach_to(chunked.select("*", place))
-        .select(*ticks.columns, F.inline_outer(all_visits))
-        .where(F.col("tick") >= F.col("_segment"))
-    )
+    return ticked.mapInArrow(replay, schema)
 
 
 def read_estimates(
-    ledger: DataFrame,
+    records: DataFrame,
+    corrections: DataFrame,
     by: Sequence[str],
     seconds: int = HOUR_SECONDS,
+    size: int | None = None,
     carried: DataFrame | None = None,
 ) -> DataFrame:
-    """The records of a ledger with ``est_<counter>`` and the exact ``total_<counter>``.
+    """A ledger's ``records`` with ``est_<counter>`` and the exact ``total_<counter>``.
 
-    ``carried`` holds the unexpired per-second sums of earlier ledgers.
+    ``carried`` holds the unexpired per-second sums of earlier ledgers. Consecutive records of one
+    second may have been summed into the last of them.
     """
-    arrivals = ledger.where(F.col("tick").isNotNull())
     if carried is not None:
-        arrivals = arrivals.unionByName(carried, allowMissingColumns=True)
-        ledger = ledger.unionByName(carried, allowMissingColumns=True)
-    totals = window_sums(arrivals, [*COUNTERS, *HELD], "tick", by, seconds, expiring=ledger)
-    estimates = {
-        estimate: F.col(f"total_{held}") - F.col(newest) + F.shiftright(newest, 1)
-        for estimate, held, newest in zip(ESTIMATES, HELD, NEWEST)
-    }
-    return totals.withColumns(estimates).drop(*HELD, *NEWEST, *(f"total_{held}" for held in HELD))
-
-
-def _replay_starts(chunked: DataFrame, by: Sequence[str], chunk: int) -> DataFrame:
-    """For each ``_chunk`` but a scope's first, the tick ``_segment`` from which it can be replayed."""
-    next_tick = (F.col("_chunk") + 1) * chunk + 1
-
-    def has_boundary(odd_parts: Column) -> Column:
-        return (F.min(odd_parts) != F.max(odd_parts)) | (F.max(odd_parts) == 0)
-
-    def start_for(counter: str) -> Column:
-        trailing_zeros = F.bitwise_not(counter).bitwiseAND(F.try_subtract(counter, F.lit(1)))
-        odd_part = F.call_function("shiftright", F.col(counter), F.bit_count(trailing_zeros))
-        near_end = F.when(F.col("tick") >= next_tick - WARM_UP_RECORDS, odd_part)
-        return (
-            F.when(has_boundary(near_end), next_tick - WARM_UP_RECORDS)
-            .when(has_boundary(odd_part), next_tick - chunk)
-            .otherwise(1)
-            .alias(counter)
-        )
-
-    so_far = Window.partitionBy(*by).orderBy("_chunk")
-    return (
-        chunked.where(F.col("tick") < next_tick - SETTLING_RECORDS)
-        .groupBy(*by, "_chunk")
-        .agg(F.count("*").alias("_rows"), *map(start_for, COUNTERS))
-        .where(F.col("_rows") == chunk - SETTLING_RECORDS)
-        .select(
-            *by,
-            (F.col("_chunk") + 1).alias("_chunk"),
-            F.least(*(F.max(counter).over(so_far) for counter in COUNTERS)).alias("_segment"),
-        )
-    )
-
-
-class _OpenBuckets:
-    """The ``(value, second)`` buckets of one counter that may still take part in a merge.
-
-    Only what the last pass changed can make new equal neighbours, so a pass starts just before
-    the ``moving`` buckets, and ``resting`` ones are forgotten as soon as a boundary follows them.
-    """
-
-    def __init__(self, buckets: Iterable[Bucket] = ()) -> None:
-        self.resting: deque[Bucket] = deque()
-        self.moving = list(buckets)
-
-    def __iter__(self) -> Iterator[Bucket]:
-        yield from self.resting
-        yield from self.moving
-
-    def push(self, value: int, second: int, horizon: int) -> tuple[int, list[Bucket]]:
-        """Take a record. Returns the newest bucket's value, and the amounts that merges rebook."""
-        while self.resting and self.resting[0][1] <= horizon:
-            self.resting.popleft()
-        waiting = [bucket for bucket in self.moving if bucket[1] > horizon]
-        waiting.append((value, second))
-        self.moving, rebooked = [], []
-        single = self.resting.pop() if self.resting else None
-        for amount, born in waiting:
-            if single is not None and single[0] == amount:
-                self.moving.append((2 * amount, single[1]))
-                if amount and born != single[1]:
-                    rebooked += [(-amount, born), single]
-                single = None
-            else:
-                self._leave(single)
-                single = (amount, born)
-        self._leave(single)
-        return (self.moving or self.resting)[-1][0], rebooked
-
-    def _leave(self, bucket: Bucket | None) -> None:
-        if bucket is None:
-            return
-        if self.moving:
-            self.moving.append(bucket)
-            return
-        if self.resting and _odd_part(self.resting[-1][0]) != _odd_part(bucket[0]):
-            self.resting.clear()
-        self.resting.append(bucket)
-
-
-def _odd_part(value: int) -> int:
-    return value // (value & -value) if value else 0
-
-
-def _replay(batches: Iterable[pa.RecordBatch], seconds: int) -> Iterator[pa.RecordBatch]:
-    """Stream a task's sorted segments through the buckets, one Arrow batch at a time."""
-    counters: list[_OpenBuckets] = []
+        records = records.unionByName(carried, allowMissingColumns=True)
+    arrivals = records.unionByName(corrections.where("tick IS NOT NULL"), allowMissingColumns=True)
+    booked = records.unionByName(corrections, allowMissingColumns=True)
+    totals = window_sums(arrivals, [*COUNTERS, *HELD, *PAIRS], "tick", by, seconds, booked, size)
+    estimates = {}
+    for estimate, held, newest, pairs in zip(ESTIMATES, HELD, NEWEST, PAIRS):
+        first_pair = F.col(f"total_{pairs}")
+        merges = (first_pair > 0) & ((F.col("tick") - first_pair) % 4 == 0)
+        bucket = F.when(merges, 2 * F.col(newest)).otherwise(F.col(newest))
+        estimates[estimate] = F.col(f"total_{held}") - bucket + F.shiftright(bucket, 1)
+    working = (*HELD, *NEWEST, *PAIRS, *(f"total_{name}" for name in HELD + PAIRS))
+    return totals.where("tick % 2 = 0").withColumns(estimates).drop(*working)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    waiting = None
     for batch in batches:
-        resumable = "open_buckets" in batch.schema.names
-        stored = batch["open_buckets"].to_pylist() if resumable else [None] * len(batch)
-        starts, warm_up, times, *values = (
-            batch[name].to_numpy(zero_copy_only=False).tolist()
-            for name in ("_starts", "_warm_up", "second", *COUNTERS)
+        waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
+        while len(waiting) >= size:
+            yield waiting[:size]
+            waiting = waiting[size:]
+    if waiting:
+        yield waiting
+
+
+def _replay_chunk(
+    records: pa.Table, by: Sequence[str], span: int, resumable: bool, schema: pa.Schema
+) -> pa.Table:
+    starts_scope = np.zeros(len(records) + 1, bool)
+    starts_scope[[0, -1]] = True
+    for name in by:
+        codes = records[name].combine_chunks().dictionary_encode(null_encoding="encode").indices
+        starts_scope[1:-1] |= np.diff(codes.to_numpy()) != 0
+    bounds = np.flatnonzero(starts_scope).tolist()
+    scopes = list(zip(bounds, bounds[1:]))
+    # Only a chunk's first and last scope can go on in another chunk.
+    unfinished = scopes if resumable else sorted({scopes[0], scopes[-1]})
+
+    ticks, seconds = records["tick"].to_numpy(), records["second"].to_numpy()
+    columns, extras = dict(zip(records.column_names, records.columns)), []
+    for number, counter in enumerate(COUNTERS):
+        values = records[counter].to_numpy()
+        merges, rebookings, borders = replay_counter(
+            values, seconds, ticks, starts_scope, unfinished, span
         )
-        newest = [[0] * len(batch) for _ in COUNTERS]
-        rebookings = []
-        for row, second in enumerate(times):
-            if starts[row]:
-                resumed = json.loads(stored[row]) if stored[row] else [()] * len(COUNTERS)
-                counters = [_OpenBuckets(buckets) for buckets in resumed]
-            if not stored[row]:
-                for which, buckets in enumerate(counters):
-                    value = values[which][row]
-                    newest[which][row], moved = buckets.push(value, second, second - seconds)
-                    if moved and not warm_up[row]:
-                        rebookings += [(row, which, *entry) for entry in moved]
-            if resumable and (row + 1 == len(times) or starts[row + 1]):
-                stored[row] = json.dumps([list(buckets) for buckets in counters])
-
-        rows = batch.drop_columns(["_starts", "_warm_up"])
-        rows = _with_integers(rows, dict(zip((*HELD, *NEWEST), (*values, *newest))))
-        if resumable:
-            rows = _with_arrays(rows, {"open_buckets": pa.array(stored, batch["open_buckets"].type)})
-        yield rows.filter(pc.invert(batch["_warm_up"]))
-        if rebookings:
-            yield _rebooking_rows(rows, rebookings)
-
-
-def _rebooking_rows(rows: pa.RecordBatch, rebookings: list[tuple]) -> pa.RecordBatch:
-    """Ledger rows that add nothing to the exact totals, in the scope of the row that merged."""
-    causes, which, amounts, times = zip(*rebookings)
-    held = {
-        name: [amount if counter == own else 0 for counter, amount in zip(which, amounts)]
-        for own, name in enumerate(HELD)
-    }
-    blank = {"tick": [None] * len(causes), **dict.fromkeys(COUNTERS, [0] * len(causes))}
-    return _with_integers(rows.take(list(causes)), {"second": times, **held, **blank})
-
-
-def _with_integers(rows: pa.RecordBatch, columns: dict[str, Sequence]) -> pa.RecordBatch:
-    return _with_arrays(rows, {name: pa.array(data, pa.int64()) for name, data in columns.items()})
-
-
-def _with_arrays(rows: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    return pa.record_batch({**dict(zip(rows.schema.names, rows.columns)), **columns})
+        columns |= {HELD[number]: values, NEWEST[number]: np.where(merges, 2 * values, values)}
+        extras += [(row, {HELD[number]: amount, "second": second}) for row, amount, second in rebookings]
+        for (row, _), (steps, buckets) in zip(unfinished, borders):
+            border = {"counter": number, "steps": steps, "buckets": buckets}
+            extras.append((row, {"tick": ticks[row], "border": border}))
+
+    columns["border"] = pa.nulls(len(records), schema.field("border").type)
+    causes, entries = zip(*extras)
+    extra = pa.Table.from_pylist(list(entries), schema)
+    for name in by:
+        extra = extra.set_column(schema.get_field_index(name), name, records[name].take(list(causes)))
+    return pa.concat_tables([pa.table(columns, schema), extra.cast(schema)])
+
+
+def _link_borders(
+    batches: Iterable[pa.RecordBatch], by: Sequence[str], span: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    rows = (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch)))
+
+    def scope_and_counter(row: dict) -> tuple[dict, int]:
+        return {name: row[name] for name in by}, row["border"]["counter"]
+
+    for (scope, counter), chunks in groupby(rows, scope_and_counter):
+        buckets, held, pairs = OpenBuckets(span), HELD[counter], PAIRS[counter]
+        for border in (chunk["border"] for chunk in chunks):
+            entries = []
+            for value, second, count, tick in border["steps"]:
+                first_pair, end = tick + 2 * buckets.add(value, second, count), tick + 2 * count
+                if first_pair < end:
+                    marks = (first_pair - 1, first_pair), (end - 1, -first_pair)
+                    entries += [{**scope, "second": second, "tick": at, pairs: n} for at, n in marks]
+            buckets.extend(border["buckets"])
+            entries += [{**scope, held: amount, "second": second} for amount, second in buckets.settle()]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries, schema)
+        end = {"counter": counter, "steps": [], "buckets": list(buckets)}
+        yield pa.RecordBatch.from_pylist([{**scope, "border": end}], schema)

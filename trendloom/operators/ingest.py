@@ -26,8 +26,13 @@ def normalize_videos(
     details: DataFrame, categories: Dimension, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The accepted details as video records with all their hashtags, after the ``keep`` columns."""
+    return as_records(with_hashtags(details), categories, keep)
+
+
+def as_records(details: DataFrame, categories: Dimension, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`normalize_videos` for details that have their hashtags already."""
     return (
-        with_hashtags(categories.attach_to(accepted(details)))
+        categories.attach_to(accepted(details))
         .withColumn("category", F.coalesce("category", F.lit(UNKNOWN_CATEGORY)))
         .select(*keep, *RECORD_FIELDS)
     )

@@ -91,8 +91,3 @@ def approx_distinct_by_day(records: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(so_far).alias("tags_so_far"),
         )
     )
-
-
-def approx_distinct(tags: DataFrame) -> int:
-    """The estimated number of distinct values of ``hashtag``."""
-    return tags.agg(F.hll_sketch_estimate(F.hll_sketch_agg("hashtag", SKETCH_BITS))).first()[0]

@@ -10,20 +10,23 @@ function of the row alone: lost tasks recompute to the same result, and poor cut
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import constant
+from trendloom.operators.ranking import top_k
 from trendloom.session import TASK_ROWS, task_count
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 25
-BEFORE_ALL = -(2**63)
+
+# The column by which rows are dealt to tasks.
+TASK = "_task"
 
 
 class Ordering:
-    """The order of rows by the integer columns ``order``, within each value of the ``by`` columns.
+    """The order of rows by the number or string columns ``order``, within each value of ``by``.
 
     Null keys form a group of their own. Nulls in ``order`` come first, which is how streaming
     jobs put their carried state in front of new rows. The cuts are sampled from ``rows``; pass
@@ -40,7 +43,7 @@ class Ordering:
     ) -> None:
         self.order = list(order)
         self.by = list(by)
-        size = rows.count() if size is None else size
+        self.size = size = rows.count() if size is None else size
         self.tasks = min(MAX_RANGES, max(tasks, task_count(rows.sparkSession, size, TASK_ROWS)))
         self.cuts = self._sample_cuts(rows, size)
 
@@ -50,20 +53,23 @@ class Ordering:
         sums: Mapping[str, Column] | None = None,
         maxima: Mapping[str, Column] | None = None,
         previous: Mapping[str, Column] | None = None,
+        local: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Add running ``sums`` and ``maxima`` that include each row, and its predecessor's values.
 
         ``rows`` is read twice and shuffled once, so cache it if it is costly to compute. Without
         ``by``, the result is in order within each partition and from one partition to the next.
+        ``local`` adds columns that need nothing from other ranges.
         """
         keys = ["_range", *self.by]
-        in_range = Window.partitionBy("_task", *keys).orderBy(*self.order)
+        in_range = Window.partitionBy(TASK, *keys).orderBy(*self.order)
         so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranges = Window.partitionBy(*self.by).orderBy("_range")
         earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
 
         # Each result joins a part from the row's own range with a carry from the ranges before.
-        parts, carries, results = {}, {}, {}
+        parts, carries = dict(local or {}), {}
+        results = {name: F.col(name) for name in parts}
         for name, value in (sums or {}).items():
             part, carry = f"_part_{name}", f"_carry_{name}"
             parts[part] = F.sum(value).over(so_far)
@@ -81,39 +87,71 @@ class Ordering:
             carries[carry] = F.lag(F.array(F.max_by(value, F.struct(*self.order)))).over(ranges)
             results[name] = F.coalesce(part, carry)[0]
 
-        placed = self.with_range(rows)
-        # Only the first and the last key of a range can continue in another one, which bounds
-        # this table by two rows for each of at most MAX_RANGES ranges.
-        carried = (
-            placed.where(self._touches_cut())
-            .groupBy(*keys)
-            .agg(*(value.alias(name) for name, value in carries.items()))
-            .withColumnsRenamed({key: f"_of_{key}" for key in keys})
-        )
-        same_group = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
-        task = F.expr(f"int(_range * {self.tasks} div {len(self.cuts) + 1})")
-        dealt = placed.withColumn("_task", task).repartitionById(self.tasks, "_task")
-        windowed = dealt.withColumns(parts)
-        return windowed.join(F.broadcast(carried), same_group, "left").select(
+        windowed = self.deal(rows).withColumns(parts)
+        if carries:
+            # Only the first and the last key of a range can continue in another one, which bounds
+            # this table by two rows for each of at most MAX_RANGES ranges.
+            carried = (
+                self.with_range(rows)
+                .where(self._touches_cut())
+                .groupBy(*keys)
+                .agg(*(value.alias(name) for name, value in carries.items()))
+                .withColumnsRenamed({key: f"_of_{key}" for key in keys})
+            )
+            same_group = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
+            windowed = windowed.join(F.broadcast(carried), same_group, "left")
+        return windowed.select(
             *(name for name in rows.columns if name not in results),
             *(value.alias(name) for name, value in results.items()),
         )
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each partition holds consecutive ranges; adds ``_range`` and ``TASK``."""
+        task = F.expr(f"int(_range * {self.tasks} div {len(self.cuts) + 1})")
+        return self.with_range(rows).withColumn(TASK, task).repartitionById(self.tasks, TASK)
+
+    def sort_partitions(self, dealt: DataFrame) -> DataFrame:
+        """Sort dealt rows so that only a partition's first and last key can go on in another."""
+        key = [F.xxhash64(*self.by), *self.by] if self.by else []
+        return dealt.sortWithinPartitions(*key, *self.order)
+
+    def align(self, rows: DataFrame, multiple: int) -> Column:
+        """Move each cut forward until a ``multiple`` of rows lies before it.
+
+        This is for an order without keys or ties. The rows before each range are then known, so the
+        result, a ``local`` column for :meth:`running`, numbers all rows from 1 without another pass.
+        """
+        placed = self.with_range(rows)
+        leading = top_k(placed, self.order, multiple, ["_range"])
+        summaries = (
+            leading.groupBy("_range")
+            .agg(F.sort_array(F.collect_list(self._position())).alias("leading"))
+            .join(placed.groupBy("_range").count(), "_range")
+            .withColumn("before", F.sum("count").over(Window.orderBy("_range")) - F.col("count"))
+            .withColumn("skipped", F.pmod(-F.col("before"), F.lit(multiple)).cast("int"))
+            .where("0 < before AND skipped < count")
+        )
+        moved = sorted(summaries.selectExpr("before + skipped", "leading[skipped]").collect())
+        self.cuts = [cut for _, cut in moved]
+        before = constant([0, *(count for count, _ in moved)], "ARRAY<BIGINT>")[F.col("_range")]
+        return before + F.row_number().over(Window.partitionBy(TASK, "_range").orderBy(*self.order))
+
     def with_range(self, rows: DataFrame) -> DataFrame:
         """Add ``_range``, the number of cuts at or before each row.
 
         This is a binary search with one projection per bit, so it stays in generated code.
         """
         placed = rows.withColumns({"_position": self._position(), "_range": F.lit(0)})
+        kind = f"ARRAY<{placed.schema['_position'].dataType.simpleString()}>"
         for bit in reversed(range(len(self.cuts).bit_length())):
-            pivots = constant(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], "ARRAY<ARRAY<BIGINT>>")
+            pivots = constant([cut.asDict() for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)]], kind)
             passed = F.when(F.get(pivots, "_range") <= F.col("_position"), 1).otherwise(0)
             placed = placed.withColumn("_range", F.shiftleft("_range", 1).bitwiseOR(passed))
         return placed.drop("_position")
 
     def _position(self) -> Column:
-        key = [F.xxhash64(*self.by)] if self.by else []
-        return F.array(*key, *(F.coalesce(name, F.lit(BEFORE_ALL)) for name in self.order))
+        key = [F.xxhash64(*self.by).alias("_key")] if self.by else []
+        return F.struct(*key, *self.order)
 
     def _touches_cut(self) -> Column:
         if not (self.by and self.cuts):
@@ -123,9 +161,11 @@ class Ordering:
         cut_keys = ", ".join(sorted({f"{cut[0]}L" for cut in self.cuts}))
         return F.expr(f"xxhash64({key}) IN ({cut_keys})")
 
-    def _sample_cuts(self, rows: DataFrame, size: int) -> list[list[int]]:
+    def _sample_cuts(self, rows: DataFrame, size: int) -> list[Row]:
         ranges = min(MAX_RANGES, RANGES_PER_TASK * self.tasks)
         wanted = min(size, ranges * SAMPLES_PER_RANGE)
         sample = rows.select(self._position()).sample(wanted / max(size, 1), seed=0).collect()
-        positions = sorted(row[0] for row in sample)
+        positions = sorted(
+            (row[0] for row in sample), key=lambda row: [(value is not None, value) for value in row]
+        )
         return [positions[n * len(positions) // ranges] for n in range(1, ranges) if positions]

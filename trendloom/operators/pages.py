@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendloom.operators.ordering import Ordering
 from trendloom.operators.ranking import top_k, with_place
 from trendloom.operators.reports import (
     ARCHIVE_KEY,
@@ -16,6 +17,7 @@ from trendloom.operators.reports import (
     METRICS_LOG,
     Reports,
     known_logs,
+    mix_logs,
     stack_logs,
 )
 from trendloom.schemas import REPORT_FIELDS
@@ -24,30 +26,48 @@ PAGE_ROWS = 10
 ARCHIVE_ORDER = ("batch_id", "row_no")
 
 
+def page_rows(name: str) -> int:
+    """How many rows of a log its page shows."""
+    return 1 if name == METRICS_LOG else PAGE_ROWS
+
+
 def page(name: str, log: DataFrame, saving_order: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:
     """The rows shown from one log, with their ``line_no``: newest first, but categories by views."""
     newest_first = [F.desc(column) for column in saving_order]
-    shown = top_k(log, newest_first, 1 if name == METRICS_LOG else PAGE_ROWS, name="line_no")
+    shown = top_k(log, newest_first, page_rows(name), name="line_no")
     if name == CATEGORY_LOG:
         shown = with_place(shown, [F.desc_nulls_last("total_views"), "line_no"], name="line_no")
     return shown.select("line_no", *log.columns)
 
 
-def as_archived(shown: Reports, archive: DataFrame) -> DataFrame:
-    """The lines of all pages in one table, each with every value that the archive has for it."""
-    # At most a page of rows for each of the five logs.
-    lines = F.broadcast(stack_logs(shown).select("line_no", *ARCHIVE_KEY))
-    rows = archive.join(lines, list(ARCHIVE_KEY))
-    return rows.select("log_name", "line_no", *ARCHIVE_ORDER, *REPORT_FIELDS).distinct()
+def recent_rows(archive: DataFrame) -> DataFrame:
+    """The rows of a mixed table that some page needs, with their ``recency`` in their log.
 
+    Copies share a dense rank, so every task keeps only a page of each log before the shuffle.
+    """
+    newest_first = Window.partitionBy("log_name").orderBy(*map(F.desc, ARCHIVE_ORDER))
+    return (
+        known_logs(archive)
+        .withColumn("recency", F.dense_rank().over(newest_first))
+        .where(F.col("recency") <= PAGE_ROWS)
+        .where((F.col("log_name") != METRICS_LOG) | (F.col("recency") == 1))
+        .select("log_name", "recency", *ARCHIVE_ORDER, *REPORT_FIELDS)
+        .distinct()
+    )
 
-def recent_rows(archive: DataFrame) -> DataFrame:
-    """The rows of a mixed table that some page needs, with their ``recency`` in their log."""
-    values = [*ARCHIVE_ORDER, *REPORT_FIELDS]
-    rows = known_logs(archive).select("log_name", *values).distinct()
-    newest = top_k(rows, [F.desc(c) for c in ARCHIVE_ORDER], PAGE_ROWS, ["log_name"], "recency")
-    is_shown = (F.col("log_name") != METRICS_LOG) | (F.col("recency") == 1)
-    return newest.where(is_shown).select("log_name", "recency", *values)
+
+def as_archived(shown: Reports, recent: DataFrame) -> DataFrame:
+    """The lines of all pages in one table, each with every value of its row in :func:`recent_rows`."""
+    lines = stack_logs(shown).select("line_no", *ARCHIVE_KEY).join(recent, list(ARCHIVE_KEY))
+    return lines.select("log_name", "line_no", *ARCHIVE_ORDER, *REPORT_FIELDS)
+
+
+def with_places(logs: Reports, shown: Reports, saving_order: Sequence[str]) -> DataFrame:
+    """All logs in one table, each row with its ``save_no`` and, if a page shows it, its ``line_no``."""
+    rows, key = mix_logs(logs), ["log_name", *saving_order]
+    numbered = Ordering(rows, saving_order, ["log_name"]).running(rows, sums={"save_no": F.lit(1)})
+    # At most a page of rows for each of the five logs.
+    return numbered.join(F.broadcast(stack_logs(shown).select("line_no", *key)), key, "left")
 
 
 def latest_batches(archive: DataFrame) -> DataFrame:

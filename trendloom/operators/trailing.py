@@ -40,18 +40,20 @@ def window_sums(
     by: Sequence[str] = (),
     seconds: int = HOUR_SECONDS,
     expiring: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add ``total_<amount>``: the sum over rows so far that are less than ``seconds`` old.
 
     Rows follow one another by ``second`` and then ``order``. Rows with a null ``order`` are
     carried over from earlier input: they count, but are not returned. Amounts expire by the second
-    they arrived in, unless ``expiring`` books them under other seconds.
+    they arrived in, unless ``expiring`` books them under other seconds. Pass ``size`` if the number
+    of rows is roughly known.
     """
     expiries = per_second(arrivals if expiring is None else expiring, amounts, by).withColumns(
         {"second": F.col("second") + seconds, **{name: -F.col(name) for name in amounts}}
     )
     changes = arrivals.unionByName(expiries, allowMissingColumns=True)
-    totals = Ordering(arrivals, ["second", order], by).running(
+    totals = Ordering(arrivals, ["second", order], by, size).running(
         changes, sums={f"total_{name}": F.col(name) for name in amounts}
     )
     return totals.where(F.col(order).isNotNull())
@@ -68,12 +70,12 @@ def trailing_totals(
     return totals.select("seq", *by, F.col("total_records").alias("records"), *TOTALS)
 
 
-def batch_totals(batches: DataFrame, seconds: int = HOUR_SECONDS) -> DataFrame:
-    """The exact totals at the end of each batch. ``second`` must never fall along the batches."""
-    steps = per_second(batches, COUNTERS, ["batch_id"])
-    is_last = F.col("second") == F.max("second").over(Window.partitionBy("batch_id"))
+def batch_totals(batches: DataFrame, by: Sequence[str], seconds: int = HOUR_SECONDS) -> DataFrame:
+    """The exact totals at the end of each batch. ``second`` must never fall along ``batch_id``."""
+    steps = per_second(batches, COUNTERS, by)
+    is_last = F.col("second") == F.max("second").over(Window.partitionBy(*by))
     totals = window_sums(steps.withColumn("is_last", is_last), COUNTERS, "batch_id", (), seconds)
-    return totals.where("is_last").select("batch_id", *TOTALS)
+    return totals.where("is_last").select(*by, *TOTALS)
 
 
 def unexpired(

@@ -1,25 +1,29 @@
 """Queries that give the dashboard its data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendloom.jobs.dashboard import Dashboard
-from trendloom.jobs.reporting import import_archive
+from trendloom.jobs.reporting import ARCHIVE_LOAD, import_archive
 from trendloom.operators import pages
 from trendloom.operators.hashtags import cloud_weights
 from trendloom.operators.reports import CATEGORY_LOG, HASHTAG_LOG, split_logs
+from trendloom.schemas import REPORT_FIELDS
 from trendloom.session import checkpoint, fresh_folder
 from trendloom.sources.inputs import read_table, stream_table
-from trendloom.sources.result_logs import ResultLogs
+from trendloom.sources.result_logs import SAVING_ORDER, ResultLogs
+from trendloom.streaming.consumer import RecordConsumer
 from trendloom.streaming.dashboard import RecentResults
 from trendloom.streaming.stages import run_stages
 
 
 def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the archive into typed logs, store their pages, and return the archived rows shown."""
-    archive, output = read_table(spark, data_dir, "report_archive"), fresh_folder(spark, "dashboard")
+    """Move the end of the archive into typed logs, store their pages, and return the rows shown."""
+    recent = checkpoint(pages.recent_rows(read_table(spark, data_dir, "report_archive")))
+    output = fresh_folder(spark, "dashboard")
     logs = ResultLogs(spark, f"{output}/logs")
-    import_archive(archive, logs)
-    return pages.as_archived(Dashboard(spark, f"{output}/pages").refresh(logs), archive)
+    logs.append(split_logs(recent), ARCHIVE_LOAD)
+    return pages.as_archived(Dashboard(spark, f"{output}/pages").refresh(logs), recent)
 
 
 def dashboard_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +43,22 @@ def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_table(spark, data_dir, "report_archive")).result()
 
 
+def stream_store_and_show_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An ORC store of the archived logs, after a consumer has added the reports of the records to it.
+
+    Each row has its place in its log's saving order, and its line if a page now shows it.
+    """
+    output = fresh_folder(spark, "store")
+    logs, dashboard = ResultLogs(spark, f"{output}/logs", "orc"), Dashboard(spark, f"{output}/pages")
+    import_archive(read_table(spark, data_dir, "report_archive"), logs)
+    consumer = RecordConsumer(spark, f"{output}/consumer", logs=logs, followers=[dashboard.refresh])
+    consumer.catch_up(stream_table(spark, data_dir, "video_records"))
+
+    is_new = (F.col("load_no") > logs.loads().index(ARCHIVE_LOAD)).alias("is_new")
+    rows = pages.with_places(logs.read(), dashboard.read(), list(SAVING_ORDER))
+    return rows.select("log_name", "save_no", is_new, "line_no", *REPORT_FIELDS)
+
+
 def responses_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category page after producer, consumer and dashboard have run over the responses."""
     shown = run_stages(

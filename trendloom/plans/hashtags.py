@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendloom.functions.tags import is_ascii_tag
 from trendloom.jobs import stores
 from trendloom.operators import hashtags, novelty
-from trendloom.operators.batching import BY_BATCH, full_batches
+from trendloom.operators.batching import WITHIN_BATCH, full_batches
 from trendloom.operators.bloom import BloomFilters, passed_tags
 from trendloom.session import checkpoint, fresh_folder
 from trendloom.sources.inputs import read_table, stream_table
@@ -82,7 +82,7 @@ def category_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_hashtag_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's first ten ASCII tags as the line of text that a word cloud is drawn from."""
     batches = full_batches(read_table(spark, data_dir, "video_records"))
-    return hashtags.first_hashtags(batches, BY_BATCH).select(
+    return hashtags.first_hashtags(batches, WITHIN_BATCH).select(
         "batch_id",
         F.size("hashtags").alias("tag_count"),
         F.array_join("hashtags", " ").alias("cloud_text"),
@@ -103,10 +103,8 @@ def stream_expiring_seen_hashtags(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_bloom_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed records with known tags stripped by filters that start from earlier runs."""
-    seen = read_table(spark, data_dir, "seen_hashtags").select("hashtag")
-    coming = hashtags.explode_hashtags(read_table(spark, data_dir, "video_records"))
-    layout = BloomFilters.sized_for(novelty.approx_distinct(seen.union(coming.select("hashtag"))))
-    job = BloomFirstSeen(spark, fresh_folder(spark, "bloom"), layout, seen)
+    seen = read_table(spark, data_dir, "seen_hashtags")
+    job = BloomFirstSeen(spark, fresh_folder(spark, "bloom"), seen)
     filtered = job.catch_up(stream_table(spark, data_dir, "video_records")).result()
     return filtered.select("seq", "video_id", "hashtags")
 

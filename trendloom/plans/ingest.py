@@ -11,6 +11,7 @@ from trendloom.operators.hashtags import explode_hashtags
 from trendloom.session import fresh_folder
 from trendloom.sources.inputs import read_table, stream_table
 from trendloom.sources.topics import FolderTopic
+from trendloom.streaming.outcomes import HitOutcomes, polls_and_answers
 from trendloom.streaming.producer import Producer
 
 
@@ -102,3 +103,20 @@ def stream_ingest_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Producer(spark, output, read_table(spark, data_dir, "category_responses"), topic)
     job.catch_up(stream_table(spark, data_dir, "detail_responses"))
     return topic.read_as(spark, schemas.RECORD)
+
+
+def stream_bounded_memory_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of a producer that keeps tags in Bloom filters, and starts from earlier runs."""
+    output = fresh_folder(spark, "producer")
+    topic, seen = FolderTopic(f"{output}/topic"), read_table(spark, data_dir, "seen_hashtags")
+    categories = read_table(spark, data_dir, "category_responses")
+    job = Producer(spark, output, categories, topic, seen, compact=True)
+    job.catch_up(stream_table(spark, data_dir, "detail_responses"))
+    return topic.read_as(spark, schemas.RECORD).drop("ingest_ts")
+
+
+def stream_hit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each search hit is accepted, rejected or still waiting, as kept up to date."""
+    streams = (stream_table(spark, data_dir, name) for name in ("search_responses", "detail_responses"))
+    job = HitOutcomes(spark, fresh_folder(spark, "outcomes"))
+    return job.catch_up(polls_and_answers(*streams)).result()

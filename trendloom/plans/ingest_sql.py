@@ -118,3 +118,12 @@ SELECT * EXCLUDE (seq) FROM published
 STREAM_INGEST_AND_PUBLISH = f"""
 WITH {VIDEOS}, records AS (SELECT * FROM videos), {_FIRST_SEEN} SELECT * FROM published
 """
+
+STREAM_HIT_OUTCOMES = f"""
+WITH {_HITS}, {DETAILS}
+SELECT hits.search_seq, hit_pos, hits.video_id, count(seq) AS attempts, max(seq) AS detail_seq,
+       CASE WHEN attempts = 0 THEN 'waiting'
+            WHEN arg_max(reject_reason IS NULL, seq) THEN 'accepted' ELSE 'rejected' END AS outcome
+FROM hits LEFT JOIN details ON details.search_seq = hits.search_seq AND requested_id = hits.video_id
+GROUP BY hits.search_seq, hit_pos, hits.video_id
+"""

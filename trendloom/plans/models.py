@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.jobs import analysis, training
-from trendloom.operators import attribution
-from trendloom.operators.batching import BY_BATCH, full_batches
+from trendloom.operators import attribution, validation
+from trendloom.operators.batching import WITHIN_BATCH, full_batches
 from trendloom.operators.logistic import LinearModel
+from trendloom.operators.ordering import TASK
 from trendloom.session import fresh_folder
 from trendloom.sources.inputs import read_table, stream_table
 from trendloom.sources.models import newest_model
@@ -45,6 +46,12 @@ def explain_video_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cross_validate_trending_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log loss, accuracy and ROC area of the trending model on each of five held-out folds."""
+    records = read_table(spark, data_dir, "video_records")
+    return validation.cross_validate(records, read_table(spark, data_dir, "video_labels"))
+
+
 def batch_fit_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the explanation job, a model per batch, and return each occurrence's attribution."""
     records = read_table(spark, data_dir, "video_records")
@@ -67,9 +74,9 @@ def explain_first_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's output for the first tag of each batch, explained feature by feature."""
     model = _saved_model(spark, data_dir)
     openers = full_batches(read_table(spark, data_dir, "video_records")).where("row_no = 1")
-    firsts = attribution.first_tag_slots(openers, BY_BATCH, model.slots)
-    steps = attribution.explain_steps(firsts.withColumns(model.columns()), BY_BATCH)
-    return steps.drop("base_value")
+    firsts = attribution.first_tag_slots(openers, WITHIN_BATCH, model.slots)
+    steps = attribution.explain_steps(firsts.withColumns(model.columns()), WITHIN_BATCH)
+    return steps.drop("base_value", TASK)
 
 
 def stream_score_videos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from trendloom.jobs import analysis, training
 from trendloom.operators import components, dense, features, neighbours, similarity
-from trendloom.operators.batching import BY_BATCH, full_batches
+from trendloom.operators.batching import WITHIN_BATCH, full_batches
+from trendloom.operators.ordering import TASK
 from trendloom.session import fresh_folder
 from trendloom.sources.inputs import read_table
 
@@ -38,7 +39,7 @@ def hashtag_lsh_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ordered pairs of a batch's occurrences whose vectors are closer than 1."""
     weighted = _batch_features(spark, data_dir).withColumn("video", F.col("video_id"))
-    return similarity.similar_pairs(weighted, BY_BATCH, ["seq", "pos", "video"]).select(
+    return similarity.similar_pairs(weighted, WITHIN_BATCH, ["seq", "pos", "video"]).select(
         "batch_id", "seq_a", "pos_a", "seq_b", "pos_b", "video_a", "video_b", "distance"
     )
 
@@ -51,7 +52,7 @@ def batch_hashtag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos of each batch, grouped by chains of similar pairs."""
-    return similarity.similarity_components(_batch_features(spark, data_dir), BY_BATCH)
+    return similarity.similarity_components(_batch_features(spark, data_dir), WITHIN_BATCH).drop(TASK)
 
 
 def shared_tag_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +71,5 @@ def dense_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.batch_tfidf(full_batches(read_table(spark, data_dir, "video_records")), BY_BATCH)
+    batches = full_batches(read_table(spark, data_dir, "video_records"))
+    return features.batch_tfidf(batches, WITHIN_BATCH)

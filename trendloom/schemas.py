@@ -31,6 +31,9 @@ VIDEO = ddl(VIDEO_FIELDS)
 RECORD_FIELDS = {"seq": "BIGINT", "ingest_ts": "TIMESTAMP", **VIDEO_FIELDS}
 RECORD = ddl(RECORD_FIELDS)
 
+# What tells a record or a response from all others, even from those of a run that counts afresh.
+ARRIVAL = ("seq", "ingest_ts")
+
 RESPONSE = "seq BIGINT, ingest_ts TIMESTAMP, body STRING"
 
 DETAIL_RESPONSE = (

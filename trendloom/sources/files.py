@@ -3,7 +3,7 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 SAFE_NAME = re.compile(r"\w[\w.=@+-]*")
 
@@ -18,6 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -45,25 +46,37 @@ class Folder:
         """The names of the finished subfolders, sorted."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._root))
+        # Joined in the JVM, a long listing crosses to Python in one call.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        found = f",{listing}".split(f",{self._files.makeQualified(self._root)}/")[1:]
+        if len(found) != len(paths):
+            found = [path.getName() for path in paths]
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def mark(self, name: str) -> None:
         """Make an empty subfolder, as a record that something has been done."""
         self._make(self._child(name))
 
-    def write_once(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        """Write ``rows`` as a subfolder, unless that subfolder exists.
+    def write_once(self, name: str, writer: DataFrameWriter, in_order: bool = False) -> None:
+        """Let ``writer`` save a subfolder, unless that subfolder exists.
 
         The files are written under a name that readers skip and are then renamed, so a write that
-        fails or is interrupted leaves nothing visible and can simply be repeated.
+        fails or is interrupted leaves nothing visible and can simply be repeated. With ``in_order``
+        the files are dated by partition, since a file stream takes the oldest first.
         """
         if self.has(name):
             return
         staging = f"_staging-{uuid.uuid4().hex}"
         self._written.add(staging)
         try:
-            rows.write.save(self.path_of(staging), file_format)
+            writer.save(self.path_of(staging))
+            if in_order:
+                self._date_by_name(staging)
             if self.has(name) or not self._files.rename(self._child(staging), self._child(name)):
                 raise OSError(f"could not publish {self.path_of(name)}; is another writer running?")
         finally:
@@ -76,6 +89,12 @@ class Folder:
             self._files.delete(self._child(name), True)
             self._written.remove(name)
 
+    def _date_by_name(self, name: str) -> None:
+        statuses = self._files.listStatus(self._child(name))
+        first = min(status.getModificationTime() for status in statuses)
+        for n, path in enumerate(sorted((status.getPath() for status in statuses), key=str)):
+            self._files.setTimes(path, first + n, -1)
+
     def _make(self, hadoop_path) -> None:
         if not self._files.mkdirs(hadoop_path):
             raise OSError(f"could not create {hadoop_path}")

@@ -1,6 +1,7 @@
 """The input tables of a data folder, which holds each as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from trendloom import schemas
 from trendloom.sources.files import escape_glob
@@ -25,13 +26,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader whose micro-batches take the ``max_files`` oldest new files, or else all of them."""
+    reader = spark.readStream
+    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_files: int | None = None
+) -> DataFrame:
     """One input table as a stream of its files.
 
-    Unless ``options`` limit it, a micro-batch takes every file that has landed. Jobs order the
-    rows of a micro-batch themselves, so a stored table may be in any order.
+    Jobs order the rows of a micro-batch themselves, so a stored table may be in any order. With
+    ``max_files``, a job that depends on the order needs files that landed in that order.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options)
+    reader = file_stream(spark, max_files).schema(TABLE_SCHEMAS[name])
     # A table is a file or a folder of files, and only a glob lets a stream read either.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 

@@ -1,18 +1,20 @@
 """The five append-only result logs that the analysis writes and the dashboard reads."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.operators.reports import LOG_COLUMNS, Reports
 from trendloom.schemas import REPORT_FIELDS, ddl
 from trendloom.session import run_together
+from trendloom.sources.files import Folder
 from trendloom.sources.tables import AppendTable
 
-# Each topic partition numbers its own batches, so the micro-batch comes first in the saving
-# order. Logs that are not written from a topic have 0 for both.
-SAVING_ORDER = {"epoch": "BIGINT", "batch_id": "BIGINT", "partition_id": "BIGINT", "row_no": "INT"}
+# Every run and every topic partition numbers its own batches, so the load comes first in the saving
+# order. Logs that are not written from a topic have partition 0.
+SAVING_ORDER = {"load_no": "BIGINT", "batch_id": "BIGINT", "partition_id": "BIGINT", "row_no": "INT"}
 
 
 def log_schema(name: str) -> str:
@@ -22,23 +24,47 @@ def log_schema(name: str) -> str:
 
 
 class ResultLogs:
-    """A folder with one typed table per log."""
+    """A folder with one typed table per log, in any file format. Runs may follow one another in it."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
         self.tables = {
-            name: AppendTable(spark, f"{path}/{name}", log_schema(name)) for name in LOG_COLUMNS
+            name: AppendTable(spark, f"{path}/{name}", log_schema(name), file_format, options)
+            for name in LOG_COLUMNS
         }
+        self._numbers = Folder(spark, f"{path}/loads")
 
-    def append(self, reports: Reports, load: str | int, epoch: int = 0) -> None:
+    def loads(self) -> list[str]:
+        """The names of all loads that have been begun; a load's index is its ``load_no``."""
+        return [name.partition("-")[2] for name in self._numbers.names()]
+
+    def append(self, reports: Reports, load: str) -> None:
         """Append one load to each log given. Any failure raises; a retry adds what is missing."""
+        loads = self.loads()
+        load_no = loads.index(load) if load in loads else len(loads)
+        self._numbers.mark(f"{load_no:010d}-{load}")
         writes = []
         for name, rows in reports.items():
             partition = F.col("partition_id") if "partition_id" in rows.columns else F.lit(0)
-            rows = rows.withColumns({"epoch": F.lit(epoch), "partition_id": partition})
+            rows = rows.withColumns({"load_no": F.lit(load_no), "partition_id": partition})
             writes.append(partial(self.tables[name].append, rows, load))
         run_together(self.spark, writes)
 
     def read(self) -> Reports:
         """All five logs by name; one that was never written is empty."""
         return {name: table.read() for name, table in self.tables.items()}
+
+    def read_end(self, name: str, rows: int) -> DataFrame:
+        """The newest loads of one log: enough of them to hold its last ``rows`` rows."""
+        table, loads, count = self.tables[name], self.loads(), 1
+        while True:
+            end = table.read_loads(filter(table.has, loads[-count:]))
+            if count >= len(loads) or len(end.select().take(rows)) == rows:
+                return end
+            count *= 4

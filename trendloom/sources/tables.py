@@ -1,18 +1,21 @@
-"""Parquet tables that are safe under retries: every write has a name and happens at most once.
+"""Stored tables that are safe under retries: every write has a name and happens at most once.
 
 Each table has a single writer and any number of readers. One that was never written reads as
 empty, and a failed write raises and leaves the table as it was.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.sources.files import Folder, escape_glob
 
 KEPT_SNAPSHOTS = 3
-MAX_DELTAS = 8
+FAN_IN = 8
+BUCKET_BYTES = 32 * 2**20
+MAX_BUCKETS = 2**15
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -22,15 +25,27 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class StoredTable:
-    """A folder of Parquet data under a declared schema."""
+    """A folder of data under a declared schema, in Parquet unless the caller asks otherwise."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
         self.schema = schema
+        self.file_format, self.options = file_format, options or {}
         self.folder = Folder(spark, path)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(empty_table(self.spark, self.schema).schema)
+
     def _write(self, name: str, rows: DataFrame) -> None:
-        self.folder.write_once(name, rows.to(empty_table(self.spark, self.schema).schema))
+        writer = self._conformed(rows).write.format(self.file_format).options(**self.options)
+        self.folder.write_once(name, writer)
 
     def _read(self, names: Sequence[str]) -> DataFrame:
         return self._scan([self.folder.path_of(name) for name in names])
@@ -38,8 +53,8 @@ class StoredTable:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(escape_glob, paths))
+        reader = self.spark.read.schema(self.schema).options(recursiveFileLookup=True, **self.options)
+        return reader.load([escape_glob(path) for path in paths], self.file_format)
 
 
 class AppendTable(StoredTable):
@@ -49,6 +64,14 @@ class AppendTable(StoredTable):
         """Add a load. A load of the same name that is delivered again adds nothing."""
         self._write(f"load={load}", rows)
 
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose ``key`` the table lacks, if there are any, as the next numbered load."""
+        number = len(self.loads())
+        if number:
+            rows = rows.join(self.read(), list(key), "left_anti")
+        if not (number and rows.isEmpty()):
+            self.append(rows, number)
+
     def has(self, load: str | int) -> bool:
         """Whether a load has been appended."""
         return self.folder.has(f"load={load}")
@@ -60,9 +83,13 @@ class AppendTable(StoredTable):
     def read(self, load: str | int | None = None) -> DataFrame:
         """All rows, or those of one load."""
         if load is not None:
-            return self._read([f"load={load}"])
+            return self.read_loads([load])
         return self._scan([self.folder.path] if self.folder.exists() else [])
 
+    def read_loads(self, loads: Iterable[str | int]) -> DataFrame:
+        """The rows of some loads."""
+        return self._read([f"load={load}" for load in loads])
+
 
 class SnapshotTable(StoredTable):
     """A small table that is replaced whole, such as a ranking or the state of a stream."""
@@ -85,12 +112,26 @@ class SnapshotTable(StoredTable):
             self.folder.discard_own(f"version={outdated}")
 
 
+class Part(NamedTuple):
+    """A folder of a :class:`MergeTable`: the loads numbered ``first`` to ``last``, combined."""
+
+    first: int
+    last: int
+    buckets: int = 1
+    load: str = ""
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:010d}-{self.last:010d}-{self.buckets}-{self.load}"
+
+
 class MergeTable(StoredTable):
     """A large table with one row per key, into which loads are inserted and updated.
 
-    ``combine`` reduces rows to one per key, in any grouping and order. Rewriting the table for
-    every load would cost its whole size each time, so a load is stored as a delta that readers
-    combine with the base, and the base is rewritten only when ``max_deltas`` have gathered.
+    ``combine`` reduces rows to one per key, in any grouping and order. A load is stored as a part of
+    its own, which readers combine with the others. Whenever ``fan_in`` parts of equally many loads
+    have gathered they become one, so a row is rewritten only a logarithmic number of times. Large
+    parts are then split into buckets by a hash of ``key``, a list of SQL expressions.
     """
 
     def __init__(
@@ -98,55 +139,98 @@ class MergeTable(StoredTable):
         spark: SparkSession,
         path: str,
         schema: str,
+        key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        max_deltas: int = MAX_DELTAS,
+        fan_in: int = FAN_IN,
+        bucket_bytes: int = BUCKET_BYTES,
     ) -> None:
         super().__init__(spark, path, schema)
-        self.combine = combine
-        self.max_deltas = max_deltas
+        self.key, self.combine = key, combine
+        self.fan_in, self.bucket_bytes = fan_in, bucket_bytes
+
+    def is_new(self) -> bool:
+        """Whether no load has been merged yet."""
+        return not self.folder.names()
 
     def loads(self) -> list[str]:
         """The names of the loads merged so far."""
-        names = (part.split("-", 2)[2] for part in self.folder.names())
-        return [name for name in names if name]
+        return [part.load for part in self._parts() if part.load]
 
     def merge(self, rows: DataFrame, load: str | int) -> None:
         """Merge a load that has one row per key, unless a load of that name is in already."""
-        if str(load) in self.loads():
+        parts = self._parts()
+        if any(part.load == str(load) for part in parts):
             return
-        self._add_part("delta" if self.folder.names() else "base", rows, load)
-        if len(self._live_parts()) > self.max_deltas:
-            self.compact()
+        number = max((part.last for part in parts), default=-1) + 1
+        live = [*_uncovered(parts), Part(number, number, load=str(load))]
+        self._write(live[-1].name, rows)
+
+        span = 1
+        while (number + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        self._fold([part for part in live if part.first > number - span])
 
     def compact(self) -> None:
-        """Fold the deltas into a new base, which then reads without a shuffle."""
-        if len(self._live_parts()) > 1:
-            self._add_part("base", self.read())
+        """Fold all parts into one, which then reads without a shuffle."""
+        self._fold(_uncovered(self._parts()))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = self._live_parts()
-        return self.combine(self._read(parts)) if len(parts) > 1 else self._read(parts)
+        live = _uncovered(self._parts())
+        rows = self._read([part.name for part in live])
+        return self.combine(rows) if len(live) > 1 else rows
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys, given in the table's own types. Only their buckets are read."""
+        live = _uncovered(self._parts())
+        most = max((part.buckets for part in live), default=1)
+        touched = keys.select(self._bucket(most)).distinct().collect() if most > 1 else []
+        paths = [self.folder.path_of(part.name) for part in live if part.buckets == 1]
+        for part in live:
+            if part.buckets > 1:
+                folder = Folder(self.spark, self.folder.path_of(part.name))
+                wanted = {f"bucket={bucket % part.buckets}" for (bucket,) in touched}
+                paths += map(folder.path_of, wanted.intersection(folder.names()))
+
+        wanted = keys.select(F.struct(*keys.columns).alias("_wanted")).distinct()
+        is_wanted = F.struct(*keys.columns) == F.col("_wanted")
+        return self.combine(self._scan(paths).join(wanted, is_wanted, "left_semi"))
 
     def forget_history(self) -> None:
-        """Drop this object's own parts from before the last two bases, and their load names.
+        """Drop this object's own parts that were folded before the last fold, and their load names.
 
         This suits a stream, which only ever delivers its newest load again.
         """
-        parts = self.folder.names()
-        for start in _base_indexes(parts)[-2:-1]:
-            for outdated in parts[:start]:
-                self.folder.discard_own(outdated)
-
-    def _add_part(self, kind: str, rows: DataFrame, load: str | int = "") -> None:
-        parts = self.folder.names()
-        number = int(parts[-1].split("-")[0]) + 1 if parts else 0
-        self._write(f"{number:010d}-{kind}-{load}", rows)
-
-    def _live_parts(self) -> list[str]:
-        parts = self.folder.names()
-        return parts[max(_base_indexes(parts), default=0) :]
-
-
-def _base_indexes(parts: Sequence[str]) -> list[int]:
-    return [index for index, part in enumerate(parts) if part.split("-")[1] == "base"]
+        parts = self._parts()
+        last_fold = max((part.last for part in parts if not part.load), default=0)
+        earlier = [part for part in parts if part.load or part.last < last_fold]
+        for outdated in set(earlier) - set(_uncovered(earlier)):
+            self.folder.discard_own(outdated.name)
+
+    def _fold(self, parts: Sequence[Part]) -> None:
+        size = sum(self.folder.size_of(part.name) for part in parts)
+        buckets = min(MAX_BUCKETS, 1 << (size // self.bucket_bytes).bit_length())
+        if len(parts) > 1 or parts and buckets > parts[0].buckets == 1:
+            folded = Part(parts[0].first, parts[-1].last, buckets)
+            rows = self._conformed(self.combine(self._read([part.name for part in parts])))
+            writer = rows.write
+            if buckets > 1:
+                dealt = rows.withColumn("bucket", self._bucket(buckets)).repartition("bucket")
+                writer = dealt.write.partitionBy("bucket")
+            self.folder.write_once(folded.name, writer.format(self.file_format))
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*map(F.expr, self.key)), F.lit(buckets))
+
+    def _parts(self) -> list[Part]:
+        fields = (name.split("-", 3) for name in self.folder.names())
+        return [Part(int(first), int(last), int(buckets), load) for first, last, buckets, load in fields]
+
+
+def _uncovered(parts: Iterable[Part]) -> list[Part]:
+    """The parts that have not been folded into another of them, oldest first."""
+    live: list[Part] = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.last, -part.buckets)):
+        if not live or part.first > live[-1].last:
+            live.append(part)
+    return live

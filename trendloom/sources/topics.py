@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.sources.files import Folder, escape_glob
+from trendloom.sources.inputs import file_stream
 from trendloom.sources.tables import empty_table
 
 
@@ -27,13 +28,16 @@ class FolderTopic:
     """A topic kept as files of JSON lines. A load is published exactly once.
 
     A message's ``seq`` serves as its offset, so the folder should carry one source of records.
+    A subscriber's micro-batch takes at most ``max_files``, in the order they were published in.
     """
 
     path: str
+    max_files: int | None = None
 
     def publish(self, messages: DataFrame, load: str) -> None:
         """Write the ``value`` column as a named load, unless it is there already."""
-        Folder(messages.sparkSession, self.path).write_once(f"load={load}", messages, "text")
+        folder = Folder(messages.sparkSession, self.path)
+        folder.write_once(f"load={load}", messages.write.format("text"), in_order=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far, as ``value``."""
@@ -52,7 +56,7 @@ class FolderTopic:
         A line without them gets partition -1 and no time, for which consumers reject it.
         """
         Folder(spark, self.path).create()
-        lines = spark.readStream.text(escape_glob(self.path), recursiveFileLookup=True)
+        lines = file_stream(spark, self.max_files).text(escape_glob(self.path), recursiveFileLookup=True)
         place = F.from_json("value", "seq BIGINT, ingest_ts TIMESTAMP")
         is_placed = F.col("seq").isNotNull()
         return lines.select("value", F.inline(F.array(place))).select(

@@ -1,11 +1,9 @@
 """What all streaming jobs share: starting, checkpointing and dropping redeliveries."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,9 +12,7 @@ from trendloom.operators.ordering import Ordering
 from trendloom.session import cached, settings, shuffle_partitions, task_count
 from trendloom.sources.files import Folder
 from trendloom.sources.tables import SnapshotTable
-
-# Kafka's default retention: a broker cannot deliver again what it no longer holds.
-REDELIVERY_HORIZON = "7 days"
+from trendloom.streaming.intake import Delivery, Intake
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -34,6 +30,9 @@ class StreamJob(ABC):
     # A job with a stateless stream and a single write can leave its micro-batches uncached.
     caches_batches = True
 
+    # A job that must not see a row twice, or that depends on the order, says how rows are delivered.
+    delivery: Delivery | None = None
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
@@ -73,12 +72,20 @@ class StreamJob(ABC):
             query.stop()
         return self
 
+    def run_id(self) -> str:
+        """A name that stays with the output folder, to tell this job's loads from those of others."""
+        started = Folder(self.spark, f"{self.output}/started")
+        if not started.names():
+            started.mark(uuid.uuid4().hex[:12])
+        return started.names()[0]
+
     def _on_batch(self, rows: DataFrame, epoch: int) -> None:
         Folder(self.spark, self.output).mark("started")
         if not self.caches_batches:
             self.step(rows, epoch)
             return
-        with cached(rows):
+        intake = self.delivery and Intake(self.spark, self.output, self.delivery)
+        with cached(intake.once(rows) if intake else rows) as rows:
             # Counting also makes the state stores commit when a replay finds all its writes done.
             count = rows.count()
             if not count:
@@ -88,10 +95,17 @@ class StreamJob(ABC):
             was_adaptive = stream_settings.get(ADAPTIVE)
             stream_settings.set(ADAPTIVE, self.spark.conf.get(ADAPTIVE))
             try:
-                self.step(rows.coalesce(task_count(self.spark, count)), epoch)
+                self._process(rows.coalesce(task_count(self.spark, count)), epoch, intake)
             finally:
                 stream_settings.set(ADAPTIVE, was_adaptive)
 
+    def _process(self, rows: DataFrame, epoch: int, intake: Intake | None) -> None:
+        admitted = intake.admit(rows, epoch) if intake else rows
+        if admitted is rows or not admitted.isEmpty():
+            self.step(admitted, epoch)
+        if intake:
+            intake.record(rows, epoch)
+
     def _require_own_checkpoint(self) -> None:
         """Without its checkpoint a job would count epochs from 0 again, and skip them as done."""
         folder = Folder(self.spark, self.output)
@@ -99,35 +113,6 @@ class StreamJob(ABC):
             raise RuntimeError(f"{self.output} has lost its checkpoint; start in a new folder")
 
 
-def thin_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the copies that lie within one Arrow batch, without a shuffle and before any parsing.
-
-    Streaming deduplication has no partial step of its own, so a flood of one row would otherwise
-    reach a single task whole.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table({**{name: batch[name] for name in key}, "row": np.arange(len(batch))})
-            firsts = keys.group_by(list(key), use_threads=False).aggregate([("row", "min")])
-            yield batch if len(firsts) == len(batch) else batch.take(firsts["row_min"].to_numpy())
-
-    return stream.mapInArrow(thin, stream.schema)
-
-
-def drop_redeliveries(
-    stream: DataFrame, key: Sequence[str], horizon: str = REDELIVERY_HORIZON
-) -> DataFrame:
-    """Pass each ``key`` once, remembering it for ``horizon`` after it was received.
-
-    The watermark is on the time of receipt and not on the sender's time. It bounds the state
-    without ever discarding a row as late.
-    """
-    received = stream.withColumn("_received_ts", F.current_timestamp())
-    unique = received.withWatermark("_received_ts", horizon).dropDuplicatesWithinWatermark(list(key))
-    return unique.drop("_received_ts")
-
-
 class ArrivalClock:
     """The greatest ``ingest_ts`` so far, record by record.
 

@@ -1,15 +1,17 @@
 """The consumer: cuts each partition of the topic into batches and reports on every batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.functions.numbers import DEFAULT_SEED
 from trendloom.jobs.analysis import Clustering, Explaining, batch_table
 from trendloom.operators.batching import BATCH_SIZE, batch_number
-from trendloom.operators.buckets import ESTIMATES, HELD, read_estimates, replay_merges
+from trendloom.operators.buckets import BORDER, ESTIMATES, HELD, NEWEST, read_estimates, replay_merges
 from trendloom.operators.noise import batch_noise
 from trendloom.operators.ordering import Ordering
 from trendloom.operators.reports import CATEGORY_LOG, METRICS_LOG, batch_reports, mix_logs
@@ -20,55 +22,74 @@ from trendloom.session import cached, checkpoint, run_together
 from trendloom.sources.result_logs import ResultLogs
 from trendloom.sources.tables import SnapshotTable
 from trendloom.streaming.base import StreamJob
-from trendloom.streaming.topic import read_messages, rejected_messages
+from trendloom.streaming.intake import Delivery
+from trendloom.streaming.topic import MESSAGES, read_messages, rejected_messages
 
 BY_PARTITION = ["partition_id"]
 BY_BATCH = ["partition_id", "batch_id"]
 ANALYSED = ("video_id", "title", "category", "hashtags", *COUNTERS)
 
-PROGRESS = "partition_id BIGINT, position BIGINT, second BIGINT, open_buckets STRING"
+PROGRESS = "partition_id BIGINT, position BIGINT, second BIGINT"
+OPEN_BUCKETS = f"partition_id BIGINT, border {BORDER}"
 WINDOW = ddl(dict.fromkeys(("partition_id", "second", *COUNTERS, *HELD), "BIGINT"))
 WAITING = "partition_id BIGINT, batch_id BIGINT, seq BIGINT, " + ddl(
     {name: VIDEO_FIELDS[name] for name in ANALYSED}
 )
 NOISY = "seq BIGINT, noisy_views DOUBLE, noisy_likes DOUBLE, noisy_comments DOUBLE"
 
+Follower = Callable[[ResultLogs], object]
+
 
 class ReportingConsumer(StreamJob):
     """Saves the trailing-hour estimate and four leaderboards of each batch to ``logs``.
 
-    A partition's messages must arrive in offset order. Its state is how far it has come, the sums
-    of each second of its last hour, and the records of its unfinished batch. In all tables ``seq``
-    is the message's offset.
+    Those may be a caller's, with earlier results in them. At the start and after every save, each
+    of ``followers`` is called with the logs, to refresh a dashboard or to export. If one fails, so
+    does the micro-batch.
+
+    A partition's messages must arrive in offset order. Its state is how far it has come, its open
+    buckets, the sums of each second of its last hour, and the records of its unfinished batch. In
+    all tables ``seq`` is the message's offset.
     """
 
-    def __init__(self, spark: SparkSession, output: str, batch_size: int = BATCH_SIZE) -> None:
+    delivery = replace(MESSAGES, in_order="reject_reason IS NULL")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        batch_size: int = BATCH_SIZE,
+        logs: ResultLogs | None = None,
+        followers: Sequence[Follower] = (),
+    ) -> None:
         super().__init__(spark, output)
-        self.batch_size = batch_size
-        self.logs = ResultLogs(spark, f"{output}/logs")
+        self.batch_size, self.followers = batch_size, followers
+        self.logs = logs or ResultLogs(spark, f"{output}/logs")
         self.rejects = rejected_messages(spark, output)
         self.progress = SnapshotTable(spark, f"{output}/state/progress", PROGRESS)
+        self.buckets = SnapshotTable(spark, f"{output}/state/buckets", OPEN_BUCKETS)
         self.window = SnapshotTable(spark, f"{output}/state/window", WINDOW)
         self.waiting = SnapshotTable(spark, f"{output}/state/waiting", WAITING)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._notify()
+        return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return read_messages(stream, "payload", *ANALYSED)
 
     def step(self, rows: DataFrame, epoch: int) -> None:
-        numbered = checkpoint(self._number(accepted(rows), epoch))
-        ticks = numbered.drop("video_id", "title", "category", "hashtags")
-        ledger = checkpoint(replay_merges(ticks, BY_PARTITION))
-        window = self.window.read(before=epoch)
-        booked = window.unionByName(ledger.select(window.columns))
-        with cached(self._gather(numbered, epoch)) as records:
+        ordering, numbered = self._number(accepted(rows), epoch)
+        arrived = numbered.where(F.col("seq").isNotNull())
+        reached = (F.max(name).alias(name) for name in ("position", "second"))
+        with cached(self._gather(arrived, epoch)) as records:
             batches = records.where("is_full")
             writes = [
-                partial(self._save_reports, batches, ledger, window, epoch),
+                partial(self._save_reports, batches, arrived, ordering, epoch),
                 *self.analyses(batches, epoch),
                 partial(self.rejects.append, rejected(rows), epoch),
                 partial(self.waiting.save, records.where(~F.col("is_full")), epoch),
-                partial(self.window.save, unexpired(booked, COUNTERS + HELD, BY_PARTITION), epoch),
-                partial(self.progress.save, _last_ticks(ledger), epoch),
+                partial(self.progress.save, numbered.groupBy(BY_PARTITION).agg(*reached), epoch),
             ]
             run_together(self.spark, writes)
 
@@ -79,7 +100,11 @@ class ReportingConsumer(StreamJob):
     def result(self) -> DataFrame:
         return mix_logs(self.logs.read()).select(*BY_BATCH, "log_name", "row_no", *REPORT_FIELDS)
 
-    def _number(self, valid: DataFrame, epoch: int) -> DataFrame:
+    def _notify(self) -> None:
+        for follower in self.followers:
+            follower(self.logs)
+
+    def _number(self, valid: DataFrame, epoch: int) -> tuple[Ordering, DataFrame]:
         """Continue each partition's count and clock. Its carried row comes first, without a seq."""
         records = with_second(valid).select(
             "partition_id",
@@ -88,32 +113,62 @@ class ReportingConsumer(StreamJob):
             "second",
             *ANALYSED,
         )
-        carried = self.progress.read(before=epoch).withColumns(dict.fromkeys(COUNTERS, F.lit(0)))
-        rows = carried.unionByName(records, allowMissingColumns=True)
-        numbered = Ordering(rows, ["seq"], BY_PARTITION).running(
-            rows,
-            sums={"tick": F.lit(1), "position": F.col("position")},
-            maxima={"second": F.col("second")},
-        )
-        return numbered.withColumn("batch_id", batch_number(F.col("position"), self.batch_size))
-
-    def _gather(self, numbered: DataFrame, epoch: int) -> DataFrame:
+        rows = self.progress.read(before=epoch).unionByName(records, allowMissingColumns=True)
+        ordering = Ordering(rows, ["seq"], BY_PARTITION)
+        position, second = F.col("position"), F.col("second")
+        numbered = ordering.running(rows, sums={"position": position}, maxima={"second": second})
+        numbered = numbered.withColumn("batch_id", batch_number(position, self.batch_size))
+        return ordering, checkpoint(numbered)
+
+    def _gather(self, arrived: DataFrame, epoch: int) -> DataFrame:
         """The waiting and the new records, partitioned by batch, with whether it ``is_full``."""
         waiting = self.waiting.read(before=epoch)
-        arrived = numbered.where(F.col("seq").isNotNull()).select(waiting.columns)
         size = F.count("*").over(Window.partitionBy(*BY_BATCH))
-        return waiting.union(arrived).withColumn("is_full", size == self.batch_size)
+        records = waiting.union(arrived.select(waiting.columns))
+        return records.withColumn("is_full", size == self.batch_size)
 
     def _save_reports(
-        self, batches: DataFrame, ledger: DataFrame, window: DataFrame, epoch: int
+        self, batches: DataFrame, arrived: DataFrame, ordering: Ordering, epoch: int
     ) -> None:
-        fills_batch = F.col("seq").isNotNull() & (F.col("position") % self.batch_size == 0)
-        totals = (
-            read_estimates(ledger, BY_PARTITION, carried=window)
-            .where(fills_batch)
-            .select(*BY_BATCH, *(F.col(est).alias(total) for est, total in zip(ESTIMATES, TOTALS)))
+        counters = arrived.drop("video_id", "title", "category", "hashtags")
+        ledger = replay_merges(counters, ordering, resumed=self.buckets.read(before=epoch))
+        window = self.window.read(before=epoch)
+        booked = window.union(ledger.records.select(window.columns))
+        booked = booked.unionByName(ledger.corrections, allowMissingColumns=True)
+
+        # Only the end of a batch is reported, so the running sum takes a row per batch and second.
+        steps = ledger.records.groupBy(*BY_BATCH, "second").agg(
+            *(F.sum(name).alias(name) for name in COUNTERS + HELD),
+            *(F.max_by(name, "tick").alias(name) for name in ("tick", "position", *NEWEST)),
         )
-        self.logs.append(batch_reports(batches, totals, BY_BATCH), epoch, epoch)
+
+        def save_logs() -> None:
+            estimates = read_estimates(
+                steps, ledger.corrections, BY_PARTITION, size=ordering.size, carried=window
+            )
+            totals = estimates.where(F.col("position") % self.batch_size == 0).select(
+                *BY_BATCH, *(F.col(estimate).alias(total) for estimate, total in zip(ESTIMATES, TOTALS))
+            )
+            self.logs.append(batch_reports(batches, totals, BY_BATCH), f"{self.run_id()}-{epoch}")
+            self._notify()
+
+        writes = [
+            save_logs,
+            partial(self.window.save, unexpired(booked, COUNTERS + HELD, BY_PARTITION), epoch),
+            partial(self.buckets.save, ledger.ends, epoch),
+        ]
+        run_together(self.spark, writes)
+
+
+class RecordConsumer(ReportingConsumer):
+    """The same reports for a stream of typed records, taken as one partition in ``seq`` order."""
+
+    delivery = Delivery(position="msg_offset", in_order="true")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        valid = "string(NULL) AS reject_reason", "binary(NULL) AS payload"
+        place = "0L AS partition_id", "seq AS msg_offset", "ingest_ts"
+        return stream.selectExpr(*place, *valid, *ANALYSED)
 
 
 class WholeConsumer(ReportingConsumer):
@@ -127,9 +182,11 @@ class WholeConsumer(ReportingConsumer):
         spark: SparkSession,
         output: str,
         batch_size: int = BATCH_SIZE,
+        logs: ResultLogs | None = None,
+        followers: Sequence[Follower] = (),
         seed: int = DEFAULT_SEED,
     ) -> None:
-        super().__init__(spark, output, batch_size)
+        super().__init__(spark, output, batch_size, logs, followers)
         self.seed = seed
         self.noisy = batch_table(spark, f"{output}/noisy_counters", BY_BATCH, NOISY)
         self.clustering = Clustering(spark, output, BY_BATCH, seed)
@@ -161,9 +218,3 @@ class WholeConsumer(ReportingConsumer):
         for part in parts:
             digest = digest.join(part, BY_BATCH, "left")
         return digest
-
-
-def _last_ticks(ledger: DataFrame) -> DataFrame:
-    resumable = ledger.where(F.col("tick").isNotNull() & F.col("open_buckets").isNotNull())
-    last = F.max_by(F.struct("position", "second", "open_buckets"), "tick").alias("last")
-    return resumable.groupBy(*BY_PARTITION).agg(last).select(*BY_PARTITION, "last.*")

@@ -1,7 +1,6 @@
 """First-seen and frequent hashtags on a stream of records that arrives in ``seq`` order."""
 
 import math
-from dataclasses import astuple
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,16 +8,16 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.tags import lower_case
 from trendloom.functions.times import DAY_SECONDS, period_number
-from trendloom.operators.bloom import FILTER_SCHEMA, BloomFilters, filter_rows, passed_tags
 from trendloom.operators.hashtags import explode_hashtags
 from trendloom.operators.joins import HotKeys
-from trendloom.operators.novelty import first_occurrences, keep_hashtags
+from trendloom.operators.novelty import keep_hashtags
 from trendloom.operators.ranking import top_k
 from trendloom.schemas import RECORD
 from trendloom.session import cached, checkpoint, run_together
-from trendloom.sources.files import Folder
+from trendloom.sources.seen_tags import FilteredTags
 from trendloom.sources.tables import AppendTable, SnapshotTable
 from trendloom.streaming.base import ArrivalClock, StreamJob
+from trendloom.streaming.intake import IN_SEQ_ORDER
 
 
 def new_hashtags(stream: DataFrame, *columns: str) -> DataFrame:
@@ -68,6 +67,8 @@ class ExpiringSeenHashtags(StreamJob):
     micro-batch takes one step for each ``ttl`` that it spans.
     """
 
+    delivery = IN_SEQ_ORDER
+
     def __init__(self, spark: SparkSession, output: str, ttl_seconds: int = DAY_SECONDS) -> None:
         super().__init__(spark, output)
         self.ttl_seconds = ttl_seconds
@@ -115,43 +116,28 @@ def _first_due(tags: DataFrame) -> DataFrame:
 
 
 class BloomFirstSeen(StreamJob):
-    """Strips known hashtags from records, into ``filtered_records``, with state of a fixed size.
+    """Strips known hashtags from records, into ``filtered_records``, with filters of a fixed size.
 
-    The filters are first filled from ``seen``. The layout of the first start is kept for good,
-    since a different one would look tags up in the wrong places.
+    At the first start they are filled from ``seen``, and more are opened as the stream needs them.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, layout: BloomFilters, seen: DataFrame | None = None
-    ) -> None:
+    delivery = IN_SEQ_ORDER
+
+    def __init__(self, spark: SparkSession, output: str, seen: DataFrame | None = None) -> None:
         super().__init__(spark, output)
         self.records = AppendTable(spark, f"{output}/filtered_records", RECORD)
-        self.filters = SnapshotTable(spark, f"{output}/state/filters", FILTER_SCHEMA)
-        self.layout = _first_layout(Folder(spark, f"{output}/state/layout"), layout)
-        if seen is not None and not self.filters.versions():
-            tags = seen.select("hashtag", F.lit(0).alias("seq"), F.lit(0).alias("pos")).distinct()
-            self.filters.save(filter_rows(self.layout.admit(tags)), version=-1)
+        self.tags = FilteredTags(spark, f"{output}/state/filters")
+        self.tags.start_from(seen)
 
     def step(self, rows: DataFrame, epoch: int) -> None:
-        filters = self.filters.read(before=epoch)
-        with cached(self.layout.admit(first_occurrences(rows), filters)) as admitted:
-            writes = [
-                partial(self.records.append, keep_hashtags(rows, passed_tags(admitted)), epoch),
-                partial(self.filters.save, filter_rows(admitted), epoch),
-            ]
-            run_together(self.spark, writes)
+        with self.tags.new_tags(rows, epoch) as new:
+            self.records.append(keep_hashtags(rows, new), epoch)
+        self.tags.table.forget_history()
 
     def result(self) -> DataFrame:
         return self.records.read()
 
 
-def _first_layout(folder: Folder, proposed: BloomFilters) -> BloomFilters:
-    if not folder.names():
-        folder.mark("x".join(map(str, astuple(proposed))))
-    shards, capacity, rate = folder.names()[0].split("x")
-    return BloomFilters(int(shards), int(capacity), float(rate))
-
-
 class FrequentHashtags(StreamJob):
     """Tracks common hashtags with ``1 / error`` counters, whatever the number of distinct tags.
 

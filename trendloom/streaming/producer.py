@@ -3,61 +3,73 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendloom.jobs.ingestion import rejected_responses
-from trendloom.operators.ingest import category_names, normalize_videos, with_hashtags
+from trendloom.operators.ingest import as_records, category_names, with_hashtags
 from trendloom.operators.messages import encode_messages
 from trendloom.operators.novelty import keep_hashtags
 from trendloom.operators.responses import accepted, check_details, rejected
 from trendloom.session import run_together
+from trendloom.sources.seen_tags import FilteredTags, SeenTags
 from trendloom.sources.topics import Publisher, Topic
-from trendloom.streaming.base import StreamJob, drop_redeliveries, thin_copies
-from trendloom.streaming.hashtags import new_hashtags
+from trendloom.streaming.base import StreamJob
+from trendloom.streaming.intake import Delivery
 
 
 class Producer(StreamJob):
     """Validates and enriches detail responses as they land, and publishes each hashtag once.
 
     Responses must arrive in ``seq`` order. Bad ones go to ``rejected_responses`` and use up no tags.
-    The seen tags are in Spark's state store, so a micro-batch looks up only its own.
+    At its first start, the tags of ``seen`` count as published. A ``compact`` producer remembers tags
+    in Bloom filters only, and so loses a few new ones.
     """
 
-    output_mode = "update"
+    delivery = Delivery(repeats=True, in_order="reject_reason IS NULL")
 
     def __init__(
-        self, spark: SparkSession, output: str, category_responses: DataFrame, topic: Topic
+        self,
+        spark: SparkSession,
+        output: str,
+        category_responses: DataFrame,
+        topic: Topic,
+        seen: DataFrame | None = None,
+        compact: bool = False,
     ) -> None:
         super().__init__(spark, output)
         self.categories = category_names(category_responses)
         self.publisher = Publisher(spark, topic, f"{output}/receipts")
         self.rejects = rejected_responses(spark, output)
 
+        exact = SeenTags(spark, f"{output}/state/tags")
+        filtered = FilteredTags(spark, f"{output}/state/filters")
+        self.tags, unused = (filtered, exact) if compact else (exact, filtered)
+        if not unused.table.is_new():
+            raise ValueError(f"{output} was started with compact={not compact}, and must go on so")
+        self.tags.start_from(seen)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The new responses and, in rows of their own, the new tags among them."""
-        details = check_details(thin_copies(stream, ["seq"]))
-        tags = new_hashtags(with_hashtags(accepted(details)))
-        return drop_redeliveries(details, ["seq"]).unionByName(tags, allowMissingColumns=True)
+        return with_hashtags(check_details(stream))
 
     def step(self, rows: DataFrame, epoch: int) -> None:
-        is_tag = F.col("hashtag").isNotNull()
-        records = normalize_videos(rows.where(~is_tag), self.categories)
-        messages = encode_messages(keep_hashtags(records, rows.where(is_tag)))
-        writes = [
-            partial(self.publisher.send, messages, epoch),
-            partial(self.rejects.append, rejected(rows), epoch),
-        ]
-        run_together(self.spark, writes)
+        with self.tags.new_tags(accepted(rows), epoch) as new:
+            records = keep_hashtags(as_records(rows, self.categories), new)
+            writes = [
+                partial(self.publisher.send, encode_messages(records.orderBy("seq")), epoch),
+                partial(self.rejects.append, rejected(rows), epoch),
+            ]
+            run_together(self.spark, writes)
+        self.tags.table.forget_history()
 
 
 class ReplayRecords(StreamJob):
-    """Publishes stored records as they are."""
+    """Publishes stored records as they are, and with ``sort`` each micro-batch in ``seq`` order."""
 
     caches_batches = False
 
-    def __init__(self, spark: SparkSession, output: str, topic: Topic) -> None:
+    def __init__(self, spark: SparkSession, output: str, topic: Topic, sort: bool = False) -> None:
         super().__init__(spark, output)
         self.publisher = Publisher(spark, topic, f"{output}/receipts")
+        self.sort = sort
 
     def step(self, rows: DataFrame, epoch: int) -> None:
-        self.publisher.send(encode_messages(rows), epoch)
+        self.publisher.send(encode_messages(rows.orderBy("seq") if self.sort else rows), epoch)

@@ -9,14 +9,17 @@ from trendloom.streaming.consumer import ReportingConsumer
 from trendloom.streaming.producer import Producer
 
 
-def run_stages(category_responses: DataFrame, detail_stream: DataFrame, output: str) -> Reports:
+def run_stages(
+    category_responses: DataFrame, detail_stream: DataFrame, output: str, max_files: int | None = None
+) -> Reports:
     """Let each stage catch up with the one before it, and return the dashboard's pages.
 
     The stages keep their own progress below ``output``, so the run can be stopped anywhere and
-    repeated, and a later run takes only the responses that have landed since.
+    repeated, and a later run takes only the responses that have landed since. A micro-batch of
+    the consumer takes at most ``max_files`` of the published ones.
     """
     spark = category_responses.sparkSession
-    topic = FolderTopic(f"{output}/topic")
+    topic = FolderTopic(f"{output}/topic", max_files)
     Producer(spark, f"{output}/producer", category_responses, topic).catch_up(detail_stream)
     consumer = ReportingConsumer(spark, f"{output}/consumer")
     consumer.catch_up(topic.subscribe(spark))

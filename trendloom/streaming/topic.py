@@ -14,18 +14,20 @@ from trendloom.operators.ranking import LEADERBOARD_SIZE, top_k
 from trendloom.operators.responses import accepted, rejected
 from trendloom.operators.trailing import sum_counters
 from trendloom.schemas import COUNTERS, UNKNOWN_CATEGORY, VIDEO_FIELDS
-from trendloom.session import run_together
+from trendloom.session import cached, run_together
 from trendloom.sources.tables import AppendTable, MergeTable, SnapshotTable
-from trendloom.streaming.base import StreamJob, drop_redeliveries, thin_copies
+from trendloom.streaming.base import StreamJob
+from trendloom.streaming.intake import Delivery
+
+MESSAGES = Delivery(position="msg_offset", scope="partition_id", repeats=True)
 
 
 def read_messages(stream: DataFrame, *columns: str) -> DataFrame:
-    """Each message once, decoded: its key, time, ``reject_reason`` and the ``columns`` asked for."""
+    """Each delivery decoded: its key, time, ``reject_reason`` and the ``columns`` asked for."""
     reason = F.coalesce("reject_reason", F.when(F.col("ingest_ts").isNull(), "no_position"))
-    decoded = decode_messages(thin_copies(stream, MESSAGE_KEY)).select(
+    return decode_messages(stream).select(
         *MESSAGE_KEY, "ingest_ts", reason.alias("reject_reason"), *columns
     )
-    return drop_redeliveries(decoded, MESSAGE_KEY)
 
 
 def rejected_messages(spark: SparkSession, output: str) -> AppendTable:
@@ -37,6 +39,8 @@ def rejected_messages(spark: SparkSession, output: str) -> AppendTable:
 class DecodeMessages(StreamJob):
     """Sorts the topic into typed ``records`` and ``rejected_messages``, without ever stopping."""
 
+    delivery = MESSAGES
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         schema = f"partition_id BIGINT, msg_offset BIGINT, ingest_ts TIMESTAMP, {schemas.VIDEO}"
@@ -61,6 +65,8 @@ class DecodeMessages(StreamJob):
 class UpsertVideos(StreamJob):
     """Keeps each video's newest values in ``current_videos``; a late message is only counted."""
 
+    delivery = MESSAGES
+
     RECENCY = ("last_ts", *MESSAGE_KEY)
     VALUES = ("title", "channel", "category", *COUNTERS)
 
@@ -70,7 +76,7 @@ class UpsertVideos(StreamJob):
             "video_id STRING, sightings BIGINT, last_ts TIMESTAMP, partition_id BIGINT, "
             f"msg_offset BIGINT, {schemas.ddl({name: VIDEO_FIELDS[name] for name in self.VALUES})}"
         )
-        self.videos = MergeTable(spark, f"{output}/current_videos", schema, self._combine)
+        self.videos = MergeTable(spark, f"{output}/current_videos", schema, ["video_id"], self._combine)
         self.rejects = rejected_messages(spark, output)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -99,39 +105,44 @@ class UpsertVideos(StreamJob):
 class TrendingHashtags(StreamJob):
     """Keeps each hour's most used ASCII tags in ``hourly_ranking``, however late messages come."""
 
-    output_mode = "update"
+    delivery = MESSAGES
+
+    TAG = ["hour_start", "hashtag"]
 
     def __init__(self, spark: SparkSession, output: str, k: int = LEADERBOARD_SIZE) -> None:
         super().__init__(spark, output)
         self.k = k
         schema = "hour_start TIMESTAMP, place INT, hashtag STRING, uses BIGINT"
         self.ranking = SnapshotTable(spark, f"{output}/hourly_ranking", schema)
+        schema = "hour_start TIMESTAMP, hashtag STRING, uses BIGINT"
+        self.counts = MergeTable(spark, f"{output}/state/counts", schema, self.TAG, self._latest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            ascii_hashtags(accepted(read_messages(stream, "hashtags")))
-            .groupBy(utc_hour("ingest_ts").alias("hour_start"), "hashtag")
-            .agg(F.count("*").alias("uses"))
-        )
+        return read_messages(stream, "hashtags")
 
     def step(self, rows: DataFrame, epoch: int) -> None:
-        # Counts only rise, so a tag that is neither ranked nor just updated cannot enter.
-        contenders = (
-            rows.unionByName(self.ranking.read(before=epoch).drop("place"))
-            .groupBy("hour_start", "hashtag")
-            .agg(F.max("uses").alias("uses"))
-        )
-        ranking = top_k(contenders, [F.desc("uses"), "hashtag"], self.k, ["hour_start"])
-        self.ranking.save(ranking, epoch)
+        tags = ascii_hashtags(accepted(rows)).withColumn("hour_start", utc_hour("ingest_ts"))
+        uses = self.counts.lookup(tags.select(self.TAG)).union(tags.select(*self.TAG, F.lit(1)))
+        with cached(uses.groupBy(self.TAG).agg(F.sum("uses").alias("uses"))) as counts:
+            # Counts only rise, so a tag that is neither ranked nor just updated cannot enter.
+            contenders = self._latest(counts.unionByName(self.ranking.read(before=epoch).drop("place")))
+            ranking = top_k(contenders, [F.desc("uses"), "hashtag"], self.k, ["hour_start"])
+            # The counts go last, so a replay finds them either untouched or with all work done.
+            self.ranking.save(ranking, epoch)
+            self.counts.merge(counts, epoch)
+        self.counts.forget_history()
 
     def result(self) -> DataFrame:
         return self.ranking.read()
 
+    def _latest(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(self.TAG).agg(F.max("uses").alias("uses"))
+
 
 class CategoryLeaderboard(StreamJob):
     """Keeps ``leaderboard``, all categories ranked over everything the topic has carried."""
 
-    output_mode = "complete"
+    delivery = MESSAGES
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
@@ -139,14 +150,18 @@ class CategoryLeaderboard(StreamJob):
         self.leaderboard = SnapshotTable(spark, f"{output}/leaderboard", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            accepted(read_messages(stream, "category", *COUNTERS))
-            .groupBy(F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"))
-            .agg(F.count("*").alias("messages"), *sum_counters())
-        )
+        return read_messages(stream, "category", *COUNTERS)
 
     def step(self, rows: DataFrame, epoch: int) -> None:
-        self.leaderboard.save(rank_categories(rows), epoch)
+        category = F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category")
+        totals = (
+            accepted(rows)
+            .select(category, F.lit(1).alias("messages"), *COUNTERS)
+            .union(self.leaderboard.read(before=epoch).drop("place"))
+            .groupBy("category")
+            .agg(F.sum("messages").alias("messages"), *sum_counters())
+        )
+        self.leaderboard.save(rank_categories(totals), epoch)
 
     def result(self) -> DataFrame:
         return self.leaderboard.read()

@@ -21,6 +21,7 @@ from trendloom.schemas import COUNTER_TOTALS, COUNTERS, RECORD, ddl
 from trendloom.session import cached, run_together
 from trendloom.sources.tables import AppendTable, MergeTable, SnapshotTable
 from trendloom.streaming.base import ArrivalClock, StreamJob
+from trendloom.streaming.intake import IN_SEQ_ORDER
 
 
 class SlidingTotals(StreamJob):
@@ -66,6 +67,8 @@ class SlidingTotals(StreamJob):
 class SplitLateRecords(StreamJob):
     """Keeps ``hourly_totals`` of punctual records, and the others whole in ``late_records``."""
 
+    delivery = IN_SEQ_ORDER
+
     def __init__(self, spark: SparkSession, output: str, lateness_seconds: int = 600) -> None:
         super().__init__(spark, output)
         self.lateness_seconds = lateness_seconds
@@ -110,6 +113,8 @@ class BoundedTrailingTotals(StreamJob):
     Counters must not be negative.
     """
 
+    delivery = IN_SEQ_ORDER
+
     BY = ("category",)
 
     def __init__(
@@ -149,6 +154,8 @@ class ChannelBatches(StreamJob):
     The state is one summary per channel, of its last batch; no records are held back.
     """
 
+    delivery = IN_SEQ_ORDER
+
     def __init__(self, spark: SparkSession, output: str, size: int = BATCH_SIZE) -> None:
         super().__init__(spark, output)
         self.size = size
@@ -160,6 +167,7 @@ class ChannelBatches(StreamJob):
             spark,
             f"{output}/state/last_batches",
             f"channel STRING, position BIGINT, {summary}",
+            ["channel"],
             _last_batch_of_channel,
         )
 
@@ -173,9 +181,7 @@ class ChannelBatches(StreamJob):
         )
 
     def step(self, rows: DataFrame, epoch: int) -> None:
-        active = rows.select(F.col("channel").alias("active")).distinct()
-        is_active = F.col("channel").eqNullSafe(F.col("active"))
-        with cached(self.last_batches.read().join(active, is_active, "left_semi")) as carried:
+        with cached(self.last_batches.lookup(rows.select("channel"))) as carried:
             with cached(self._summarise(rows.unionByName(carried, True))) as batches:
                 just_filled = (F.col("position") % self.size == 0) & (F.col("arrivals") > 0)
                 # The state goes last, so a replay finds it either untouched or with all work done.
