@@ -55,7 +55,7 @@ def test_probing_retrieves_exactly_the_codes_within_each_radius():
 def test_learned_rotations_are_orthogonal_and_quantise_better_than_random_ones():
     draw = np.random.default_rng(0)
     sample = draw.normal(size=(12, 32))[draw.integers(12, size=600)] + draw.normal(0, 0.2, (600, 32))
-    learned, unlearned = (nearest.learn_projection(rows, seed=1)[:, :32] for rows in (sample, sample[:0]))
+    learned, unlearned = (nearest.learn_projection(rows, 1)[:, :32] for rows in (sample, sample[:0]))
     assert learned.T @ learned == pytest.approx(np.eye(32), abs=1e-9)
     assert np.abs(sample @ learned).sum() > 1.1 * np.abs(sample @ unlearned).sum()
 

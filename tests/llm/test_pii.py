@@ -68,7 +68,8 @@ def test_the_query_keeps_all_certain_spans_and_leaves_plain_prose_alone(spark, c
 
 def test_certain_spans_equal_those_of_the_plain_patterns_on_random_fragments(spark, detector):
     draw = random.Random(0)
-    parts = [*"@@...--_+ ( é😀", "a", "b.c", "0", "25", "255.", "256", "007.", "+1 ", "4" + "1" * 15, "555"]
+    parts = [*"@@...--_+ ( é😀", "a", "b.c", "0", "25", "255.", "256", "007.", "+1 "]
+    parts += ["4111111111111111", "555"]
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(1_500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
     rows = rows_of(pii.find_personal_data(texts_as_documents(spark, texts), detector))

@@ -25,8 +25,9 @@ TASK_BYTES = 64 * 2**20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One corpus table of a data folder, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
+    """One corpus table of a data folder, under its declared schema. Vectors keep their precision."""
+    reader = spark.read if name == "embeddings" else spark.read.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
 def whole_text() -> Column:
@@ -61,9 +62,18 @@ def write_wide(rows: DataFrame, path: str, compression: str) -> None:
     rows.write.option("parquet.block.size", 16 * 2**20).parquet(path, compression=compression)
 
 
+def lowest_draws(rows: DataFrame, draw: Column, most: int, size: int) -> DataFrame:
+    """A sample of at most ``most`` of ``size`` rows: those with the lowest uniform ``draw``.
+
+    Rows that stand no chance are filtered first, so what meets in one task does not grow with them.
+    """
+    return rows.where(draw * size <= 2 * most).orderBy(draw).limit(most)
+
+
 def tasks_for(spark: SparkSession, rows: int, size: int) -> int:
     """How many tasks to spread rows over, given their total ``size`` in bytes."""
-    return min(MAX_TASKS, max(task_count(spark, rows), math.ceil(size / TASK_BYTES)))
+    by_size = max(math.ceil(size / TASK_BYTES), min(shuffle_partitions(spark), size // 2**20))
+    return min(MAX_TASKS, max(task_count(spark, rows), by_size))
 
 
 def map_groups(

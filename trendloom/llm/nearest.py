@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendloom.functions.numbers import DEFAULT_SEED
+from trendloom.functions.numbers import DEFAULT_SEED, uniform
 from trendloom.llm.arrays import offsets_of, pack, ranges, unpack
+from trendloom.llm.corpus import lowest_draws
 from trendloom.session import MAX_TASKS, checkpoint
 
 SUBSTRINGS = 12
@@ -130,7 +131,7 @@ def build_index(
     """
     rows = checkpoint(_usable(vectors))
     size, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    sample = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_rows).toArrow()
+    sample = lowest_draws(rows, uniform(seed, "rotation", "vec_id"), sample_rows, size).toArrow()
     projection = learn_projection(_matrix(sample["embedding"], width), seed)
 
     @F.arrow_udf("binary")

@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendloom.functions.numbers import DEFAULT_SEED
+from trendloom.functions.numbers import DEFAULT_SEED, uniform
 from trendloom.llm.arrays import byte_slices, offsets_of, ranges, split_words, unpack
 from trendloom.llm.boosting import probability
+from trendloom.llm.corpus import lowest_draws
+from trendloom.session import checkpoint
 
 # The structure statistics include each class's share of the bytes.
 BYTE_CLASSES = (
@@ -104,13 +106,10 @@ def fit_quality_model(
     targets = labels.groupBy("doc_id").agg(F.avg("label").alias("target")).dropna()
     inputs = docs.select("doc_id", "text", _hashed(metadata).alias("metadata"))
     words = F.least(F.zeroifnull(F.octet_length("text")) / 2 + 1, F.lit(HASHED_FEATURES))
-    draw = F.xxhash64(F.lit(seed), "doc_id")
+    sizes = inputs.groupBy("doc_id").agg(F.max(words + STATISTICS + len(metadata)).alias("values"))
+    labelled, draw = checkpoint(sizes.join(targets, "doc_id")), uniform(seed, "training", "doc_id")
     sample = (
-        inputs.groupBy("doc_id")
-        .agg(F.max(words + STATISTICS + len(metadata)).alias("values"))
-        .join(targets, "doc_id")
-        .orderBy(draw)
-        .limit(sample_rows)
+        lowest_draws(labelled, draw, sample_rows, labelled.count())
         .withColumn("so_far", F.sum("values").over(Window.orderBy(draw)))
         .where(F.col("so_far") <= sample_values)
         .select("doc_id", "target")
