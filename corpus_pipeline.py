@@ -5,12 +5,15 @@ that the stage before it kept. All but the last return the columns of ``document
 others. Every stage turns an empty table into an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.llm import mixing, packing, pii, queries
-from trendloom.llm.corpus import read_corpus, stored
+from trendloom.llm.corpus import read_corpus, stored, write_wide
 from trendloom.llm.near_duplicates import drop_near_duplicates
+from trendloom.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its padded sequences to a new Parquet folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args()
+    pieces = run(SparkSession.getActiveSession() or build_session(), args.data)
+    write_wide(packing.assemble_sequences(pieces, queries.PACKING_END_ID), args.output, "zstd")
+
+
+if __name__ == "__main__":
+    main()
