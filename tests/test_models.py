@@ -140,13 +140,14 @@ def test_each_fold_is_measured_under_the_optimum_of_the_others(spark, data):
         x = np.column_stack([counts * idf, np.log1p([video["views"] for video in videos])])
         weights, intercept = brute_force.logistic_optimum(x[~own], y[~own])
         p, is_one = 1 / (1 + np.exp(-intercept - (x[own] * weights).sum(axis=1))), y[own] == 1
+        wins = (np.sign(p[is_one, None] - p[~is_one]) + 1) / 2
         expected = {
             "fold": fold,
             "videos": own.sum(),
             "positives": is_one.sum(),
             "log_loss": -np.log(np.where(is_one, p, 1 - p)).mean(),
             "accuracy": ((p > 0.5) == is_one).mean(),
-            "auc": (np.sign(p[is_one, None] - p[~is_one]).mean() + 1) / 2,
+            "auc": wins.mean() if wins.size else None,
         }
         assert row == pytest.approx(expected, abs=1e-6)
 
