@@ -61,7 +61,7 @@ def odd_documents() -> list[dict]:
         " \t\r\n\x0b\x0c",
         "one",
         "ONE",
-        "Two  words",
+        "Two  words ^ 2^3",
         "a b c d e",
         base,
         base,

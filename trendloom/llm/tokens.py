@@ -18,7 +18,9 @@ ID_FORMATS = {2: "H", 4: "I"}
 
 REMEMBERED_WORDS = 500_000
 REMEMBERED_WORD_BYTES = 32
-ENCODE_BATCH = 1_024
+JOINED_WORDS = 128
+# A rare word of one token, which parts other words that are encoded in one call.
+DIVIDER = b" ^ "
 SPACING_PROBE = " It's 42,  words;\tand\n\nmore (Wörter) \r\n. "
 
 
@@ -67,7 +69,9 @@ class _Encoder:
         self.end = b"" if end_id is None else struct.pack(f"<{id_format}", end_id)
         self.known: dict[bytes, bytes] = {}
         probe = SPACING_PROBE.encode()
-        self.by_word = self._encode_each([probe]) == [b"".join(self._encode_each(probe.split()))]
+        drops_spacing = self._encode_each([probe]) == [b"".join(self._encode_each(probe.split()))]
+        self.divider = np.frombuffer(self._encode_each([DIVIDER])[0], f"<{id_format}")
+        self.by_word = drops_spacing and len(self.divider) == 1
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self.by_word:
@@ -81,16 +85,25 @@ class _Encoder:
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self.known.get, words))
         missing = [n for n, ids in enumerate(encoded) if ids is None]
-        for n, ids in zip(missing, self._encode_each([words[n] for n in missing])):
+        for n, ids in zip(missing, self._encode_joined([words[n] for n in missing])):
             encoded[n] = ids
             if len(self.known) < REMEMBERED_WORDS and len(words[n]) <= REMEMBERED_WORD_BYTES:
                 self.known[words[n]] = ids
         return encoded
 
+    def _encode_joined(self, words: list[bytes]) -> Iterator[bytes]:
+        width = self.divider.itemsize
+        for first in range(0, len(words), JOINED_WORDS):
+            some = words[first : first + JOINED_WORDS]
+            (ids,) = self._encode_each([DIVIDER.join([*some, b""])])
+            is_divider = np.frombuffer(ids, self.divider.dtype) == self.divider
+            ends = (width * np.flatnonzero(is_divider)).tolist()
+            if len(ends) == len(some):
+                yield from [ids[start + width : end] for start, end in zip([-width, *ends], ends)]
+            else:
+                yield from self._encode_each(some)
+
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(texts), ENCODE_BATCH):
-            batch = [text.decode(errors="replace") for text in texts[start : start + ENCODE_BATCH]]
-            for encoding in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                encoded.append(struct.pack(f"<{len(encoding)}{self.id_format}", *encoding.ids))
-        return encoded
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [struct.pack(f"<{len(each)}{self.id_format}", *each.ids) for each in encodings]
