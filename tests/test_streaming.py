@@ -277,12 +277,13 @@ def test_records_out_of_order_are_set_aside_and_batches_never_overlap(spark, tmp
 
 
 def test_a_folder_topic_can_be_read_file_by_file_in_the_order_of_publishing(spark, tmp_path, output):
-    sink = FolderTopic(f"{tmp_path}/topic", max_files=2)
+    sink = FolderTopic(f"{tmp_path}/topic", max_files=1)
     records = frame(spark, (record(seq) for seq in range(60)))
-    sink.publish(encode_messages(records.repartitionByRange(6, "seq")), "all")
+    sink.publish(encode_messages(records.repartitionByRange(5, "seq")), "all")
     job = DecodeMessages(spark, output).catch_up(sink.subscribe(spark))
-    batches = [sorted(row["msg_offset"] for row in rows_of(job.records.read(n))) for n in range(3)]
+    batches = [sorted(row["msg_offset"] for row in rows_of(job.records.read(n))) for n in range(5)]
     assert sum(batches, []) == list(range(60))
+    assert job.intake.ends.versions() == [2, 3, 4]
 
 
 def expected_store(folder):

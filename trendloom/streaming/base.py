@@ -36,6 +36,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
+        self.intake = Intake(spark, output, self.delivery) if self.delivery else None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations that come before :meth:`step`."""
@@ -84,8 +85,7 @@ class StreamJob(ABC):
         if not self.caches_batches:
             self.step(rows, epoch)
             return
-        intake = self.delivery and Intake(self.spark, self.output, self.delivery)
-        with cached(intake.once(rows) if intake else rows) as rows:
+        with cached(self.intake.once(rows) if self.intake else rows) as rows:
             # Counting also makes the state stores commit when a replay finds all its writes done.
             count = rows.count()
             if not count:
@@ -95,16 +95,16 @@ class StreamJob(ABC):
             was_adaptive = stream_settings.get(ADAPTIVE)
             stream_settings.set(ADAPTIVE, self.spark.conf.get(ADAPTIVE))
             try:
-                self._process(rows.coalesce(task_count(self.spark, count)), epoch, intake)
+                self._process(rows.coalesce(task_count(self.spark, count)), epoch)
             finally:
                 stream_settings.set(ADAPTIVE, was_adaptive)
 
-    def _process(self, rows: DataFrame, epoch: int, intake: Intake | None) -> None:
-        admitted = intake.admit(rows, epoch) if intake else rows
+    def _process(self, rows: DataFrame, epoch: int) -> None:
+        admitted = self.intake.admit(rows, epoch) if self.intake else rows
         if admitted is rows or not admitted.isEmpty():
             self.step(admitted, epoch)
-        if intake:
-            intake.record(rows, epoch)
+        if self.intake:
+            self.intake.record(rows, epoch)
 
     def _require_own_checkpoint(self) -> None:
         """Without its checkpoint a job would count epochs from 0 again, and skip them as done."""
