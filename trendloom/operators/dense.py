@@ -28,7 +28,7 @@ TUNING_VECTORS = 128
 CELL_VECTORS = 4_096
 BLOCK_VECTORS = 8_192
 STRIP_VECTORS = 128
-BUNDLE_VECTORS = 262_144
+BUNDLE_VALUES = 2**24
 
 # The width of a hash bucket, in units of the distance threshold.
 BUCKET_WIDTH = 3.0
@@ -102,9 +102,9 @@ def _close_pairs(
     blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / block).alias("blocks"))
     crowded = Dimension(blocks.where(F.col("blocks") > 1), ["cell"])
 
-    # A bundle never holds a vector twice, so a table that fits into one needs no more than cores.
-    tasks = shuffle_partitions(vectors.sparkSession)
-    count = max(tasks, math.ceil(size * layout.tables / BUNDLE_VECTORS) if size > BUNDLE_VECTORS else 1)
+    # A bundle holds no vector twice, so while all vectors fit into one, a bundle per task will do.
+    tasks, share = shuffle_partitions(vectors.sparkSession), size * dimensions / BUNDLE_VALUES
+    count = max(tasks, math.ceil(share * layout.tables)) if share > 1 else tasks
     if crowded.rows.isEmpty():
         bundled = _bundled(placed, count)
     else:
