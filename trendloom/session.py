@@ -1,6 +1,8 @@
 """The Spark session, and the ways jobs keep and share intermediate results."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import threading
 import uuid
@@ -76,7 +78,7 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int = TASK_ROWS) -
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a folder until the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -84,6 +86,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="trendloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
