@@ -178,7 +178,7 @@ class MergeTable(StoredTable):
         """The current row of every key."""
         live = _uncovered(self._parts())
         rows = self._read([part.name for part in live])
-        return self.combine(rows) if len(live) > 1 else rows
+        return self._combined(rows) if len(live) > 1 else rows
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys, given in the table's own types. Only their buckets are read."""
@@ -194,7 +194,7 @@ class MergeTable(StoredTable):
 
         wanted = keys.select(F.struct(*keys.columns).alias("_wanted")).distinct()
         is_wanted = F.struct(*keys.columns) == F.col("_wanted")
-        return self.combine(self._scan(paths).join(wanted, is_wanted, "left_semi"))
+        return self._combined(self._scan(paths).join(wanted, is_wanted, "left_semi"))
 
     def forget_history(self) -> None:
         """Drop this object's own parts that were folded before the last fold, and their load names.
@@ -212,13 +212,16 @@ class MergeTable(StoredTable):
         buckets = min(MAX_BUCKETS, 1 << (size // self.bucket_bytes).bit_length())
         if len(parts) > 1 or parts and buckets > parts[0].buckets == 1:
             folded = Part(parts[0].first, parts[-1].last, buckets)
-            rows = self._conformed(self.combine(self._read([part.name for part in parts])))
+            rows = self._combined(self._read([part.name for part in parts]))
             writer = rows.write
             if buckets > 1:
                 dealt = rows.withColumn("bucket", self._bucket(buckets)).repartition("bucket")
                 writer = dealt.write.partitionBy("bucket")
             self.folder.write_once(folded.name, writer.format(self.file_format))
 
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._conformed(self.combine(rows))
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*map(F.expr, self.key)), F.lit(buckets))
 
