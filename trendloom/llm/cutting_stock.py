@@ -50,11 +50,7 @@ def plan_patterns(
     for n in np.argsort(-(uses % 1), kind="stable"):
         add(patterns[n], round(uses[n] % 1))
     while left.any():
-        pattern, room = np.zeros_like(left), capacity
-        for n in np.flatnonzero(left)[::-1]:
-            pattern[n] = min(left[n], room // lengths[n])
-            room -= pattern[n] * lengths[n]
-        add(pattern, int(left.max()))
+        add(_longest_first(lengths, left, capacity), int(left.max()))
     return plan
 
 
@@ -65,9 +61,8 @@ def relaxed_plan(
 
     This is the revised simplex method. A knapsack over its dual prices supplies new columns.
     """
-    patterns = np.diag(capacity // lengths)
-    inverse = np.diag(1 / patterns.diagonal())
-    uses = inverse @ counts
+    patterns, uses = _first_basis(lengths, counts, capacity)
+    inverse = np.linalg.inv(patterns.T)
     fewest = lengths @ counts / capacity
     for _ in range(MAX_PRICINGS):
         prices = inverse.sum(axis=0)
@@ -92,6 +87,29 @@ def relaxed_plan(
     return patterns, uses
 
 
+def _longest_first(lengths: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:
+    pattern = np.zeros_like(lengths)
+    for n in np.flatnonzero(available)[::-1]:
+        pattern[n] = min(available[n], capacity // lengths[n])
+        capacity -= pattern[n] * lengths[n]
+    return pattern
+
+
+def _first_basis(
+    lengths: np.ndarray, counts: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns and their uses. Each uses up one length, which makes them independent."""
+    left, available, patterns, uses = counts.astype(float), capacity // lengths, [], []
+    for _ in lengths:
+        pattern = _longest_first(lengths, available, capacity)
+        limits = np.where(pattern > 0, left / np.maximum(pattern, 1), np.inf)
+        available[limits.argmin()] = 0
+        left = np.maximum(left - limits.min() * pattern, 0)
+        patterns.append(pattern)
+        uses.append(limits.min())
+    return np.array(patterns), np.array(uses)
+
+
 def _dearest_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each length, the dearest pattern that holds it, from one unbounded knapsack table."""
     worth, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
