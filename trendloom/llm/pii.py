@@ -136,10 +136,8 @@ def redacted(text: Column | str, spans: Column | str) -> Column:
         return F.concat(F.array_join(parts, ""), between(F.element_at(covered, -1), F.size(characters)))
 
     def with_spans(ordered: Column) -> Column:
-        # Taken through a transform, the characters are an array that is sliced without a full copy.
-        characters = F.transform(F.split(text, ""), lambda character: character)
         rewritten = let(
-            characters,
+            F.split(text, ""),
             lambda split: let(_covered(ordered), lambda covered: rewrite(split, ordered, covered)),
         )
         return F.coalesce(F.when(F.size(ordered) > 0, rewritten), text)
