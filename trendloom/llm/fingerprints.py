@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trendloom.llm.corpus import WORD
 from trendloom.llm.expressions import let
+from trendloom.operators.joins import salted_join
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
@@ -72,4 +73,4 @@ def containment_in(sketches: DataFrame, merged: DataFrame) -> DataFrame:
     known = merged.select("hash").distinct().withColumn("found", F.lit(1.0))
     hashes = sketches.select("doc_id", F.explode_outer("sketch").alias("hash"))
     share = F.avg(F.zeroifnull("found")).alias("containment")
-    return hashes.join(known, "hash", "left").groupBy("doc_id").agg(share)
+    return salted_join(hashes, known, ["hash"], "left").groupBy("doc_id").agg(share)
