@@ -51,7 +51,8 @@ def test_hot_digits_crowded_blocks_and_other_windows_give_the_same_result(spark,
 
 
 def test_the_windows_around_a_phrase_of_every_document_are_spread_over_buckets():
-    texts = [f"{prose(n, 6)} all rights are reserved {prose(n + 9_000, 6)}" for n in range(2_000)]
+    phrase = "all rights are reserved by the publisher"
+    texts = [f"{prose(n, 2)} {phrase} {prose(n + 9_000, 2)}" for n in range(2_000)]
     rows = pa.table({"doc_id": range(len(texts)), "text": texts, "block": [0] * len(texts)})
     block = repeats._Block(rows, window=50, buckets=64)
 
