@@ -98,25 +98,18 @@ def _close_pairs(
         return _compare_bundle(bundle, dimensions, threshold)
 
     placed = checkpoint(vectors.withColumn("cells", cells_of("embedding")))
-    visits = placed.select("key", "embedding", F.explode("cells").alias("cell"))
+    visits = placed.select("key", F.explode("cells").alias("cell"))
     blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / block).alias("blocks"))
     crowded = Dimension(blocks.where(F.col("blocks") > 1), ["cell"])
+    if not crowded.rows.isEmpty():
+        placed = _with_tiles(placed, crowded.attach_to(visits))
 
     # A bundle holds no vector twice, so while all vectors fit into one, a bundle per task will do.
     tasks, share = shuffle_partitions(vectors.sparkSession), size * dimensions / BUNDLE_VALUES
     count = max(tasks, math.ceil(share * layout.tables)) if share > 1 else tasks
-    if crowded.rows.isEmpty():
-        bundled = _bundled(placed, count)
-    else:
-        crowds = crowded.attach_to(visits, "inner")
-        tile = F.xxhash64("cell", "tile")
-        tiled = crowds.withColumn("tile", F.explode(tiles("key", F.col("blocks"))))
-        skipped = crowds.groupBy("key").agg(F.collect_list("cell").alias("skipped"))
-        others = F.coalesce(F.array_except("cells", "skipped"), "cells")
-        bundled = _bundled(placed.join(skipped, "key", "left").withColumn("cells", others), count)
-        bundled = bundled.union(tiled.select("key", "embedding", tile, F.array(tile)))
     return (
-        bundled.withColumn("task", F.pmod("bundle", F.lit(tasks)).cast("int"))
+        _bundled(placed, count)
+        .withColumn("task", F.pmod("bundle", F.lit(tasks)).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "bundle")
         .applyInArrow(compare, "a BINARY, b BINARY, distance DOUBLE")
@@ -125,6 +118,14 @@ def _close_pairs(
     )
 
 
+def _with_tiles(placed: DataFrame, visits: DataFrame) -> DataFrame:
+    """Replace each of a vector's ``cells`` by its tiles there; a cell without ``blocks`` is one tile."""
+    own = tiles("key", F.coalesce("blocks", F.lit(1)))
+    as_cells = F.transform(own, lambda tile: F.shiftrightunsigned(F.xxhash64("cell", tile), 1))
+    cells = visits.groupBy("key").agg(F.flatten(F.collect_list(as_cells)).alias("cells"))
+    return placed.drop("cells").join(cells, "key")
+
+
 def _bundled(placed: DataFrame, count: int) -> DataFrame:
     """One copy of a vector for each of ``count`` bundles that has some of its ``cells``, with those."""
     bundles = F.array_distinct(F.transform("cells", lambda cell: cell % count))
