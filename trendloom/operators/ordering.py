@@ -123,17 +123,18 @@ class Ordering:
         """
         placed = self.with_range(rows)
         leading = top_k(placed, self.order, multiple, ["_range"])
-        summaries = (
-            leading.groupBy("_range")
-            .agg(F.sort_array(F.collect_list(self._position())).alias("leading"))
-            .join(placed.groupBy("_range").count(), "_range")
-            .withColumn("before", F.sum("count").over(Window.orderBy("_range")) - F.col("count"))
-            .withColumn("skipped", F.pmod(-F.col("before"), F.lit(multiple)).cast("int"))
-            .where("0 < before AND skipped < count")
+        # A range's size comes along as its place 0.
+        summaries = leading.select("_range", "place", self._position().alias("position")).unionByName(
+            placed.groupBy("_range").count().withColumn("place", F.lit(0)), allowMissingColumns=True
         )
-        moved = sorted(summaries.selectExpr("before + skipped", "leading[skipped]").collect())
-        self.cuts = [cut for _, cut in moved]
-        before = constant([0, *(count for count, _ in moved)], "ARRAY<BIGINT>")[F.col("_range")]
+        self.cuts, counts, start, end = [], [0], 0, 0
+        for _, place, position, size in sorted(summaries.collect()):
+            if not place:
+                start, end = end, end + size
+            elif start and (start + place - 1) % multiple == 0:
+                self.cuts.append(position)
+                counts.append(start + place - 1)
+        before = constant(counts, "ARRAY<BIGINT>")[F.col("_range")]
         return before + F.row_number().over(Window.partitionBy(TASK, "_range").orderBy(*self.order))
 
     def with_range(self, rows: DataFrame) -> DataFrame:
