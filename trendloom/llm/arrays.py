@@ -41,7 +41,9 @@ def slices(weights: np.ndarray, budget: int) -> Iterator[slice]:
 
 def byte_slices(values: pa.Array) -> Iterator[slice]:
     """Slices of a string or binary array that each hold about ``SLICE_BYTES``."""
-    return slices(pc.binary_length(values).fill_null(0).to_numpy(), SLICE_BYTES)
+    yield from slices(pc.binary_length(values).fill_null(0).to_numpy(), SLICE_BYTES)
+    # Otherwise a Python worker keeps its peak for as long as it lives, also while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def unpack(values: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
