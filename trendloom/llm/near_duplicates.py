@@ -23,7 +23,7 @@ from trendloom.llm.arrays import byte_slices, unpack
 from trendloom.llm.corpus import map_groups, whole_text
 from trendloom.llm.minhash import BAND_HASHES, MinHash
 from trendloom.operators.components import connected_components
-from trendloom.operators.joins import Dimension
+from trendloom.operators.joins import Dimension, salted_join
 from trendloom.session import checkpoint
 
 # A block holds about so many shingles, and a node weighs at least NODE_SHINGLES.
@@ -58,11 +58,11 @@ def drop_near_duplicates(docs: DataFrame, search: MinHash | None = None) -> Data
     That is the row with the least id, and if rows of the group tie on that, any one of them.
     """
     identity = ["doc_id", "digest"]
-    grouped = checkpoint(_with_components(docs, search or MinHash(), BLOCK_SHINGLES))
-    members = grouped.where("component IS NOT NULL").groupBy("component", *identity).count()
+    grouped = _with_components(docs, search or MinHash(), BLOCK_SHINGLES)
+    members = checkpoint(grouped.where("component IS NOT NULL").groupBy("component", *identity).count())
     leaders = members.groupBy("component").agg(F.min(F.struct(*identity)).alias("leader"))
     is_leader = F.struct(*identity) == F.col("leader")
-    surplus = members.join(leaders, "component").where(~is_leader | (F.col("count") > 1))
+    surplus = salted_join(members, leaders, ["component"]).where(~is_leader | (F.col("count") > 1))
     surplus = Dimension(surplus.select(*identity, is_leader.alias("once")), identity)
 
     rows = surplus.attach_to(docs.select(F.struct("*").alias("row"), "doc_id", _digest()))
@@ -90,12 +90,12 @@ def _with_components(docs: DataFrame, search: MinHash, block_shingles: int) -> D
         .withColumn("node", F.monotonically_increasing_id())
     )
     names = _link(docs, nodes, search, block_shingles)
-    named = _renamed(nodes.withColumn("component", F.col("node")), names)
+    named = checkpoint(_renamed(nodes.selectExpr("digest", "doc_id", "node AS component"), names))
     least = named.groupBy("component").agg(F.min("doc_id").alias("least"))
-    by_digest = named.join(least, "component").select("digest", "component", "least")
+    by_digest = salted_join(named, least, ["component"]).select("digest", "component", "least")
 
     has_id = F.col("doc_id").isNotNull()
-    return signed.join(by_digest, "digest", "left").select(
+    return salted_join(signed.drop("signature"), by_digest, ["digest"], "left").select(
         "doc_id",
         "digest",
         "n_shingles",
@@ -138,7 +138,7 @@ def _shared_buckets(nodes: DataFrame, search: MinHash) -> DataFrame:
     buckets = members.groupBy("band", "bucket").agg(
         F.count("*").alias("crowd"), F.min("node").alias("leader")
     )
-    return members.join(buckets.where("crowd > 1").hint("shuffle_hash"), ["band", "bucket"])
+    return salted_join(members, buckets.where("crowd > 1"), ["band", "bucket"])
 
 
 def _leader_cells(members: DataFrame, block_shingles: int) -> tuple[DataFrame, DataFrame]:
@@ -159,7 +159,7 @@ def _leader_cells(members: DataFrame, block_shingles: int) -> tuple[DataFrame, D
         F.max(F.struct("crowd", "node"))["node"].alias("centre"),
     )
     home = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "blocks")).alias("cell")
-    homes = checkpoint(choices.join(followings, "leader").select(home, "node"))
+    homes = checkpoint(salted_join(choices, followings, ["leader"]).select(home, "node"))
     guests = followings.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.xxhash64("leader", "block").alias("cell"), F.explode(F.array("leader", "centre")).alias("node")
     )
@@ -192,7 +192,7 @@ def _open_bucket_cells(members: DataFrame, block_shingles: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(in_largest, small).otherwise(small + large) - 1)
     cell = F.xxhash64(*bucket, F.least("own", "partner"), F.greatest("own", "partner"))
     return (
-        members.join(still_open, bucket)
+        salted_join(members, still_open, bucket)
         .select(*bucket, "node", "component", own.alias("own"), F.explode(partners).alias("partner"))
         .where("own != partner")
         .select(cell.alias("cell"), "band", "node", "component")
