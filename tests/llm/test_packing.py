@@ -1,6 +1,8 @@
 """Every token lies in one place of one sequence, and little room is left."""
 
 import struct
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -86,3 +88,15 @@ def test_a_plan_for_billions_of_pieces_is_exact_and_tight():
     assert all(pattern @ lengths <= 4_096 for pattern, _ in plan)
     assert (sum(pattern * sequences for pattern, sequences in plan) == counts).all()
     assert 4_096 * sum(sequences for _, sequences in plan) < 1.01 * sample.sum() * 100_003
+
+
+def test_planning_ends_in_a_process_that_has_just_forked(pytestconfig):
+    script = """
+import subprocess
+import numpy as np
+from trendloom.llm.cutting_stock import plan_patterns
+
+subprocess.run(["true"], preexec_fn=lambda: None)
+plan_patterns(np.arange(1, 257) * 16, np.full(256, 10), 4096)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=pytestconfig.rootpath, check=True, timeout=60)

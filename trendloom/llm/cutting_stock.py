@@ -61,8 +61,7 @@ def relaxed_plan(
 
     This is the revised simplex method. A knapsack over its dual prices supplies new columns.
     """
-    patterns, uses = _first_basis(lengths, counts, capacity)
-    inverse = np.linalg.inv(patterns.T)
+    patterns, uses, inverse = _first_basis(lengths, counts, capacity)
     fewest = lengths @ counts / capacity
     for _ in range(MAX_PRICINGS):
         prices = inverse.sum(axis=0)
@@ -97,17 +96,24 @@ def _longest_first(lengths: np.ndarray, available: np.ndarray, capacity: int) ->
 
 def _first_basis(
     lengths: np.ndarray, counts: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns and their uses. Each uses up one length, which makes them independent."""
-    left, available, patterns, uses = counts.astype(float), capacity // lengths, [], []
-    for _ in lengths:
-        pattern = _longest_first(lengths, available, capacity)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Greedy patterns, their uses, and the inverse of the matrix that has them as columns.
+
+    Each pattern uses up one length, so the matrix is triangular and substitution inverts it. A general
+    inversion can deadlock in OpenBLAS 0.3.30 once the process has forked, as it does to start Spark.
+    """
+    left, available = counts.astype(float), capacity // lengths
+    patterns = np.zeros((len(lengths), len(lengths)), np.int64)
+    uses, inverse = np.zeros(len(lengths)), np.zeros(patterns.shape)
+    for n in range(len(lengths)):
+        patterns[n] = pattern = _longest_first(lengths, available, capacity)
         limits = np.where(pattern > 0, left / np.maximum(pattern, 1), np.inf)
-        available[limits.argmin()] = 0
-        left = np.maximum(left - limits.min() * pattern, 0)
-        patterns.append(pattern)
-        uses.append(limits.min())
-    return np.array(patterns), np.array(uses)
+        spent = limits.argmin()
+        available[spent], uses[n] = 0, limits[spent]
+        left = np.maximum(left - uses[n] * pattern, 0)
+        inverse[n, spent] = 1
+        inverse[n] = (inverse[n] - patterns[:n, spent] @ inverse[:n]) / pattern[spent]
+    return patterns, uses, inverse
 
 
 def _dearest_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
