@@ -99,6 +99,15 @@ def test_related_videos_stay_exact_in_crowded_groups(spark, group_videos):
     assert_exact_neighbours(found, records)
 
 
+def test_related_videos_stay_exact_where_floors_prune(spark):
+    rng = random.Random(0)
+    tags = [f"t{n}" for n in range(14)]
+    lists = [rng.sample(tags, 7) for _ in range(500)]
+    lists += [[*rng.sample(tags, 9), f"own{n}"] for n in range(2)]
+    records = [record(n, own) for n, own in enumerate(lists)]
+    assert_exact_neighbours(related_videos(frame(spark, records), group_videos=30), records)
+
+
 def assert_close_pairs(result, embeddings, dimensions, recall):
     usable = {
         row["vec_id"]: vector

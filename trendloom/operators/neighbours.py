@@ -8,6 +8,8 @@ product scores them and only each one's best few leave the task. Cells are forme
   lightest few of a family are searched, and the rest take over their answers.
 * A video joins the group of each tag that could be the rarest it shares with a neighbour. That
   leaves out its commonest tags, which weigh too little on their own (Bayardo et al., 2007).
+* Members of crowded groups are first scored against one block of videos with like tags. The last
+  place there is a member's floor, and one that cannot reach its group's lowest floor leaves it.
 * In a crowded group, the best partners that share nothing more are simply its lightest members.
   Partners that do share more are met by splitting the group by the next shared tag, and so on.
 * Where splitting would copy more rows than comparing in tiles would, the group is tiled instead.
@@ -16,6 +18,7 @@ The rare video with too many tags to travel as one row is scored by a join on it
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -39,7 +42,11 @@ POOL_VIDEOS = 128
 ROW_TAGS = 1_024
 MATRIX_TAGS = 2_048
 
+# Floors are lowered by so much, so that floating-point error prunes no partner that ties with one.
+FLOOR_MARGIN = 1e-9
+
 VECTOR = ["video_id", "family", "mass", "tags"]
+SCORES = "family STRING, neighbour_id STRING, score DOUBLE"
 
 
 def related_videos(
@@ -101,10 +108,7 @@ def _search(postings: DataFrame, k: int, least_cosine: float, group_videos: int)
         _form_cells(searched, k + 1, least_cosine, group_videos)
         .repartition(shuffle_partitions(postings.sparkSession), "cell")
         .groupBy("cell")
-        .applyInArrow(
-            lambda cell: _score_cell(cell, k + 1, least_cosine),
-            "family STRING, neighbour_id STRING, score DOUBLE",
-        )
+        .applyInArrow(lambda cell: _score_cell(cell, k + 1, least_cosine), SCORES)
         .groupBy("family", "neighbour_id")
         .agg(F.max("score").alias("score"))
     )
@@ -118,7 +122,8 @@ def _form_cells(vectors: DataFrame, keep: int, least_cosine: float, limit: int)
     """Copies of the vectors with a ``cell``, such that each meets its best partners in some cell.
 
     A member of a group has ``skipped`` the rarer tags that do not define the group, and may still
-    share its ``later`` ones. ``copies`` is how many times splitting has multiplied it.
+    share its ``later`` ones. ``copies`` is how many times splitting has multiplied it. No member of
+    the group needs a cosine below its ``bar``, and none is lighter than its ``least_mass``.
     """
     members = vectors.withColumns(
         {
@@ -126,6 +131,8 @@ def _form_cells(vectors: DataFrame, keep: int, least_cosine: float, limit: int)
             "skipped": F.slice("tags", 1, 0),
             "later": F.col("tags"),
             "copies": 1 / F.size("tags"),
+            "bar": F.lit(least_cosine),
+            "least_mass": F.lit(0.0),
         }
     )
     cells = []
@@ -134,15 +141,21 @@ def _form_cells(vectors: DataFrame, keep: int, least_cosine: float, limit: int)
         cells.append(rows.select(F.xxhash64(*key).alias("cell"), *VECTOR))
 
     while True:
-        members = checkpoint(_split(members, least_cosine))
-        sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+        members = checkpoint(_split(members))
+        sizes = _sizes(members)
         total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
         pool = F.lit(len(cells)), F.pmod("group", F.lit(math.ceil((total + 1) / POOL_VIDEOS)))
         if largest <= limit:
             place(members, *pool)
             return reduce(DataFrame.union, cells)
 
-        crowds = _describe_crowds(members, sizes.where(F.col("size") > limit), limit)
+        is_crowd = F.col("size") > limit
+        if "floor" not in members.columns:
+            crowded = Dimension(sizes.where(is_crowd), ["group"]).attach_to(members, "inner")
+            floors = _floors(crowded, keep, least_cosine, limit)
+            members = Dimension(floors, ["video_id"]).attach_to(members)
+        members = _raise_bars(members, limit)
+        crowds = _describe_crowds(members, _sizes(members).where(is_crowd), limit)
         members = checkpoint(Dimension(crowds, ["group"]).attach_to(members))
         place(members.where(F.isnull("blocks")), *pool)
         # If all members share a tag that they skipped, another group holds all their pairs.
@@ -155,25 +168,74 @@ def _form_cells(vectors: DataFrame, keep: int, least_cosine: float, limit: int)
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         place(to_split, "group", F.pmod(F.xxhash64("video_id"), "blocks"))
         place(lightest.withColumn("block", every_block), "group", "block")
-        members = to_split.select(
-            *VECTOR, "group", "skipped", "copies", F.array_except("later", "common").alias("later")
-        )
+        members = to_split.withColumn("later", F.array_except("later", "common"))
+        members = members.drop("blocks", "common", "is_tiled")
+
+
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("group").agg(F.count("*").alias("size"))
 
 
-def _split(members: DataFrame, least_cosine: float) -> DataFrame:
+def _split(members: DataFrame) -> DataFrame:
     """Move members on by each tag that they may share next, while enough mass is left to share."""
     index = F.col("index")
-    return (
-        members.select("*", F.posexplode("later.tag").alias("index", "next"))
-        .select(
-            *VECTOR,
-            F.xxhash64("group", "next").alias("group"),
-            F.concat("skipped", F.slice("later", 1, index)).alias("skipped"),
-            F.slice("later", index + 2, F.size("later")).alias("later"),
-            (F.col("copies") * F.size("later")).alias("copies"),
+    moved = {
+        "group": F.xxhash64("group", "next"),
+        "skipped": F.concat("skipped", F.slice("later", 1, index)),
+        "later": F.slice("later", index + 2, F.size("later")),
+        "copies": F.col("copies") * F.size("later"),
+    }
+    exploded = members.select("*", F.posexplode("later.tag").alias("index", "next"))
+    return exploded.withColumns(moved).drop("index", "next").where(_may_reach_bar())
+
+
+def _may_reach_bar() -> Column:
+    """At best, a partner shares all that a member has not skipped, and is as light as it can be."""
+    left = _mass(F.col("tags")) - _mass(F.col("skipped"))
+    return left**2 >= F.col("bar") ** 2 * F.col("mass") * F.greatest("least_mass", left)
+
+
+def _floors(crowded: DataFrame, keep: int, least_cosine: float, limit: int) -> DataFrame:
+    """For the videos that find ``keep`` partners in one block, a cosine that all of those reach.
+
+    Any block gives a true ``floor``. Sorted by their tags, blocks grow more alike with the table.
+    """
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in np.array_split(np.arange(len(batch)), max(1, len(batch) // limit)):
+                yield from _score_cell(pa.table(batch.take(rows)), keep, least_cosine).to_batches()
+
+    # Scores come back by family, so here each video is a family of its own.
+    videos = crowded.select(VECTOR).dropDuplicates(["video_id"]).withColumn("family", F.col("video_id"))
+    videos = checkpoint(videos)
+    tasks = min(max(1, videos.count() // limit), shuffle_partitions(videos.sparkSession))
+    last_places = (
+        videos.repartitionByRange(tasks, "tags")
+        .sortWithinPartitions("tags")
+        .mapInArrow(probe, SCORES)
+        .groupBy(F.col("family").alias("video_id"))
+        .agg(F.min("score").alias("score"), F.count("*").alias("partners"))
+        .where(F.col("partners") == keep)
+    )
+    floor = F.col("score") / F.sqrt("mass") - FLOOR_MARGIN
+    return last_places.join(videos, "video_id").select("video_id", floor.alias("floor"))
+
+
+def _raise_bars(members: DataFrame, limit: int) -> DataFrame:
+    """Give each crowded group the bounds of its members, and drop those that then stand no chance."""
+    bounds = (
+        members.groupBy("group")
+        .agg(
+            F.count("*").alias("size"),
+            F.min(F.greatest("floor", "bar")).alias("new_bar"),
+            F.min("mass").alias("new_least_mass"),
         )
-        .where(_mass(F.col("tags")) - _mass(F.col("skipped")) >= least_cosine**2 * F.col("mass"))
+        .where(F.col("size") > limit)
     )
+    raised = {name: F.coalesce(f"new_{name}", name) for name in ("bar", "least_mass")}
+    bounded = Dimension(bounds, ["group"]).attach_to(members).withColumns(raised)
+    return bounded.select(members.columns).where(_may_reach_bar())
 
 
 def _describe_crowds(members: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
