@@ -7,9 +7,46 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import document, documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import frame, rows_of
 from trendloom.llm.corpus import read_corpus
-from trendloom.llm.fingerprints import as_text, containment, containment_in, merge, merge_groups, sketch
+from trendloom.llm.fingerprints import (
+    as_text,
+    containment,
+    containment_in,
+    fingerprint,
+    merge,
+    merge_groups,
+    sketch,
+    text_containment,
+    text_containment_in,
+)
+
+SHORT_TEXTS = [prose(100 * words + n, words) for words in range(1, 36) for n in range(4)]
+
+
+def normalized(text: str | None) -> bytes:
+    return " ".join(brute_force.WORD.findall((text or "").lower())).encode()
+
+
+def shingles(text: str | None) -> set[bytes]:
+    data = normalized(text)
+    return {data[n : n + 16] for n in range(max(1, len(data) - 15))} if data else set()
+
+
+def true_share(part: str, *wholes: str) -> float:
+    searched, own = [normalized(whole) for whole in wholes], shingles(part)
+    return sum(any(shingle in whole for whole in searched) for shingle in own) / len(own)
+
+
+def text_shares(spark, pairs) -> list[float]:
+    rows = [{"part": part, "whole": whole} for part, whole in pairs]
+    texts = frame(spark, rows, "part STRING, whole STRING")
+    share = text_containment("part", "whole", sketch("part"), sketch("whole"))
+    return [row["share"] for row in rows_of(texts.select(share.alias("share")))]
+
+
+def numbered(spark, texts):
+    return with_clashing_columns(documents(spark, [document(n, text) for n, text in enumerate(texts)]))
 
 
 def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark, corpus, capsys):
@@ -20,7 +57,7 @@ def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark, corpus, capsy
         as_text(sketch("text")).alias("fingerprint"),
     )
     for row in rows_of(sketched):
-        assert len(row["all"]) == len(brute_force.shingles((row["text"] or "").lower()))
+        assert len(row["all"]) == len(shingles(row["text"]))
         assert row["kept"] == [value for value in row["all"] if value < 2**60]
         assert row["fingerprint"] == "".join(f"{value:016X}" for value in row["kept"])
     sketched.explain()
@@ -39,15 +76,44 @@ def test_containment_is_estimated_between_very_unequal_texts(spark):
         containment(nothing, whole),
         containment(nothing, nothing),
     )
-    assert list(found.first()) == pytest.approx([1, 0.5, 0.02, 1, 0, 1], abs=0.06)
+    assert list(found.first()) == pytest.approx([1, 0.5, 0.02, 1, None, None], abs=0.06)
+    pairs = [(texts[1], texts[0]), ("", texts[0]), ("", ""), (None, " "), ("word", None)]
+    assert text_shares(spark, pairs) == pytest.approx([0.5, 0, 1, 1, 0], abs=0.06)
 
 
 def test_documents_are_looked_up_in_the_merged_sketch_of_a_corpus(spark):
     def sketched(texts):
-        docs = documents(spark, [document(n, text) for n, text in enumerate(texts)])
-        return with_clashing_columns(docs).withColumn("sketch", sketch("text"))
+        return numbered(spark, texts).withColumn("sketch", sketch("text"))
 
-    merged = merge_groups(sketched([prose(1, 900), prose(2, 900), prose(2, 900), None]), ["source"])
+    known = sketched([prose(1, 900), prose(2, 900), prose(2, 900), None])
+    merged = merge_groups(known, ["source"])
     probes = sketched([prose(2, 900), f"{prose(1, 900)} {prose(3, 900)}", prose(4, 900), None])
     shares = [row["containment"] for row in rows_of(containment_in(probes, merged).orderBy("doc_id"))]
-    assert shares == pytest.approx([1, 0.5, 0, 0], abs=0.1)
+    assert shares == pytest.approx([1, 0.5, 0, None], abs=0.1)
+    found = rows_of(text_containment_in(probes, known).orderBy("doc_id"))
+    assert [row["containment"] for row in found] == pytest.approx([1, 0.5, 0, 0], abs=0.1)
+
+
+def test_different_short_texts_have_different_fingerprints(spark):
+    sketched = numbered(spark, SHORT_TEXTS).withColumn("sketch", sketch("text"))
+    rows = rows_of(sketched.withColumn("fingerprint", as_text(fingerprint("text", "sketch"))))
+    assert len({row["fingerprint"] for row in rows} - {""}) == len(SHORT_TEXTS)
+    unsketched = [len(text.split()) for text, row in zip(SHORT_TEXTS, rows) if not row["sketch"]]
+    assert 0 < max(unsketched) < 10
+
+
+def test_containment_of_texts_of_1_to_35_words_is_exact(spark):
+    page, pairs = prose(1, 300), []
+    for text, other in zip(SHORT_TEXTS, SHORT_TEXTS[1:] + SHORT_TEXTS[:1]):
+        wholes = text.upper(), f"{page} ({text}) {page}", text[: len(text) // 2] + other, other, page
+        pairs += [(text, whole) for whole in wholes]
+    assert text_shares(spark, pairs) == pytest.approx([true_share(*pair) for pair in pairs])
+
+
+def test_texts_of_1_to_35_words_are_found_in_a_corpus_as_copies_and_as_quotes(spark):
+    known = [*SHORT_TEXTS[::4], f" {prose(1, 50)} ".join(SHORT_TEXTS[1::4])]
+    known += [text[: len(text) // 2] for text in SHORT_TEXTS[2::4]]
+    found = text_containment_in(numbered(spark, SHORT_TEXTS), numbered(spark, known))
+    shares = [row["containment"] for row in rows_of(found.orderBy("doc_id"))]
+    assert shares[::4] == shares[1::4] == [1] * 35
+    assert shares == pytest.approx([true_share(text, *known) for text in SHORT_TEXTS])

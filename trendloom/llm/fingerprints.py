@@ -4,6 +4,10 @@ Whether a hash is kept does not depend on the document (Broder, 1997; Irber et a
 grows with its text, the sketch of a union is the union of the sketches, and the share of one sketch
 that lies in another estimates containment, even of a paragraph in a book or in a whole corpus.
 
+A shingle starts at every byte of a text, in lower case and with single spaces between its words. The
+sketch of a short text is still too small to estimate from, so :func:`text_containment` and
+:func:`text_containment_in` compare all its shingles.
+
 Everything here is a built-in expression or a DataFrame operation.
 """
 
@@ -16,38 +20,54 @@ from trendloom.llm.corpus import WORD
 from trendloom.llm.expressions import let
 from trendloom.operators.joins import salted_join
 
-SHINGLE_WORDS = 5
+SHINGLE_BYTES = 16
 FRACTION = 1 / 8
 HASH_RANGE = 2**63
+# From so many hashes on, an estimate has a standard error of at most 1/16.
+ENOUGH_HASHES = 64
 
 
-def sketch(text: Column | str, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The distinct kept hashes of a whole text's word shingles, ascending, ignoring case.
+def sketch(text: Column | str, fraction: float = FRACTION) -> Column:
+    """The distinct kept hashes of a whole text's shingles, ascending.
 
-    A text with fewer words than a shingle is one shingle. A null or blank text has an empty sketch,
-    and so may a short one.
+    A text shorter than a shingle is one shingle. A null or blank text has an empty sketch, and so may
+    one of a few words.
     """
     greatest = min(HASH_RANGE, int(fraction * HASH_RANGE)) - 1
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+    hashes = _shingle_hashes(_normalized(text), F.lit(SHINGLE_BYTES))
+    return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= greatest)))
 
-    def shingle_hashes(hashes: Column) -> Column:
-        firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - shingle_words + 1, F.lit(1)))
-        return F.transform(
-            firsts,
-            lambda _, n: F.shiftrightunsigned(F.xxhash64(F.slice(hashes, n + 1, shingle_words)), 1),
-        )
 
-    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), shingle_hashes)
-    return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= greatest)))
+def fingerprint(text: Column | str, text_sketch: Column | str) -> Column:
+    """A text's sketch, or all its hashes if none was kept. Only a null or blank text has none."""
+    return F.coalesce(F.when(F.size(text_sketch) == 0, sketch(text, fraction=1)), text_sketch)
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of the shingles of ``part`` that ``whole`` has, from their sketches.
 
-    An empty sketch gives 1 against another empty one, and 0 against any other.
+    An empty sketch tells nothing about its text, and gives null.
     """
-    shared = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(shared, (F.size(whole) == 0).cast("double"))
+    return F.try_divide(F.size(F.array_intersect(whole, part)), F.size(part))
+
+
+def text_containment(
+    part: Column | str, whole: Column | str, part_sketch: Column | str, whole_sketch: Column | str
+) -> Column:
+    """The share of the shingles of the text ``part`` that occur in the text ``whole``, at any length.
+
+    It is estimated from their sketches if that of ``part`` has enough hashes, and is otherwise exact.
+    A null or blank text gives 1 against another such text, and 0 against any other.
+    """
+
+    def exact(small: Column) -> Column:
+        width = _shingle_width(small)
+        hashes = F.array_distinct(_shingle_hashes(small, width))
+        share = let(hashes, lambda own: containment(own, _shingle_hashes(_normalized(whole), width)))
+        return F.when(width > 0, share).otherwise((F.length(_normalized(whole)) == 0).cast("double"))
+
+    estimate = F.when(F.size(part_sketch) >= ENOUGH_HASHES, containment(part_sketch, whole_sketch))
+    return estimate.otherwise(let(_normalized(part), exact))
 
 
 def merge(left: Column | str, right: Column | str) -> Column:
@@ -68,9 +88,54 @@ def merge_groups(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def containment_in(sketches: DataFrame, merged: DataFrame) -> DataFrame:
     """Each ``doc_id`` with the ``containment`` of its ``sketch`` in the hashes of ``merged``.
 
-    An empty or null sketch gives 0. Rows of one id are pooled, and other columns are ignored.
+    An empty or null sketch gives null. Rows of one id are pooled, and other columns are ignored.
     """
     known = merged.select("hash").distinct().withColumn("found", F.lit(1.0))
     hashes = sketches.select("doc_id", F.explode_outer("sketch").alias("hash"))
-    share = F.avg(F.zeroifnull("found")).alias("containment")
+    share = F.try_divide(F.count("found"), F.count("hash")).alias("containment")
     return salted_join(hashes, known, ["hash"], "left").groupBy("doc_id").agg(share)
+
+
+def text_containment_in(docs: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``containment`` of its ``text`` in the texts of ``corpus``.
+
+    Texts with too few hashes are looked up exactly, which hashes the corpus once for each width that
+    their shingles have. A null or blank text gives 0. Rows of one id are pooled, and other columns are
+    ignored.
+    """
+    probes = docs.select("doc_id", "text", sketch("text").alias("sketch"))
+    is_short = F.size("sketch") < ENOUGH_HASHES
+    short = probes.where(is_short).select("text", sketch("text", fraction=1).alias("sketch"))
+    # At most SHINGLE_BYTES rows.
+    widths = short.select(_shingle_width(_normalized("text")).alias("width")).distinct()
+    every_hash = F.array_distinct(_shingle_hashes(F.col("bytes"), F.col("width")))
+    found = (
+        corpus.select(_normalized("text").alias("bytes"))
+        .crossJoin(F.broadcast(widths.where("width > 0")))
+        .select(F.explode(every_hash).alias("hash"))
+        .join(merge_groups(short), "hash", "left_semi")
+    )
+    known = merge_groups(corpus.select(sketch("text").alias("sketch"))).union(found)
+    hashes = F.when(is_short, sketch("text", fraction=1)).otherwise(F.col("sketch"))
+    return containment_in(probes.withColumn("sketch", hashes), known).fillna(0.0, ["containment"])
+
+
+def _normalized(text: Column | str) -> Column:
+    """A text as bytes, since finding each character of a UTF-8 string would take quadratic time."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+    return F.array_join(words, " ").cast("binary")
+
+
+def _shingle_width(normalized: Column) -> Column:
+    return F.least(F.length(normalized), F.lit(SHINGLE_BYTES))
+
+
+def _shingle_hashes(normalized: Column, width: Column) -> Column:
+    def hashes(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(data) - width + 1, F.lit(1)))
+        return F.transform(
+            F.when(F.length(data) > 0, starts).otherwise(F.array()),
+            lambda start: F.shiftrightunsigned(F.xxhash64(F.substring(data, start, width)), 1),
+        )
+
+    return let(normalized, hashes)
