@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -85,6 +86,22 @@ def test_format_and_context_decide_on_uncertain_candidates(spark, detector):
     assert [row["text"] for row in rows_of(redacted)] == [*REDACTIONS.values(), *LOOK_ALIKES]
 
 
+def test_secrets_of_any_length_are_redacted_whole(spark, detector):
+    # Made up for the test: random characters in the shape of access tokens and JSON web tokens.
+    draw = random.Random(0)
+
+    def token(length: int, alphabet: str = string.ascii_letters + string.digits + "-_") -> str:
+        return "".join(draw.choices(alphabet, k=length))
+
+    tokens = [token(length) for length in (200, 201, 500, 5_000, 100_000)]
+    tokens += [token(512, "0123456789abcdef"), token(500, string.ascii_letters + string.digits)]
+    tokens += [f"eyJ{token(32)}9.eyJ{token(length)}.{token(43)}" for length in (70, 500, 2_000)]
+    forms = 'token = "%s"', "token = %s", "Authorization: Bearer %s was sent"
+    docs = texts_as_documents(spark, [form % value for form in forms for value in tokens])
+    redacted = [row["text"] for row in rows_of(pii.redact_personal_data(docs, detector))]
+    assert [redacted.count(form % "[SECRET]") for form in forms] == [len(tokens)] * len(forms)
+
+
 def test_the_search_needs_no_python_and_no_shuffle(spark, given, detector, capsys):
     pii.redact_personal_data(spark.read.parquet(f"{given}/documents.parquet"), detector).explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)

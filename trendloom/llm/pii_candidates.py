@@ -39,7 +39,8 @@ POSSIBLE = {
     ),
     "ssn": r"(?<!\w)\d{3}[ -]?\d\d[ -]?\d{4}(?!\w)",
     "iban": r"(?<!\w)[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?(?!\w)",
-    "secret": r"(?<![\w-])(?=[A-Za-z_-]*+\d)[\w-]{20,200}+(?![\w-])",
+    # Long runs joined by dots, as in a JSON web token, are one candidate, so its cue holds for all.
+    "secret": r"(?<![\w-])(?=[A-Za-z_-]*+\d)[\w-]{20,}+(?:\.[\w-]{20,}+)*+",
 }
 
 # No address matches without one of these, and nothing else without a digit.

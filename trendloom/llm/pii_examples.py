@@ -1,7 +1,7 @@
 """Invented, labelled sentences, on which the default detector of personal data is trained.
 
-In a template, ``#`` is a digit, ``%`` a hexadecimal digit, ``^`` a capital, ``*`` a letter or digit
-and ``~`` a short word. Nothing here is anybody's real data.
+In a template, ``#`` is a digit, ``%`` a hexadecimal digit, ``^`` a capital, ``*`` a letter or digit,
+``&`` a symbol of URL-safe Base64 and ``~`` a short word. Nothing here is anybody's real data.
 """
 
 import random
@@ -44,8 +44,8 @@ PERSONAL = {
     ),
     "secret": (
         ('token = "', "api_key: ", "Bearer", "SECRET=", "password"),
-        ("^^^^" + "*#" * 8, "~_" + "*" * 35 + "#"),
-        ("%" * 40, "%" * 32, "%" * 64, "*" * 23 + "#"),
+        ("^^^^" + "*#" * 8, "~_" + "*" * 35 + "#", f"eyJ{'*' * 32}#.eyJ{'&' * 300}.{'&' * 43}"),
+        ("%" * 40, "%" * 32, "%" * 64, "*" * 23 + "#", "%" * 256, "&" * 499 + "#"),
     ),
 }
 
@@ -68,6 +68,7 @@ ALPHABETS = {
     "%": "0123456789abcdef",
     "^": string.ascii_uppercase,
     "*": string.ascii_letters + string.digits,
+    "&": string.ascii_letters + string.digits + "-_",
 }
 
 EXAMPLES = "ARRAY<STRUCT<text STRING, spans ARRAY<STRUCT<start INT, end INT, kind STRING>>>>"
@@ -110,7 +111,7 @@ def _fill(template: str, draw: random.Random) -> str:
             return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 7)))
         return draw.choice(ALPHABETS[mark[0]])
 
-    return re.sub("[#%^*~]", filled, template)
+    return re.sub("[#%^*&~]", filled, template)
 
 
 def _with_check_digits(iban: str) -> str:
