@@ -1,20 +1,25 @@
 """Features, signatures, components and neighbour searches."""
 
+import itertools
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, load, record, rows_of
 from trendloom import schemas
+from trendloom.operators import dense
 from trendloom.operators.components import shared_tag_components
 from trendloom.operators.dense import dense_similar_pairs
 from trendloom.operators.features import batch_tfidf
 from trendloom.operators.neighbours import related_videos
 from trendloom.operators.similarity import hashtag_clusters, similar_videos, similarity_components
 from trendloom.plans import similarity
+from trendloom.session import settings
 from trendloom.sources.inputs import read_table
 
 
@@ -144,3 +149,65 @@ def test_dense_pairs_do_not_depend_on_tiles_or_partitions(spark, awkward):
     embeddings = read_table(spark, awkward, "embeddings")
     tiled = dense_similar_pairs(embeddings.repartition(5), 64, block=30)
     assert_same_rows(rows_of(tiled), rows_of(dense_similar_pairs(embeddings, 64)))
+
+
+def bundle_of(points, cells):
+    columns = {
+        "key": [b"%d" % row for row in range(len(points))],
+        "embedding": pa.ListArray.from_arrays(np.arange(len(points) + 1) * 64, points.ravel()),
+        "cells": cells,
+    }
+    return iter(pa.table(columns).to_batches(10_000))
+
+
+def compare_traced(bundle):
+    """How many pairs a bundle gives, and the peak bytes that Python and numpy take to find them."""
+    tracemalloc.start()
+    try:
+        pairs = sum(map(len, dense._compare_bundle(bundle, 64, 1.0)))
+        return pairs, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_dense_memory_does_not_grow_with_the_pairs_of_a_cluster():
+    points = np.random.default_rng(0).normal(scale=0.01, size=(2_000, 64)).astype(np.float32)
+    pairs, peak = compare_traced(bundle_of(points, [[0]] * 2_000))
+    assert pairs == math.comb(2_000, 2) and peak < 48 * 2**20
+
+
+def test_a_dense_bundle_holds_its_vectors_once():
+    points = np.random.default_rng(0).normal(size=(100_000, 64)).astype(np.float32)
+    pairs, peak = compare_traced(bundle_of(points, [[row // 100] for row in range(100_000)]))
+    assert pairs == 0 and peak < 1.5 * points.nbytes
+
+
+def test_a_dense_pair_leaves_its_bundle_once_however_many_cells_it_shares():
+    rng = np.random.default_rng(0)
+    cells = [rng.permutation(30)[: rng.integers(1, 9)].tolist() for _ in range(600)]
+    bundle = bundle_of(rng.normal(scale=0.01, size=(600, 64)), cells)
+    found = pa.Table.from_batches(dense._compare_bundle(bundle, 64, 1.0)).to_pydict()
+    expected = [
+        tuple(sorted([b"%d" % a, b"%d" % b]))
+        for a, b in itertools.combinations(range(600), 2)
+        if set(cells[a]) & set(cells[b])
+    ]
+    assert sorted(zip(found["a"], found["b"])) == sorted(expected)
+
+
+def test_dense_bundles_stay_small_when_cells_are_cut_into_tiles(spark, monkeypatch):
+    points = np.random.default_rng(0).normal(scale=0.01, size=(400, 16))
+    rows = [{"vec_id": n, "embedding": point} for n, point in enumerate(points.tolist())]
+    bundled, sizes = dense._bundled, []
+
+    def measured(placed, count):
+        copies = bundled(placed, count)
+        sizes.extend(row["count"] for row in copies.groupBy("bundle").count().collect())
+        return copies
+
+    monkeypatch.setattr(dense, "BUNDLE_VALUES", 100 * 16)
+    monkeypatch.setattr(dense, "_bundled", measured)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "32"}):
+        pairs = dense_similar_pairs(frame(spark, rows, schemas.EMBEDDING), 16, block=20)
+        assert_close_pairs(pairs, rows, 16, 1.0)
+    assert np.median(sizes) <= 1.5 * 100

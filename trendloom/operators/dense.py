@@ -5,13 +5,16 @@ matrix products inside a task. Only pairs that are truly close leave the task. H
 with the input to keep cells small, and tables are added to keep the recall. Equal vectors are
 searched once, and a crowded cell is cut into tiles, so no task depends on the size of a cluster.
 Cells are dealt into bundles, and a vector travels once to a bundle, with its list of cells there.
+A task holds one bundle of bounded size, and hands on its pairs in batches as it finds them.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,12 @@ BLOCK_VECTORS = 8_192
 STRIP_VECTORS = 128
 BUNDLE_VALUES = 2**24
 
+# What else a task holds at a time: visits of vectors to cells, pairs waiting for their exact
+# distance, and the values gathered to compute it.
+BUNDLE_VISITS = 2**20
+PENDING_PAIRS = 2**16
+BATCH_VALUES = 2**18
+
 # The width of a hash bucket, in units of the distance threshold.
 BUCKET_WIDTH = 3.0
 
@@ -94,19 +103,19 @@ def _close_pairs(
     def cells_of(embedding: pa.Array) -> pa.Array:
         return _hash_to_cells(_matrix(embedding, dimensions) / threshold, layout, seed)
 
-    def compare(bundle: pa.Table) -> pa.Table:
+    def compare(bundle: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _compare_bundle(bundle, dimensions, threshold)
 
     placed = checkpoint(vectors.withColumn("cells", cells_of("embedding")))
     visits = placed.select("key", F.explode("cells").alias("cell"))
-    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    blocks = visits.groupBy("cell").count().withColumn("blocks", F.ceil(F.col("count") / block))
     crowded = Dimension(blocks.where(F.col("blocks") > 1), ["cell"])
-    if not crowded.rows.isEmpty():
+    tile_visits = crowded.rows.agg(F.sum(F.col("count") * (F.col("blocks") - 1))).first()[0] or 0
+    if tile_visits:
         placed = _with_tiles(placed, crowded.attach_to(visits))
 
-    # A bundle holds no vector twice, so while all vectors fit into one, a bundle per task will do.
-    tasks, share = shuffle_partitions(vectors.sparkSession), size * dimensions / BUNDLE_VALUES
-    count = max(tasks, math.ceil(share * layout.tables)) if share > 1 else tasks
+    tasks = shuffle_partitions(vectors.sparkSession)
+    count = max(tasks, _bundles_needed(size, dimensions, size * layout.tables + tile_visits))
     return (
         _bundled(placed, count)
         .withColumn("task", F.pmod("bundle", F.lit(tasks)).cast("int"))
@@ -126,6 +135,13 @@ def _with_tiles(placed: DataFrame, visits: DataFrame) -> DataFrame:
     return placed.drop("cells").join(cells, "key")
 
 
+def _bundles_needed(size: int, dimensions: int, visits: int) -> int:
+    """How many bundles keep each one small, if ``size`` vectors make so many visits to cells."""
+    # A bundle holds no vector twice, so while all vectors fit into one, only its visits count.
+    by_values = visits * dimensions / BUNDLE_VALUES if size * dimensions > BUNDLE_VALUES else 0
+    return math.ceil(max(by_values, visits / BUNDLE_VISITS))
+
+
 def _bundled(placed: DataFrame, count: int) -> DataFrame:
     """One copy of a vector for each of ``count`` bundles that has some of its ``cells``, with those."""
     bundles = F.array_distinct(F.transform("cells", lambda cell: cell % count))
@@ -166,32 +182,86 @@ def _hash_to_cells(points: np.ndarray, layout: HashLayout, seed: int) -> pa.List
     return pa.ListArray.from_arrays(offsets, cells.ravel())
 
 
-def _compare_bundle(bundle: pa.Table, dimensions: int, threshold: float) -> pa.Table:
-    """The close pairs within each cell of a bundle, each pair once."""
-    bundle = bundle.sort_by("key")
-    points = _matrix(bundle["embedding"].combine_chunks(), dimensions)
-    lists = bundle["cells"].combine_chunks()
-    cells, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+def _compare_bundle(
+    bundle: Iterator[pa.RecordBatch], dimensions: int, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """The close pairs within each cell of a bundle, each pair once and with its smaller key first."""
+    keys, points, rows, cells = _read_bundle(bundle, dimensions)
+    ranks, step = pc.rank(keys).to_numpy(), math.ceil(BATCH_VALUES / dimensions)
+    for pairs in _candidates(points, rows, cells, threshold):
+        pairs = np.where(ranks[pairs[0]] < ranks[pairs[1]], pairs, pairs[::-1])
+        for start in range(0, pairs.shape[1], step):
+            first, second = pairs[:, start : start + step]
+            gaps = np.subtract(points[first], points[second], dtype=np.float64)
+            distance = np.sqrt(sum(axis**2 for axis in gaps.T))
+            batch = {"a": keys.take(first), "b": keys.take(second), "distance": distance}
+            yield pa.record_batch(batch).filter(distance < threshold)
+
+
+def _read_bundle(
+    bundle: Iterator[pa.RecordBatch], dimensions: int
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """A bundle's keys, its vectors as they came, and each visit's row and cell, sorted by both."""
+    # The buffer grows in place; joining the batches at the end would hold every vector twice.
+    content, keys, cells, lengths = bytearray(), [], [], []
+    for batch in bundle:
+        values = batch["embedding"].flatten().to_numpy()
+        content += values.data
+        # These are copies, as a view of one column would keep its whole batch in memory.
+        keys.append(pa.concat_arrays([batch["key"]]))
+        cells.append(batch["cells"].flatten().to_numpy().copy())
+        lengths.append(batch["cells"].value_lengths().to_numpy())
+    points = np.frombuffer(content, values.dtype).reshape(-1, dimensions)
+    rows, cells = np.repeat(np.arange(len(points)), np.concatenate(lengths)), np.concatenate(cells)
+    return pa.concat_arrays(keys), points, rows, cells[np.lexsort((cells, rows))]
+
+
+def _candidates(
+    points: np.ndarray, rows: np.ndarray, cells: np.ndarray, threshold: float
+) -> Iterator[np.ndarray]:
+    """The pairs of rows that may be close, each from the first cell they share, in bounded batches."""
+    previous = np.where(np.diff(rows, prepend=-1) == 0, np.roll(cells, 1), -1)
     order = np.argsort(cells, kind="stable")
-    members = np.split(rows[order], np.flatnonzero(np.diff(cells[order])) + 1)
-    screened = np.hstack([own[_screen_pairs(points[own], threshold)] for own in members])
-    first, second = np.divmod(np.unique(screened[0] * len(points) + screened[1]), len(points))
-
-    distance = np.sqrt(sum((axis[first] - axis[second]) ** 2 for axis in points.T))
-    pairs = {"a": bundle["key"].take(first), "b": bundle["key"].take(second), "distance": distance}
-    return pa.table(pairs).filter(distance < threshold)
+    pending, count = [], 0
+    for own in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+        for screened in _screen_pairs(points[rows[own]].astype(np.float64, copy=False), threshold):
+            visits = own[screened]
+            pending.append(rows[visits[:, ~_met_before(previous, *visits)]])
+            count += pending[-1].shape[1]
+            if count >= PENDING_PAIRS:
+                yield np.hstack(pending)
+                pending, count = [], 0
+    if count:
+        yield np.hstack(pending)
+
+
+def _met_before(previous: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For pairs of visits to a cell, whether their rows also share a smaller cell.
+
+    ``previous`` has each visit's next smaller cell of the same row, or -1. The cells of both rows
+    are walked downwards until they agree or one row has no more.
+    """
+    met, undecided = np.zeros(len(first), bool), np.arange(len(first))
+    while len(undecided):
+        a, b = previous[first], previous[second]
+        has_more = np.minimum(a, b) >= 0
+        met[undecided] = has_more & (a == b)
+        goes_on = has_more & (a != b)
+        undecided = undecided[goes_on]
+        first, second = (first - (a > b))[goes_on], (second - (b > a))[goes_on]
+    return met
 
 
-def _screen_pairs(points: np.ndarray, threshold: float) -> np.ndarray:
-    """The indexes i < j of all pairs that may be close, from ``|a|² + |b|² - 2 a·b``.
+def _screen_pairs(points: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """The indexes i < j of all pairs that may be close, strip by strip, from ``|a|² + |b|² - 2 a·b``.
 
     That form is fast but loses digits, so it is given room for its own error.
     """
     squares, ones = (points * points).sum(axis=1) * (1 - 1e-12), np.ones(len(points))
-    left = np.column_stack([-2 * points, squares, ones])
     right = np.column_stack([points, ones, squares])
-    strips = (
-        start + np.argwhere(left[start : start + STRIP_VECTORS] @ right[start:].T <= threshold**2)
-        for start in range(0, len(points), STRIP_VECTORS)
-    )
-    return np.concatenate([pairs[pairs[:, 0] < pairs[:, 1]] for pairs in strips]).T
+    for start in range(0, len(points), STRIP_VECTORS):
+        strip = slice(start, start + STRIP_VECTORS)
+        left = np.column_stack([-2 * points[strip], squares[strip], ones[strip]])
+        may_be_close = left @ right[start:].T <= threshold**2
+        pairs = start + np.array(np.divmod(np.flatnonzero(may_be_close), len(points) - start))
+        yield pairs[:, pairs[0] < pairs[1]]
