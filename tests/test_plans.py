@@ -4,11 +4,17 @@ import re
 
 import pytest
 
+from trendloom.jobs.dashboard import Dashboard
+from trendloom.jobs.reporting import import_archive
 from trendloom.operators.attribution import best_hashtags
 from trendloom.operators.batching import full_batches
+from trendloom.operators.pages import with_places
+from trendloom.operators.reports import METRICS_LOG
 from trendloom.plans.registry import QUERIES
-from trendloom.sources.inputs import read_table
+from trendloom.sources.inputs import read_table, stream_table
 from trendloom.sources.models import newest_model
+from trendloom.sources.result_logs import SAVING_ORDER, ResultLogs
+from trendloom.streaming.consumer import RecordConsumer
 
 
 @pytest.fixture
@@ -28,6 +34,17 @@ def columns_read(plan):
     return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
 
 
+def counting(rows, reads):
+    """The same rows, which add their number to an accumulator whenever they are read."""
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema)
+
+
 @pytest.mark.parametrize(
     ("name", "columns", "shuffles"),
     [
@@ -70,6 +87,31 @@ def test_batching_reads_its_input_twice(spark, given):
     assert reads.value == 2 * records.count()
 
 
+def test_numbering_the_logs_reads_them_twice(spark, given, tmp_path):
+    logs, reads = ResultLogs(spark, f"{tmp_path}/logs"), spark.sparkContext.accumulator(0)
+    import_archive(read_table(spark, given, "report_archive"), logs)
+    watched = {name: counting(rows, reads) for name, rows in logs.read().items()}
+    placed = with_places(watched, Dashboard(spark, f"{tmp_path}/pages").read(), list(SAVING_ORDER))
+    rows = len(placed.collect())
+    assert reads.value == 2 * rows > 0
+
+
+def test_an_archive_is_read_once_before_its_logs_are_written(spark, given, output):
+    archive, reads = read_table(spark, given, "report_archive"), spark.sparkContext.accumulator(0)
+    logs, read_before = ResultLogs(spark, output), []
+    logs.append = lambda reports, load: read_before.append(reads.value)
+    import_archive(counting(archive, reads), logs)
+    assert read_before == [archive.count()]
+
+
+def test_saving_the_metrics_does_not_sum_the_records_again(spark, awkward, output, capsys):
+    job = RecordConsumer(spark, output)
+    job.logs.append = lambda reports, load: reports[METRICS_LOG].explain("formatted")
+    job.catch_up(stream_table(spark, awkward, "video_records"))
+    plan = capsys.readouterr().out
+    assert "Window" in operators(plan) and "max_by" not in plan
+
+
 def test_market_filters_reach_the_scan(plan_of):
     pushed = re.search("PushedFilters: .*", plan_of("newest_candidates"))[0]
     assert all(f"EqualTo({test})" in pushed for test in ("kind,video", "region_code,US", "lang,en"))

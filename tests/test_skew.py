@@ -12,6 +12,8 @@ from tests.support import assert_same_rows, frame, record, rows_of
 from trendloom.operators.batching import count_batches
 from trendloom.operators.joins import Dimension, salted_join, tiles
 from trendloom.operators.ordering import Ordering
+from trendloom.operators.pages import with_places
+from trendloom.operators.reports import CATEGORY_LOG, HASHTAG_LOG, METRICS_LOG
 from trendloom.session import checkpoint, settings
 from trendloom.streaming.intake import Delivery, Intake
 
@@ -81,6 +83,23 @@ def test_only_the_last_batch_can_be_short(spark, count, full):
     assert_same_rows(rows_of(batched), expected)
 
 
+def test_logs_with_null_keys_copies_and_a_huge_batch_are_numbered_as_by_a_plain_window(spark):
+    order, rng = ["load_no", "batch_id", "row_no"], random.Random(0)
+    choices = [None, 0, 1], [None, -7, 3, 2**40], [None, -(2**31), -1, 0, 1, 1_023, 1_024, 2**31 - 1]
+    keys = [tuple(map(rng.choice, choices)) for _ in range(400)] + [(1, 3, n) for n in range(5_000)]
+    schema = "load_no BIGINT, batch_id BIGINT, row_no INT"
+    rows = frame(spark, (dict(zip(order, key)) for key in keys), schema)
+    logs = {CATEGORY_LOG: rows, HASHTAG_LOG: rows.where("load_no = 0"), METRICS_LOG: rows.limit(0)}
+    shown = {CATEGORY_LOG: rows.where("row_no = 4999").withColumn("line_no", F.lit(1))}
+
+    places = {
+        "save_no": F.row_number().over(Window.orderBy(*order)),
+        "line_no": F.when(F.col("row_no") == 4_999, 1),
+    }
+    expected = [{**row, "log_name": n} for n in logs for row in rows_of(logs[n].withColumns(places))]
+    assert_same_rows(rows_of(with_places(logs, shown, order)), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join_and_is_balanced(spark, skewed, how):
     partners = [{"key": key, "name": n} for n, key in enumerate(["hot", "hot", None, "k1", "unused"])]

@@ -41,6 +41,8 @@ def backfill_reports(records: DataFrame, logs: ResultLogs, batch_size: int = BAT
 def import_archive(archive: DataFrame, logs: ResultLogs) -> None:
     """Move a closed archive into the typed logs as one load, each saved row once."""
     with cached(known_logs(archive).distinct()) as rows:
+        # Counting fills the cache. Otherwise each of the five writes, which run together, would.
+        rows.count()
         logs.append(split_logs(rows), ARCHIVE_LOAD)
 
 

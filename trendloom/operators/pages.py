@@ -21,10 +21,14 @@ from trendloom.operators.reports import (
     stack_logs,
 )
 from trendloom.schemas import REPORT_FIELDS
+from trendloom.session import checkpoint, task_count
 
 PAGE_ROWS = 10
 ARCHIVE_ORDER = ("batch_id", "row_no")
 
+# A batch is numbered in blocks of at most so many row numbers, so a huge one is no hot key.
+BLOCK_ROWS = 1_024
+
 
 def page_rows(name: str) -> int:
     """How many rows of a log its page shows."""
@@ -63,9 +67,12 @@ def as_archived(shown: Reports, recent: DataFrame) -> DataFrame:
 
 
 def with_places(logs: Reports, shown: Reports, saving_order: Sequence[str]) -> DataFrame:
-    """All logs in one table, each row with its ``save_no`` and, if a page shows it, its ``line_no``."""
-    rows, key = mix_logs(logs), ["log_name", *saving_order]
-    numbered = Ordering(rows, saving_order, ["log_name"]).running(rows, sums={"save_no": F.lit(1)})
+    """All logs in one table, each row with its ``save_no`` and, if a page shows it, its ``line_no``.
+
+    ``saving_order`` ends with a row's number in its batch. The logs are read twice, once for those
+    columns alone.
+    """
+    numbered, key = _with_save_no(mix_logs(logs), saving_order), ["log_name", *saving_order]
     # At most a page of rows for each of the five logs.
     return numbered.join(F.broadcast(stack_logs(shown).select("line_no", *key)), key, "left")
 
@@ -81,3 +88,28 @@ def latest_batches(archive: DataFrame) -> DataFrame:
     # One row for each of the five logs.
     rows = archive.join(F.broadcast(newest), ["log_name", "batch_id"])
     return rows.select("log_name", "row_no", "batch_id", "is_stale", *REPORT_FIELDS).distinct()
+
+
+def _with_save_no(rows: DataFrame, saving_order: Sequence[str]) -> DataFrame:
+    """Number each log's rows from 1. Only the sizes of its blocks are put in one long order."""
+    *batch, row_no = saving_order
+    block_order = [*batch, "_block"]
+    block = ["log_name", *block_order]
+    placed = rows.withColumn("_block", F.floor(F.col(row_no) / BLOCK_ROWS))
+    sizes = checkpoint(placed.groupBy(*block).count())
+    blocks, total = sizes.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    ordering = Ordering(sizes, block_order, ["log_name"], size=blocks)
+    ends = ordering.running(sizes, sums={"end": F.col("count")})
+
+    # Each block is led by an extra row that stands for all rows before it, which at most doubles them.
+    leaders = ends.select(*block, (F.col("end") - F.col("count")).alias("_before"))
+    tasks = 2 * task_count(rows.sparkSession, total)
+    in_block = Window.partitionBy(*block).orderBy(F.asc_nulls_last("_before"), row_no)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        placed.unionByName(leaders, allowMissingColumns=True)
+        .repartition(tasks, *block)
+        .withColumn("save_no", F.sum(F.coalesce("_before", F.lit(1))).over(so_far))
+        .where(F.col("_before").isNull())
+        .select(*rows.columns, "save_no")
+    )

@@ -133,14 +133,16 @@ class ReportingConsumer(StreamJob):
         counters = arrived.drop("video_id", "title", "category", "hashtags")
         ledger = replay_merges(counters, ordering, resumed=self.buckets.read(before=epoch))
         window = self.window.read(before=epoch)
-        booked = window.union(ledger.records.select(window.columns))
-        booked = booked.unionByName(ledger.corrections, allowMissingColumns=True)
 
         # Only the end of a batch is reported, so the running sum takes a row per batch and second.
         steps = ledger.records.groupBy(*BY_BATCH, "second").agg(
             *(F.sum(name).alias(name) for name in COUNTERS + HELD),
             *(F.max_by(name, "tick").alias(name) for name in ("tick", "position", *NEWEST)),
         )
+        # Each reader wants other rows or columns of these, so Spark would sum them anew for each.
+        steps = checkpoint(steps)
+        booked = window.union(steps.select(window.columns))
+        booked = booked.unionByName(ledger.corrections, allowMissingColumns=True)
 
         def save_logs() -> None:
             estimates = read_estimates(
