@@ -1,13 +1,16 @@
 """Multi-index hashing against a scan of all codes and of all vectors."""
 
+import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import with_clashing_columns
 from tests.support import frame, load, rows_of
 from trendloom.llm import nearest, queries
+from trendloom.llm.arrays import ranges
 from trendloom.llm.corpus import TABLE_SCHEMAS
 
 
@@ -16,6 +19,15 @@ def embeddings(spark, vectors):
     return with_clashing_columns(frame(spark, rows, TABLE_SCHEMAS["embeddings"]))
 
 
+def search_shard(vectors, k):
+    """The ids and scores that the first vector finds in a shard of all, with no ring left out."""
+    projection = nearest.learn_projection(np.zeros((0, vectors.shape[1])), seed=1)
+    codes = nearest._codes(vectors, projection)
+    rows = {"vec_id": range(len(codes)), "embedding": list(vectors), "code": list(map(bytes, codes))}
+    shard = nearest._Shard(pa.table(rows), len(projection))
+    return shard.nearest(0, vectors[0].astype(float), codes[0], k, np.full(181, nearest.CODE_BITS))
+
+
 def test_the_query_ranks_exact_scores_and_finds_nearly_all_neighbours(spark, corpus):
     vectors = {}
     for row in load(corpus, "embeddings"):
@@ -52,6 +64,46 @@ def test_probing_retrieves_exactly_the_codes_within_each_radius():
     assert len(retrieved) == len(codes)
 
 
+@pytest.mark.parametrize("reach", [0, 5, 11, 12, 40, 66, 144])
+def test_probing_takes_one_more_table_for_each_bit_of_reach(monkeypatch, reach):
+    def counted(starts, counts):
+        probed.append(len(starts))
+        return ranges(starts, counts)
+
+    # Row n is n bits away, spread as evenly as can be, and so is the last of its kind to be found.
+    tables, probed = np.arange(nearest.SUBSTRINGS), []
+    spread = (np.arange(nearest.CODE_BITS + 1)[:, None] + tables[::-1]) // nearest.SUBSTRINGS
+    codes = (2**spread - 1).astype(np.uint16)
+    monkeypatch.setattr(nearest, "ranges", counted)
+    rings = nearest.SubstringTables(codes).rings(codes[0], lambda: reach)
+    assert [row for _, rows, _ in rings for row in rows] == list(range(reach + 1))
+    flips = (math.comb(nearest.SUBSTRING_BITS, n // nearest.SUBSTRINGS) for n in range(reach + 1))
+    assert sum(probed) == sum(flips)
+
+
+def test_only_contenders_are_scored_in_double_precision(monkeypatch):
+    def counted(vectors, vector):
+        scored.append(len(vectors))
+        return vectors @ vector
+
+    scored = []
+    monkeypatch.setattr(nearest, "_scores", counted)
+    ids, _ = search_shard(np.random.default_rng(0).normal(size=(4_000, 64)).astype(np.float32), k=5)
+    assert len(ids) == 5 and sum(scored) < 100
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+@pytest.mark.parametrize("scale", [1e-30, 1e-9, 1, 1e9, 1e30])
+def test_rounding_loses_no_neighbour_among_copies_and_near_copies(precision, scale):
+    draw = np.random.default_rng(0)
+    jitter = 1 + np.finfo(precision).eps * draw.integers(-1, 2, (300, 64))
+    vectors = np.tile(scale * draw.normal(size=64) * jitter, (2, 1)).astype(precision)
+    exact = nearest._scores(vectors.astype(float), vectors[0].astype(float))
+    expected = sorted(range(1, len(vectors)), key=lambda n: (-exact[n], n))[:9]
+    ids, scores = search_shard(vectors, k=9)
+    assert ids.tolist() == expected and scores.tolist() == exact[expected].tolist()
+
+
 def test_learned_rotations_are_orthogonal_and_quantise_better_than_random_ones():
     draw = np.random.default_rng(0)
     sample = draw.normal(size=(12, 32))[draw.integers(12, size=600)] + draw.normal(0, 0.2, (600, 32))
@@ -74,3 +126,13 @@ def test_a_query_gets_all_candidates_if_there_are_few_even_opposite_ones(spark):
     rows = embeddings(spark, [[1.0, 0.0], [-1.0, 0.0], [0.0, 2.0]])
     found = nearest.build_index(rows).search(rows.where("vec_id = 0"), k=20).orderBy("rank")
     assert [tuple(row) for row in found.collect()] == [(0, 1, 2, 0.0), (0, 2, 1, -1.0)]
+
+
+def test_unusable_rows_take_no_part_and_a_repeated_id_counts_once(spark):
+    unusable = [(None, [9.0, 9.0]), (4, None), (5, []), (6, [0.0]), (7, [9.0, None]), (8, [math.nan])]
+    usable = [(0, [1.0, 1.0]), (1, [5.0, 5.0]), (1, [1.0, 2.0]), (2, [2.0]), (3, [-1.0, 0.0])]
+    rows = ({"vec_id": n, "embedding": vector} for n, vector in unusable + usable)
+    rows = frame(spark, rows, TABLE_SCHEMAS["embeddings"])
+    found = nearest.build_index(rows).search(rows.where("vec_id % 4 = 0"), k=2).orderBy("rank")
+    assert [tuple(row) for row in found.collect()] == [(0, 1, 1, 3.0), (0, 2, 2, 2.0)]
+    assert nearest.build_index(rows.limit(0)).search(rows, k=2).isEmpty()

nearest_embeddings: skip search work that cannot change the answer

Symptom: The neighbour search took 1708 CPU seconds a GB, 1511 of them in Python.
Evidence: The search stage took 32 task seconds, 1 of them JVM CPU. Its loop probed past the needed radius, copied the candidate lists in every ring and scored every candidate in double precision.
Fix: Do less for each ring: probe only the tables that the needed radius asks for, keep distances in one array, and score exactly only the rows that can still reach the top k within rounding error.
Effect: at 0.6 GB of input CPU 229 -> 170 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7092 -> 3327 s, shuffle 3.39 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 180 -> 166 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -30,12 +30,17 @@ from trendloom.session import MAX_TASKS, checkpoint
 SUBSTRINGS = 12
 SUBSTRING_BITS = 12
 CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
+# Stands for the distance of a row that no probe has retrieved yet.
+UNSEEN = np.iinfo(np.uint8).max
 
 SAMPLE_ROWS = 4_096
 ROTATION_STEPS = 20
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 4_096
 
+# Between this length and its inverse, products in single precision neither overflow nor vanish.
+SAFE_LENGTH = 1e12
+
 FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
@@ -166,56 +171,85 @@ class SubstringTables:
     """For each substring of some codes, the rows that have each of its values."""
 
     def __init__(self, codes: np.ndarray) -> None:
-        self.codes = codes
+        self._words = np.ascontiguousarray(codes.view(np.uint64).T)
         self._tables = np.arange(SUBSTRINGS) << SUBSTRING_BITS
         slots = (codes + self._tables).ravel()
-        self._rows = np.argsort(slots, kind="stable") // SUBSTRINGS
+        rows = np.argsort(slots, kind="stable") // SUBSTRINGS
+        # Probing jumps about in these, so the less memory they take, the faster it is.
+        self._rows = rows.astype(np.min_scalar_type(len(codes)))
         self._counts = np.bincount(slots, minlength=SUBSTRINGS << SUBSTRING_BITS)
         self._starts = offsets_of(self._counts)
         flipped = np.bitwise_count(np.arange(2**SUBSTRING_BITS))
         self._flips = [np.flatnonzero(flipped == bits) for bits in range(SUBSTRING_BITS + 1)]
 
-    def rings(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Growing radii, each with all rows that lie within it but not the last, and their distances."""
-        words, own_words = self.codes.view(np.uint64).T, code.view(np.uint64)
-        is_seen = np.zeros(len(self.codes), bool)
-        rows = distances = np.zeros(0, np.int64)
+    def rings(
+        self, code: np.ndarray, reach: Callable[[], int] = lambda: CODE_BITS
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Growing radii, each with all rows that lie within it but not the last, and their distances.
+
+        Before each ring, ``reach`` is asked for the greatest radius that is still wanted.
+        """
+        own_slots, own_words = (code + self._tables)[:, None], code.view(np.uint64)[:, None]
+        distances = np.full(self._words.shape[1], UNSEEN, np.uint8)
         for bits, flips in enumerate(self._flips):
-            slots = ((code + self._tables)[:, None] ^ flips).ravel()
-            was_seen = is_seen.copy()
-            is_seen[self._rows[ranges(self._starts[slots], self._counts[slots])]] = True
-            new = np.flatnonzero(is_seen != was_seen)
-            apart = sum(np.bitwise_count(word[new] ^ own) for word, own in zip(words, own_words))
-            rows, distances = np.append(rows, new), np.append(distances, apart)
-            radius = SUBSTRINGS * (bits + 1) - 1
-            inside = distances <= radius
-            yield radius, rows[inside], distances[inside]
-            rows, distances = rows[~inside], distances[~inside]
+            # Each table that is probed at this many bits widens the radius by one.
+            least = SUBSTRINGS * bits
+            radius = min(least + SUBSTRINGS - 1, reach())
+            if radius < least:
+                return
+            is_hit = self._probe((own_slots[: radius - least + 1] ^ flips).ravel())
+            new = np.flatnonzero(is_hit & (distances == UNSEEN))
+            differing = np.bitwise_count(self._words.take(new, axis=1) ^ own_words)
+            distances[new] = differing.sum(axis=0, dtype=np.uint8)
+            rows = np.flatnonzero((distances >= least) & (distances <= radius))
+            yield radius, rows, distances[rows]
+
+    def _probe(self, slots: np.ndarray) -> np.ndarray:
+        """For each row, whether one of the slots holds it."""
+        is_hit = np.zeros(self._words.shape[1], bool)
+        entries = ranges(self._starts.take(slots), self._counts.take(slots))
+        is_hit[self._rows.take(entries).astype(np.intp)] = True
+        return is_hit
 
 
 class _Shard:
     def __init__(self, rows: pa.Table, width: int) -> None:
         self.ids, self.vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], width)
         self.longest = np.linalg.norm(self.vectors, axis=1).max(initial=0)
+        if rows["embedding"].type.value_type == pa.float32():
+            self.vectors = self.vectors.astype(np.float32)
         self.tables = SubstringTables(unpack(rows["code"], np.uint16)[0].reshape(-1, SUBSTRINGS))
 
     def nearest(
         self, own_id: int, vector: np.ndarray, code: np.ndarray, k: int, radii: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         ids, scores, needed = self.ids[:0], np.zeros(0), CODE_BITS
-        greatest_score = max(self.longest * np.linalg.norm(vector), np.finfo(float).tiny)
-        for radius, rows, distances in self.tables.rings(code):
-            rows = rows[(distances <= needed) & (self.ids[rows] != own_id)]
-            more = _scores(self.vectors[rows], vector)
+        length = np.linalg.norm(vector)
+        greatest_score = max(self.longest * length, np.finfo(float).tiny)
+        for _, rows, _ in self.tables.rings(code, reach=lambda: needed):
+            if not len(rows):
+                continue
+            # One of the best may be the query itself.
+            rows = self._contenders(rows, vector, length, k + 1)
+            rows = rows[self.ids[rows] != own_id]
+            more = _scores(self.vectors[rows].astype(float, copy=False), vector)
             ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, more), k)
             if len(ids) == k and scores[-1] > 0:
                 # No vector at a wider angle than this can beat the k-th best, however long it is.
                 angle = math.acos(min(1.0, scores[-1] / greatest_score))
-                needed = radii[math.ceil(math.degrees(angle))]
-            if radius >= needed:
-                break
+                needed = int(radii[math.ceil(math.degrees(angle))])
         return ids, scores
 
+    def _contenders(self, rows: np.ndarray, vector: np.ndarray, length: float, k: int) -> np.ndarray:
+        """The rows that can be among the ``k`` best, judged by a product in their stored precision."""
+        is_safe = all(1 / SAFE_LENGTH < each < SAFE_LENGTH for each in (self.longest, length))
+        if len(rows) <= k or not is_safe:
+            return rows
+        rough = self.vectors.take(rows, axis=0) @ vector.astype(self.vectors.dtype)
+        # Rounding leaves no rough score further than this from the final one.
+        error = (len(vector) + 2) * np.finfo(rough.dtype).eps * self.longest * length
+        return rows[rough >= np.partition(rough, -k)[-k] - 2 * error]
+
 
 def _radii(recall: float) -> np.ndarray:
     """For each angle in degrees, the Hamming radius that holds a vector with probability ``recall``."""
