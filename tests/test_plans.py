@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from trendloom.jobs.analysis import Clustering
 from trendloom.jobs.dashboard import Dashboard
 from trendloom.jobs.reporting import import_archive
 from trendloom.operators.attribution import best_hashtags
-from trendloom.operators.batching import full_batches
+from trendloom.operators.batching import WITHIN_BATCH, full_batches
 from trendloom.operators.pages import with_places
 from trendloom.operators.reports import METRICS_LOG
 from trendloom.plans.registry import QUERIES
@@ -112,6 +113,22 @@ def test_saving_the_metrics_does_not_sum_the_records_again(spark, awkward, outpu
     assert "Window" in operators(plan) and "max_by" not in plan
 
 
+def test_features_are_computed_before_pairs_and_clusters_ask_for_them(spark, given, output):
+    batches = full_batches(read_table(spark, given, "video_records"))
+    job, reads, read_before = Clustering(spark, output), spark.sparkContext.accumulator(0), []
+    job.pairs.append = job.clusters.append = lambda rows, load: read_before.append(reads.value)
+    job.add(counting(batches, reads), 0)
+    assert read_before == 2 * [batches.count()]
+
+
+def test_video_pairs_reuse_the_order_of_the_features(spark, given, output, capsys):
+    job = Clustering(spark, output)
+    job.pairs.append = lambda rows, load: rows.explain()
+    job.add(full_batches(read_table(spark, given, "video_records")), 0, WITHIN_BATCH)
+    above_cache, _ = capsys.readouterr().out.split("InMemoryTableScan")
+    assert re.findall(r"\b(Sort|Exchange|HashAggregate)\b", above_cache) == 2 * ["HashAggregate"]
+
+
 def test_market_filters_reach_the_scan(plan_of):
     pushed = re.search("PushedFilters: .*", plan_of("newest_candidates"))[0]
     assert all(f"EqualTo({test})" in pushed for test in ("kind,video", "region_code,US", "lang,en"))

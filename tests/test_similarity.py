@@ -46,6 +46,29 @@ def test_a_small_batch_worked_by_hand(spark):
         assert [row["component_id"] for row in rows_of(components)] == names
 
 
+@pytest.mark.parametrize("threshold", [1.0, 2.0])
+def test_video_pairs_match_all_pairs_despite_null_ids_copies_and_missing_tags(spark, threshold):
+    rng, tags = random.Random(0), ["a", "A", "a", "b", "c", "", None]
+    lists = [None, [], [None], *(rng.choices(tags, k=rng.randrange(4)) for _ in range(60))]
+    videos, channels = [None, "", "v1", "v2", "v3"], [None, *"stuvwxyz"]
+    records = [
+        record(n, own, video_id=rng.choice(videos), channel=rng.choice(channels))
+        for n, own in enumerate(lists)
+    ]
+    features = batch_tfidf(frame(spark, records + records[:20]), ["channel"])
+
+    expected = {}
+    for a, b in itertools.product(rows_of(features), repeat=2):
+        key = a["channel"], a["video_id"], b["video_id"]
+        distance = 0.0 if a["slot"] == b["slot"] else math.hypot(a["tfidf"], b["tfidf"])
+        if a["channel"] == b["channel"] and distance < expected.get(key, threshold):
+            expected[key] = distance
+    found = similar_videos(features, ["channel"], threshold).collect()
+    assert len(found) == len(expected)
+    assert {row[:3]: row.distance for row in found} == pytest.approx(expected)
+    assert similar_videos(features.limit(0), ["channel"], threshold).isEmpty()
+
+
 def test_signatures_are_buckets_of_projections_on_unit_directions(spark, given):
     rows = rows_of(similarity.hashtag_lsh_signatures(spark, given))
     weights = brute_force.one_hot_tfidf([row["slot"] for row in rows]).sum(axis=1)

@@ -45,18 +45,21 @@ def similar_pairs(
     by: Sequence[str],
     columns: Sequence[str],
     threshold: float = DISTANCE_THRESHOLD,
+    distinct: bool = False,
 ) -> DataFrame:
     """The ordered pairs of a batch's rows, self pairs included, with a ``distance`` below the bound.
 
-    Each side brings its ``columns``, with the suffix ``_a`` or ``_b``.
+    Each side brings its ``columns``, with the suffix ``_a`` or ``_b``. With ``distinct``, rows that
+    are equal in those and in their vector count once.
     """
+    collect = F.collect_set if distinct else F.collect_list
     a, b = F.col("a"), F.col("b")
     distance = F.when(a["slot"] == b["slot"], 0.0).otherwise(_apart(a["tfidf"], b["tfidf"]))
     sides = [F.col(side)[name].alias(f"{name}_{side}") for side in "ab" for name in columns]
     return (
         _with_neighbourhood(features, by, threshold)
         .groupBy(*by, "neighbourhood")
-        .agg(F.collect_list(F.struct("slot", "tfidf", *columns)).alias("members"))
+        .agg(collect(F.struct("slot", "tfidf", *columns)).alias("members"))
         .withColumn("a", F.explode("members"))
         .withColumn("b", F.explode("members"))
         .select(*by, *sides, distance.alias("distance"))
@@ -68,9 +71,15 @@ def similar_videos(
     features: DataFrame, by: Sequence[str], threshold: float = DISTANCE_THRESHOLD
 ) -> DataFrame:
     """``video_a``, ``video_b`` and their least ``distance``, for videos with a similar pair."""
-    vectors = features.select(*by, F.col("video_id").alias("video"), "slot", "tfidf").distinct()
-    pairs = similar_pairs(vectors, by, ["video"], threshold)
-    return pairs.groupBy(*by, "video_a", "video_b").agg(F.min("distance").alias("distance"))
+    vectors = features.select(*by, F.col("video_id").alias("video"), "slot", "tfidf")
+    pairs = similar_pairs(vectors, by, ["video"], threshold, distinct=True)
+
+    # Distance is symmetric, so a pair's least is found in one order and then given to both.
+    a, b = F.col("video_a"), F.col("video_b")
+    least = pairs.where(a.isNull() | (a <= b)).groupBy(*by, a, b).agg(F.min("distance").alias("least"))
+    pair, mirrored = F.struct(a, b), F.struct(b.alias("video_a"), a.alias("video_b"))
+    orders = F.when(a.eqNullSafe(b), F.array(pair)).otherwise(F.array(pair, mirrored))
+    return least.select(*by, F.inline(orders), F.col("least").alias("distance"))
 
 
 def hashtag_clusters(tags: DataFrame, by: Sequence[str]) -> DataFrame:
